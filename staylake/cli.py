@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or keep a stream going."""
 
 import argparse
 import ast
@@ -8,44 +8,64 @@ from collections.abc import Sequence
 
 from staylake.catalog import jobs
 from staylake.session import build_session
-from staylake.sources.tables import write_table
+from staylake.streaming.watch import STREAMS, watch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command line; without arguments, that of the process."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-        return
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("staylake").setLevel(logging.INFO)
+    options.command(options)
+
 
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
     job, parameters = jobs()[options.job], dict(options.parameters)
     if options.output_dir:
         parameters["output_dir"] = options.output_dir
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in parameters if name not in accepted]:
-        parser.error(f"{options.job} has no parameter {unknown[0]}; it takes {accepted}")
+        raise SystemExit(f"{options.job} has no parameter {unknown[0]}; it takes {accepted}")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("staylake").setLevel(logging.INFO)
-    result = job(build_session(f"staylake {options.job}"), options.data_dir, **parameters)
+    spark = build_session(f"staylake {options.job}")
+    result = job(spark, options.data_dir, **parameters)
     if options.save:
-        result = write_table(result, options.save)
+        result.write.parquet(options.save, "error")
+        result = spark.read.parquet(options.save)
     result.show(options.show, truncate=60)
 
 
+def _watch_inbox(options: argparse.Namespace) -> None:
+    spark = build_session(f"staylake {options.stream}")
+    watch(spark, options.stream, options.inbox, options.lake, options.every, options.batch_files)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staylake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+
     run = commands.add_parser("run", help="run one job")
+    run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder with the raw tables or a built lake")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE")
     run.add_argument("--output-dir", help="folder for the tables that the job maintains")
-    run.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+    run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
+    stream = commands.add_parser("watch", help="feed the files that arrive in a folder to a stream")
+    stream.set_defaults(command=_watch_inbox)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("inbox", help="folder in which raw Parquet files arrive")
+    stream.add_argument("lake", help="folder for the stream's tables and its progress")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "5 minutes"')
+    stream.add_argument("--batch-files", type=int, metavar="FILES", help="most files per batch")
     return parser
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 MILLIMETRE_KM = 1e-6
+COORDINATES = ("latitude", "longitude")
 AXES = ("x", "y", "z")
 
 
@@ -25,7 +26,7 @@ def position(latitude: Column | str, longitude: Column | str) -> list[Column]:
 
 def position_columns(prefix: str = "") -> dict[str, Column]:
     """Columns x, y and z, with a prefix, for a table with latitude and longitude."""
-    return {prefix + axis: value for axis, value in zip(AXES, position("latitude", "longitude"))}
+    return {prefix + axis: value for axis, value in zip(AXES, position(*COORDINATES))}
 
 
 def stored_position(prefix: str = "") -> list[Column]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("int", "bigint")
 
+_PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?\z"
+
 
 def strip_money(text: Column) -> Column:
     """Delete dollar signs, thousands separators and surrounding spaces."""
@@ -20,7 +22,7 @@ def is_plain_integer(text: Column) -> Column:
 
 def is_plain_decimal(text: Column) -> Column:
     """Whether the text is an optional minus, digits, and optionally a point and digits."""
-    return text.rlike(r"^-?[0-9]+(?:\.[0-9]+)?\z")
+    return text.rlike(f"^{_PLAIN_DECIMAL}")
 
 
 def finite(number: Column) -> Column:
@@ -39,10 +41,12 @@ def parse_number(text: Column, data_type: str) -> Column:
     Integer types cut off a fraction. A bare cast would also accept "1e3", "NaN" and "5f".
     """
     if data_type in INTEGER_TYPES:
-        number = F.substring_index(text, ".", 1).try_cast(data_type)
-    else:
-        number = finite(text.try_cast(data_type))
-    return F.when(is_plain_decimal(text), number)
+        return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast(data_type))
+
+    # Spark evaluates an expression anew for each branch that mentions it, so this has no branches.
+    # Other text is replaced by NaN, and the remainder turns an overflow into NaN as well.
+    number = F.regexp_replace(text, f"(?s)^(?!{_PLAIN_DECIMAL}).*", "NaN").cast(data_type)
+    return F.nanvl(number % F.lit(math.inf).cast(data_type), F.lit(None))
 
 
 def parse_money(text: Column, data_type: str) -> Column:

@@ -76,8 +76,19 @@ def _slice_hot_keys(
         return marked.select(*table.columns, number.alias("_slice"))
 
     slices = F.coalesce("_slices", F.lit(1))
-    # A hash rather than a random number, so that a retried task deals its rows the same way.
     return (
-        with_slice(rows, F.pmod(F.xxhash64(*rows.columns), slices)),
+        with_slice(rows, F.pmod(_salt(rows), slices)),
         with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A hash rather than a random number, so that a retried task deals its rows the same way.
+
+    The task's number goes in to separate copies of one row. Maps can be hashed only as text.
+    """
+    values = (
+        F.col(name).cast("string") if "map<" in data_type else name
+        for name, data_type in rows.dtypes
+    )
+    return F.xxhash64(F.spark_partition_id(), *values)

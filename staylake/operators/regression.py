@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 COLLINEARITY_TOLERANCE = 1e-11
 
 FIT_SCHEMA = pa.schema(
-    {"term": pa.string(), "coefficient": pa.float64(), "rows": pa.int64(), "r_squared": pa.float64()}
+    {
+        "term": pa.string(),
+        "coefficient": pa.float64(),
+        "rows": pa.int64(),
+        "r_squared": pa.float64(),
+    }
 )
 
 
@@ -41,7 +46,8 @@ def least_squares(rows: DataFrame, target: str, terms: Sequence[str]) -> DataFra
         spread = np.sqrt(among_terms.diagonal())
         if np.linalg.eigvalsh(among_terms / np.outer(spread, spread))[0] > COLLINEARITY_TOLERANCE:
             slopes = np.linalg.solve(among_terms, with_target)
-            coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(terms, slopes))}
+            intercept = means[-1] - slopes @ means[:-1]
+            coefficients = {"intercept": intercept, **dict(zip(terms, slopes))}
             r_squared = slopes @ with_target / covariance[-1, -1] if varies[-1] else None
             fit = [
                 {"term": term, "coefficient": value, "rows": count, "r_squared": r_squared}

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import geo
+from staylake.functions.geo import COORDINATES
 from staylake.operators.checkpoints import materialize
 from staylake.operators.joins import attach
 from staylake.operators.ranking import first_row, top_rows
 from staylake.operators.spatial.grid import MAX_DIAGONAL, with_cell, z_order
 from staylake.operators.spatial.radius import cell_km_at, within_own_radius
 
-COORDINATES = ("latitude", "longitude")
-
 # Added to a bound so that the search also finds whatever ties with the answer after rounding.
 TIE_MARGIN_KM = 2 * geo.MILLIMETRE_KM
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.city import INNER_CITY_BOX, Box
+from staylake.functions.geo import COORDINATES
 from staylake.operators.checkpoints import materialize
 from staylake.operators.spatial.nearest import with_nearest_place
-from staylake.plans.attractions.surroundings import COORDINATES, top_rated_places
+from staylake.plans.attractions.surroundings import top_rated_places
 from staylake.plans.lake import Lake
 
 # The default lookup: its kind, the places it returns and how many of them are shown.

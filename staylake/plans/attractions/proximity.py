@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.functions.geo import COORDINATES
 from staylake.functions.text import first_label
 from staylake.operators.checkpoints import materialize
 from staylake.operators.ranking import with_rank
 from staylake.operators.spatial.radius import within_radius
 from staylake.operators.summaries import summarize
 from staylake.plans.attractions.surroundings import (
-    COORDINATES,
     NEARBY_KM,
     NEXT_DOOR_KM,
     WALKING_KM,
@@ -57,8 +57,9 @@ def score_diversity(listings: DataFrame, places: DataFrame) -> DataFrame:
     holders, mentions = F.col("holders"), F.sum("holders")
     entropy = F.log(mentions) - F.try_divide(F.sum(holders * F.log(holders)), mentions)
     mixed_kinds = F.count_if(F.col("kind").isin(*MIXED_ZONE_KINDS))
+    points = listings.select("listing_id", "price", *COORDINATES)
     return (
-        within_radius(listings.select("listing_id", "price", *COORDINATES), kinds, NEARBY_KM, "left")
+        within_radius(points, kinds, NEARBY_KM, "left")
         .groupBy("listing_id", "price", "kind")
         .agg(F.sum("pois").alias("pois"), F.sum("holders").alias("holders"))
         .groupBy("listing_id", "price")

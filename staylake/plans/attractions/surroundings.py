@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.geo import COORDINATES
 from staylake.operators.spatial.radius import within_radius
 
 NEARBY_KM = 2.0
@@ -12,8 +13,6 @@ WALKING_KM = 1.0
 NEXT_DOOR_KM = 0.5
 TOP_RATE = 3
 
-COORDINATES = ("latitude", "longitude")
-
 
 def top_rated_places(places: DataFrame) -> DataFrame:
     """The places with the service's best rate."""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.functions.geo import COORDINATES
 from staylake.operators.checkpoints import materialize
 from staylake.operators.joins import attach
 from staylake.operators.spatial.linkage import with_cluster
 from staylake.operators.spatial.radius import within_radius
 from staylake.plans.attractions.surroundings import (
-    COORDINATES,
     NEXT_DOOR_KM,
     WALKING_KM,
     count_places,

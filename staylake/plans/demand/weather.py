@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import MICROS_PER_HOUR, month_start, utc_date
 from staylake.functions.numbers import share
+from staylake.functions.statistics import correlation, slope
 from staylake.functions.text import UNKNOWN, or_unknown
 from staylake.operators.checkpoints import materialize
 from staylake.plans.lake import Lake, with_district
@@ -16,8 +17,9 @@ from staylake.sources.tables import write_table
 LONGEST_GAP_HOURS = 6
 HOURS_PER_STRETCH = 30 * 24
 
-# Means that differ by less than this share are the same number, summed in a different order.
-ROUNDING_NOISE = 1e-11
+# The measures that are correlated, with the daily column that holds each.
+MARKET_MEASURES = {"price": "avg_price", "occupancy": "occupancy"}
+WEATHER_MEASURES = {"temperature": "avg_temperature", "precipitation": "precipitation_mm"}
 
 
 def roll_up_days(readings: DataFrame) -> DataFrame:
@@ -45,14 +47,14 @@ def fill_gaps(readings: DataFrame) -> DataFrame:
     A site's history is sorted in stretches of a month. Readings near the end of one are lent to
     the next, which is all that a gap of limited length needs to see.
     """
-    longest_gap, stretch = (hours * MICROS_PER_HOUR for hours in (LONGEST_GAP_HOURS, HOURS_PER_STRETCH))
+    longest_gap, stretch = LONGEST_GAP_HOURS * MICROS_PER_HOUR, HOURS_PER_STRETCH * MICROS_PER_HOUR
     end, start, instant = F.col("end"), F.col("start"), F.col("instant")
-    own_stretch = F.floor(end / stretch)
+    own_stretch, last_stretch = F.floor(end / stretch), F.floor((end + longest_gap) / stretch)
     in_order = Window.partitionBy("site_id", "stretch").orderBy("end")
     steps = (
         readings.where(F.isnotnull("temperature"))
         .select("site_id", "temperature", F.unix_micros("observed_at").alias("end"))
-        .withColumn("stretch", F.explode(F.sequence(own_stretch, F.floor((end + longest_gap) / stretch))))
+        .withColumn("stretch", F.explode(F.sequence(own_stretch, last_stretch)))
         .withColumns(
             {"start": F.lag("end").over(in_order), "before": F.lag("temperature").over(in_order)}
         )
@@ -118,24 +120,16 @@ def correlate_with_weather(
     calendar: DataFrame, latest_listings: DataFrame, readings: DataFrame
 ) -> DataFrame:
     """Per district the correlation and slope of each daily market measure on each weather one."""
-    market_measures = {"price": "avg_price", "occupancy": "occupancy"}
-    weather_measures = {"temperature": "avg_temperature", "precipitation": "precipitation_mm"}
-    pairs = []
-    for (market, y), (weather, x) in product(market_measures.items(), weather_measures.items()):
-        point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
-        pairs.append(
-            F.struct(
-                F.lit(market).alias("market_measure"),
-                F.lit(weather).alias("weather_measure"),
-                F.when(F.isnotnull(x) & F.isnotnull(y), point).alias("point"),
-            )
+    pairs = (
+        F.struct(
+            F.lit(market).alias("market_measure"),
+            F.lit(weather).alias("weather_measure"),
+            F.col(MARKET_MEASURES[market]).alias("market"),
+            F.col(WEATHER_MEASURES[weather]).alias("weather"),
         )
-
-    def varies(value: str) -> Column:
-        return F.max(value) - F.min(value) > ROUNDING_NOISE * F.max(F.abs(value))
-
-    x, y = "point.x", "point.y"
-    covariance = F.when((F.count("point") >= 3) & varies(x) & varies(y), F.covar_pop(x, y))
+        for market, weather in product(MARKET_MEASURES, WEATHER_MEASURES)
+    )
+    x, y = F.col("weather"), F.col("market")
     return (
         with_district(calendar, latest_listings)
         .groupBy("district", "stay_date")
@@ -144,9 +138,9 @@ def correlate_with_weather(
         .select("district", F.inline(F.array(*pairs)))
         .groupBy("district", "market_measure", "weather_measure")
         .agg(
-            F.count("point").cast("int").alias("days"),
-            F.try_divide(covariance, F.stddev_pop(x) * F.stddev_pop(y)).alias("correlation"),
-            F.try_divide(covariance, F.var_pop(x)).alias("slope"),
+            F.regr_count(y, x).cast("int").alias("days"),
+            correlation(x, y).alias("correlation"),
+            slope(x, y).alias("slope"),
         )
     )
 

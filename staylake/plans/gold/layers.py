@@ -8,23 +8,23 @@ from staylake.operators.profiling import require_key
 from staylake.plans.gold.dashboard import summarize_districts
 from staylake.plans.lake import Lake
 from staylake.plans.silver import calendar, listings, reviews
+from staylake.plans.silver.layer import PUBLISHERS
 from staylake.plans.silver.snapshots import with_snapshot_date
+from staylake.plans.silver.storage import SOURCES
 from staylake.session import output_folder, run_together
 from staylake.sources.tables import read_raw, write_table
 from staylake.sources.versioned import VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
-
-SILVER_PUBLISHERS = {
-    "listings": listings.publish_listings,
-    "listing_calendar": calendar.publish_calendar,
-    "listing_reviews": reviews.publish_reviews,
-}
+SUMMARY_INPUTS = ("listings", "calendar", "reviews")
 
 
 def bronze_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
-    """The raw rows of a table with their snapshot date."""
-    return VersionedTable(spark, f"{root}/bronze/{name}", "snapshot_date")
+    """The raw rows behind a silver table with their snapshot date.
+
+    Raw rows come grouped by snapshot, so they are written as they are read, without a shuffle.
+    """
+    return VersionedTable(spark, f"{root}/bronze/{name}", "snapshot_date", rebalance=False)
 
 
 def gold_area_summary(
@@ -42,11 +42,11 @@ def gold_area_summary(
     def build_up_to_silver(name: str) -> None:
         bronze = bronze_table(spark, root, name)
         if start == "bronze":
-            bronze.overwrite(with_snapshot_date(read_raw(spark, data_dir, name)))
-        SILVER_PUBLISHERS[name](bronze.read(), root)
+            bronze.overwrite(with_snapshot_date(read_raw(spark, data_dir, SOURCES[name])))
+        PUBLISHERS[name](bronze.read(), root)
 
     if start != "gold":
-        run_together(spark, *(partial(build_up_to_silver, name) for name in SILVER_PUBLISHERS))
+        run_together(spark, *(partial(build_up_to_silver, name) for name in SUMMARY_INPUTS))
 
     lake = Lake(spark, root)
     summary, *_ = run_together(

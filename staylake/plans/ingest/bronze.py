@@ -12,6 +12,7 @@ from staylake.plans.ingest.downloads import (
 from staylake.plans.silver.cleaning import SOURCE_TYPES
 from staylake.session import output_folder, run_together
 from staylake.sources.archives import land_files, read_records
+from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw, write_table
 
 
@@ -39,7 +40,7 @@ def load_listing_files(downloads: DataFrame, files: DataFrame, root: str) -> Dat
     run_together(
         files.sparkSession,
         lambda: land_files(downloads, files.where(is_loaded), folder),
-        lambda: write_table(skipped, f"{root}/reports/skipped_listing_files"),
+        lambda: write_report(skipped, root, "skipped_listing_files"),
     )
     return listing_records(files, folder)
 

@@ -43,7 +43,8 @@ def missing_columns() -> Column:
 
 def listing_outcome() -> Column:
     """What becomes of a listing file: it is "unusable", "rejected" for its columns or "loaded"."""
-    return first_label({"unusable": ~is_good(), "rejected": F.size(missing_columns()) > 0}, "loaded")
+    lacks_columns = F.size(missing_columns()) > 0
+    return first_label({"unusable": ~is_good(), "rejected": lacks_columns}, "loaded")
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

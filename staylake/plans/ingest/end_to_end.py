@@ -10,12 +10,13 @@ from staylake.operators.checkpoints import materialize_and_count, materialize_an
 from staylake.plans.ingest.bronze import load_listing_files
 from staylake.plans.ingest.downloads import downloads_of, listing_outcome
 from staylake.plans.ingest.links import archive_links
-from staylake.plans.quality.archives import require_castable
+from staylake.plans.quality.casts import require_castable
 from staylake.plans.silver import cleaning
 from staylake.session import output_folder
 from staylake.sources.archives import choose_downloads, inspect_downloads
 from staylake.sources.csv_files import read_csv, with_source_file
 from staylake.sources.export import EXPORT_FILES, export_evenly
+from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def ingest_listing_archives(
     if not usable:
         log.warning("No usable listing file is linked; the export stays as it is")
         return cleaning.clean(records.limit(0), keep=["url", "snapshot_date"])
-    return _clean_and_export(records, "url", f"{root}/export/archive_listings", files, strict)
+    return _clean_and_export(records, "url", root, "archive_listings", files, strict)
 
 
 def ingest_listing_csv(
@@ -59,17 +60,20 @@ def ingest_listing_csv(
 ) -> DataFrame:
     """Clean and export listing files of one layout that already lie in a folder, gzipped or not."""
     records = with_source_file(read_csv(spark, f"{data_dir}/{pattern}"))
-    path = f"{output_folder(spark, output_dir)}/export/csv_listings"
-    return _clean_and_export(records, "source_file", path, files, strict)
+    root = output_folder(spark, output_dir)
+    return _clean_and_export(records, "source_file", root, "csv_listings", files, strict)
 
 
 def _clean_and_export(
-    records: DataFrame, origin: str, path: str, files: int, strict: bool
+    records: DataFrame, origin: str, root: str, name: str, files: int, strict: bool
 ) -> DataFrame:
     keep = [origin, "snapshot_date"]
     records, loaded = materialize_and_count(cleaning.select_source_columns(records, keep))
     if strict:
         require_castable(records)
-    exported = export_evenly(cleaning.clean(records, keep), path, files)
-    log.info("Loaded %d rows and exported %d to %s", loaded, exported.count(), path)
+    exported = export_evenly(cleaning.clean(records, keep), f"{root}/export/{name}", files)
+    counts = exported.agg(
+        F.lit(loaded).cast("bigint").alias("rows_loaded"), F.count("*").alias("rows_exported")
+    )
+    write_report(counts, root, f"{name}_counts")
     return exported

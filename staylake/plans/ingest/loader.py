@@ -39,6 +39,10 @@ class BronzeLoader:
         """The records of one snapshot table."""
         return VersionedTable(self.spark, f"{self.root}/{name}", "snapshot_date")
 
+    def set_aside(self) -> DataFrame:
+        """The downloads that were not loaded because they failed or are corrupt."""
+        return self.ledger.read().where(~is_good()).select("url", "file_id", "fetched_at", "status")
+
     def unfinished(self, downloads: DataFrame) -> DataFrame:
         """The downloads for these tables that the ledger does not list yet."""
         downloads = downloads_of(downloads, *self.tables)
@@ -58,7 +62,7 @@ class BronzeLoader:
         )
         steps = (partial(self._load_table, name, downloads, winners) for name in self.tables)
         run_together(self.spark, *steps)
-        self.ledger.replace_partitions(inspected, ())
+        self.ledger.append(inspected)
         return count
 
     def files(self) -> DataFrame:

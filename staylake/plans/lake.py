@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.text import or_unknown
 from staylake.plans.silver import calendar, listings, places, reviews, weather
-from staylake.plans.silver.storage import silver_table
+from staylake.plans.silver.storage import read_source, silver_table
 from staylake.sources.tables import read_raw
 
 
@@ -28,7 +28,7 @@ class Lake:
 
     def listings(self) -> DataFrame:
         """One clean row per listing and snapshot."""
-        return self._silver("listings", "listings", listings.refine_listings)
+        return self._silver("listings", listings.refine_listings)
 
     def latest_listings(self) -> DataFrame:
         """Each listing's row from the last snapshot that has it."""
@@ -36,16 +36,15 @@ class Lake:
 
     def calendar(self) -> DataFrame:
         """One typed row per listing and night."""
-        return self._silver("calendar", "listing_calendar", calendar.refine_calendar)
+        return self._silver("calendar", calendar.refine_calendar)
 
     def reviews(self) -> DataFrame:
         """One row per review."""
-        versions = self._silver("reviews", "listing_reviews", reviews.refine_reviews)
-        return reviews.usable_reviews(versions)
+        return reviews.usable_reviews(self._silver("reviews", reviews.refine_reviews))
 
     def places(self) -> DataFrame:
         """One row per attraction."""
-        return self._silver("places", "poi_responses", places.refine_places)
+        return self._silver("places", places.refine_places)
 
     def located_places(self) -> DataFrame:
         """The attractions that have coordinates."""
@@ -53,11 +52,11 @@ class Lake:
 
     def weather(self) -> DataFrame:
         """One row per weather site and hour."""
-        return self._silver("weather", "weather_responses", weather.refine_weather)
+        return self._silver("weather", weather.refine_weather)
 
-    def _silver(self, name: str, source: str, refine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _silver(self, name: str, refine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = silver_table(self.spark, self.root, name)
-        return table.read() if table.exists() else refine(self.raw(source))
+        return table.read() if table.exists() else refine(read_source(self.spark, self.root, name))
 
 
 def with_district(rows: DataFrame, latest_listings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which amenities are common, and which go with top ratings."""
+"""Which amenities are common, and which go with top ratings and high prices."""
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +50,35 @@ def top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_amenity_lift(Lake(spark, data_dir).latest_listings())
 
 
+def measure_amenity_premium(listings: DataFrame) -> DataFrame:
+    """Per amenity the factor by which listings with it are dearer than those without.
+
+    Each price is first divided by the geometric mean of the listings of the same district,
+    category and size, so an amenity gets no credit for being common in large or central places.
+    """
+    peers = ["district", "property_category", "accommodates"]
+    rows = materialize(
+        listings.fillna(0, "accommodates").select(*peers, "amenities", F.log("price").alias("log"))
+    )
+    usual = rows.groupBy(*peers).agg(F.avg("log").alias("usual_log"))
+    holders = (
+        attach(rows, usual, peers)
+        .withColumn("amenity", F.explode_outer(amenity_set(F.col("amenities"))))
+        .groupBy("amenity")
+        .agg(F.count("*").alias("listings"), F.avg(F.col("log") - F.col("usual_log")).alias("lead"))
+        .where(F.isnotnull("amenity") & (F.col("listings") >= MIN_HOLDERS))
+    )
+    # The deviations of all listings add up to zero, which gives those of the others.
+    share_without = 1 - F.col("listings") / rows.agg(F.count("*")).scalar()
+    premium = F.exp(F.try_divide("lead", share_without))
+    return holders.select("amenity", "listings", premium.alias("premium"))
+
+
+def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much more listings with each amenity charge than similar ones without it."""
+    return measure_amenity_premium(Lake(spark, data_dir).latest_listings())
+
+
 def common_amenities(listings: DataFrame) -> DataFrame:
     """Per snapshot the amenities that at least two percent of the listings have.
 
@@ -78,7 +107,8 @@ def approx_frequent_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_bundles(listings: DataFrame, min_support: float = MIN_BUNDLE_SUPPORT) -> DataFrame:
     """All sets of two or more amenities that at least that share of top-rated listings has."""
     top_rated = listings.where(is_top_score("rating_score"))
-    sets, size = materialize_and_count(top_rated.select(amenity_set(F.col("amenities")).alias("items")))
+    items = amenity_set(F.col("amenities")).alias("items")
+    sets, size = materialize_and_count(top_rated.select(items))
     frequent = FPGrowth(minSupport=min_support).fit(sets).freqItemsets
     return frequent.where(F.size("items") > 1).select(
         F.sort_array("items").alias("bundle"),

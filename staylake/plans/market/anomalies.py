@@ -30,7 +30,8 @@ def flag_by_z_score(listings: DataFrame, limit: float = MAX_Z_SCORE) -> DataFram
         .where(F.col("group_stddev") > 0)
     )
     z_score = F.try_divide(F.col("price") - F.col("group_mean"), "group_stddev")
-    return attach(rows, groups, group).withColumn("z_score", z_score).where(F.abs("z_score") > limit)
+    scored = attach(rows, groups, group).withColumn("z_score", z_score)
+    return scored.where(F.abs("z_score") > limit)
 
 
 def price_anomalies(spark: SparkSession, data_dir: str, limit: float = MAX_Z_SCORE) -> DataFrame:

@@ -115,7 +115,9 @@ def count_status_moves(listings: DataFrame) -> DataFrame:
 
     def move(date: str, origin: Column, target: Column) -> Column:
         return F.struct(
-            F.col(date).alias("snapshot_date"), origin.alias("from_status"), target.alias("to_status")
+            F.col(date).alias("snapshot_date"),
+            origin.alias("from_status"),
+            target.alias("to_status"),
         )
 
     absent, previous = F.lit("absent"), F.col("previous_snapshot")

@@ -21,7 +21,7 @@ TYPE_GRAINS = {
 
 
 def follow_cohorts(listings: DataFrame) -> DataFrame:
-    """For listings with the same first snapshot and category, the share listed at each later one."""
+    """Of the listings with one first snapshot and category, the share listed at each later one."""
     cohort = ["cohort_date", "property_category"]
     per_listing = Window.partitionBy("listing_id").orderBy("snapshot_date")
     listed = materialize(

@@ -1,7 +1,5 @@
 """Types of surroundings, learned from the attractions within a walk of each listing."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +14,8 @@ from staylake.operators.checkpoints import (
 from staylake.operators.joins import attach
 from staylake.plans.attractions.personas import PERSONAS, tag_personas
 from staylake.plans.lake import Lake
-
-log = logging.getLogger(__name__)
+from staylake.session import output_folder
+from staylake.sources.reports import write_report
 
 CONTEXT_TYPES = 5
 MAX_ITERATIONS = 50
@@ -27,34 +25,32 @@ SEED = 7
 KINDS = list(PERSONAS)
 
 
-def cluster_contexts(counts: DataFrame, clusters: int = CONTEXT_TYPES) -> DataFrame:
-    """Per listing its k-means ``cluster`` of log counts and its ``squared_distance`` to the mean.
+def cluster_contexts(
+    counts: DataFrame, clusters: int = CONTEXT_TYPES
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster listings by k-means on the logarithms of their counts of nearby places.
 
-    The model is fitted on the distinct count vectors, each weighted by its number of listings.
+    Returns each listing's ``cluster`` and ``squared_distance`` to its mean, and each cluster's
+    ``size`` and ``mean``. The model is fitted on the distinct vectors, weighted by their listings.
     """
     counts = materialize(counts.select("listing_id", *KINDS))
     vectors, distinct = materialize_and_count(
         counts.groupBy(*KINDS).agg(F.count("*").alias("listings"))
     )
     assigned = _assign(vectors, min(clusters, distinct))
-    log.info("Context clusters: %s", [row.asDict() for row in cluster_means(assigned).collect()])
     labelled = attach(counts, _with_squared_distance(assigned), KINDS)
-    return labelled.select("listing_id", "cluster", "squared_distance")
-
-
-def cluster_means(assigned: DataFrame) -> DataFrame:
-    """Per cluster its ``size`` in listings and its ``mean`` vector."""
-    size = F.sum("listings")
-    mean = F.array(*(F.sum(F.log1p(kind) * F.col("listings")) / size for kind in KINDS))
-    return assigned.groupBy("cluster").agg(size.alias("size"), mean.alias("mean"))
+    return labelled.select("listing_id", "cluster", "squared_distance"), _cluster_means(assigned)
 
 
 def attraction_context_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = CONTEXT_TYPES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CONTEXT_TYPES
 ) -> DataFrame:
     """Learn types of surroundings from nearby attractions, as a basis for traveller profiles."""
     lake = Lake(spark, data_dir)
-    return cluster_contexts(tag_personas(lake.latest_listings(), lake.located_places()), clusters)
+    counts = tag_personas(lake.latest_listings(), lake.located_places())
+    labelled, means = cluster_contexts(counts, clusters)
+    write_report(means, output_folder(spark, output_dir), "context_clusters")
+    return labelled
 
 
 def _assign(vectors: DataFrame, clusters: int) -> DataFrame:
@@ -77,13 +73,20 @@ def _assign(vectors: DataFrame, clusters: int) -> DataFrame:
     for empty in sorted(set(range(clusters)) - set(used)):
         by_misfit = _with_squared_distance(assigned).orderBy(F.desc("squared_distance"), *KINDS)
         is_worst = F.array(*KINDS) == F.lit(list(by_misfit.select(*KINDS).first()))
-        assigned = assigned.withColumn("cluster", F.when(is_worst, empty).otherwise(F.col("cluster")))
+        cluster = F.when(is_worst, empty).otherwise(F.col("cluster"))
+        assigned = assigned.withColumn("cluster", cluster)
     return assigned
 
 
+def _cluster_means(assigned: DataFrame) -> DataFrame:
+    size = F.sum("listings")
+    mean = F.array(*(F.sum(F.log1p(kind) * F.col("listings")) / size for kind in KINDS))
+    return assigned.groupBy("cluster").agg(size.alias("size"), mean.alias("mean"))
+
+
 def _with_squared_distance(assigned: DataFrame) -> DataFrame:
     offsets = [F.log1p(kind) - F.col("mean")[index] for index, kind in enumerate(KINDS)]
-    one_row_per_cluster = F.broadcast(cluster_means(assigned))
+    one_row_per_cluster = F.broadcast(_cluster_means(assigned))
     return assigned.join(one_row_per_cluster, "cluster").select(
         *KINDS, "cluster", squared_length(offsets).alias("squared_distance")
     )

@@ -1,16 +1,14 @@
 """A forecast of monthly demand per district, checked against the last complete months."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_number, month_start
-from staylake.operators.checkpoints import materialize_and_measure
+from staylake.operators.checkpoints import materialize, materialize_and_measure
 from staylake.plans.demand.seasons import district_reviews, seasonal_index, unbroken_months
 from staylake.plans.lake import Lake
-
-log = logging.getLogger(__name__)
+from staylake.session import output_folder
+from staylake.sources.reports import write_report
 
 TEST_MONTHS = 3
 LEVEL_MONTHS = 3
@@ -25,9 +23,9 @@ def forecast_demand(reviews: DataFrame, latest_listings: DataFrame) -> DataFrame
     city's series has the least noise, so it sets level, trend and season; each district gets its
     recent share of that. The baseline repeats the last training month.
     """
+    month = month_start("review_date").alias("review_month")
     monthly, last_month = materialize_and_measure(
-        district_reviews(reviews, latest_listings, month_start("review_date").alias("review_month")),
-        F.unix_date(F.max("review_month")),
+        district_reviews(reviews, latest_listings, month), F.unix_date(F.max("review_month"))
     )
     origin = F.add_months(F.date_from_unix_date(F.lit(last_month)), -TEST_MONTHS - 1)
     ahead, count = month_number("review_month") - month_number(origin), F.col("reviews")
@@ -66,7 +64,8 @@ def _forecast_city(monthly: DataFrame, ahead: Column) -> DataFrame:
         return F.when((ahead > -months) & F.isnotnull("adjusted"), value)
 
     adjusted = F.col("adjusted")
-    level, level_at = (F.avg(recent(value, LEVEL_MONTHS)).over(whole) for value in (adjusted, ahead))
+    level = F.avg(recent(adjusted, LEVEL_MONTHS)).over(whole)
+    level_at = F.avg(recent(ahead, LEVEL_MONTHS)).over(whole)
     trend = F.coalesce(F.regr_slope(recent(adjusted, TREND_MONTHS), ahead).over(whole), F.lit(0))
     forecast = F.greatest((level + trend * (ahead - level_at)) * F.col("season"), F.lit(0))
     return (
@@ -79,15 +78,18 @@ def _forecast_city(monthly: DataFrame, ahead: Column) -> DataFrame:
     )
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """The summed absolute error of the forecast and of the baseline."""
+    actual = F.col("actual_reviews")
+    return forecast.agg(
+        F.sum(F.abs(F.col("forecast_reviews") - actual)).alias("forecast_error"),
+        F.sum(F.abs(F.col("baseline_reviews") - actual)).alias("baseline_error"),
+    )
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast monthly demand per district, next to what happened and a naive baseline."""
     lake = Lake(spark, data_dir)
-    errors = (
-        F.sum(F.abs(F.col(f"{name}_reviews") - F.col("actual_reviews"))).alias(f"{name}_error")
-        for name in ("forecast", "baseline")
-    )
-    forecast, report = materialize_and_measure(
-        forecast_demand(lake.reviews(), lake.latest_listings()), F.struct(*errors)
-    )
-    log.info("Demand forecast: %s", report.asDict())
+    forecast = materialize(forecast_demand(lake.reviews(), lake.latest_listings()))
+    write_report(forecast_errors(forecast), output_folder(spark, output_dir), "forecast_errors")
     return forecast

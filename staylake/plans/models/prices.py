@@ -1,6 +1,5 @@
 """What a listing should cost, and what drives that price."""
 
-import logging
 import math
 
 from pyspark.ml import Pipeline
@@ -16,8 +15,8 @@ from staylake.plans.attractions.surroundings import NEARBY_KM, count_places
 from staylake.plans.lake import Lake
 from staylake.plans.models.features import centre_km, split, token_encoder
 from staylake.plans.silver.cleaning import MIN_PRICE, is_entire_property
-
-log = logging.getLogger(__name__)
+from staylake.session import output_folder
+from staylake.sources.reports import write_report
 
 CATEGORIES = ("property_category", "property_subtype", "room_type", "district")
 RIDGE_PENALTY = 0.01
@@ -62,7 +61,8 @@ def predict_prices(listings: DataFrame, places: DataFrame) -> DataFrame:
     """
     features = materialize(price_features(listings, places))
     train = features.where(F.col("split") == "train").withColumn("label", F.log("price"))
-    quantiles = train.approxQuantile("label", [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE], QUANTILE_ERROR)
+    shares = [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE]
+    quantiles = train.approxQuantile("label", shares, QUANTILE_ERROR)
     low, middle, high = quantiles or [math.log(MIN_PRICE)] * 3
 
     def clipped(name: str) -> Column:
@@ -99,11 +99,11 @@ def price_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a fair nightly price from features and surroundings, to expose mispriced listings."""
     lake = Lake(spark, data_dir)
     predictions = predict_prices(lake.latest_listings(), lake.located_places())
-    log.info("Price model: %s", price_errors(predictions).first().asDict())
+    write_report(price_errors(predictions), output_folder(spark, output_dir), "price_model_errors")
     return predictions.drop("baseline_price")
 
 

@@ -1,10 +1,9 @@
 """The chance of a top rating, learned from amenities alone."""
 
 import json
-import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.numbers import share
@@ -14,8 +13,8 @@ from staylake.operators.ranking import with_running_totals
 from staylake.plans.lake import Lake
 from staylake.plans.models.features import split, token_encoder
 from staylake.plans.silver.cleaning import is_top_score
-
-log = logging.getLogger(__name__)
+from staylake.session import output_folder, run_together
+from staylake.sources.reports import write_report
 
 RIDGE_PENALTY = 0.02
 TOLERANCE = 1e-4
@@ -46,7 +45,7 @@ def classify_top_rated(listings: DataFrame) -> tuple[DataFrame, dict[str, float]
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(train)
     contributions = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist()))
 
-    weights = F.from_json(F.lit(json.dumps(contributions)), "map<string, double>")
+    weights = _as_map(contributions)
     log_odds = F.aggregate(
         "amenities",
         F.lit(model.intercept),
@@ -55,22 +54,40 @@ def classify_top_rated(listings: DataFrame) -> tuple[DataFrame, dict[str, float]
     return rows.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("probability")), contributions
 
 
-def area_under_roc(predictions: DataFrame) -> float | None:
-    """The exact chance that a top-rated listing outscores another, ties counting half."""
-    is_top = F.col("is_top_rated")
+def ranking_quality(predictions: DataFrame) -> DataFrame:
+    """The number of rows, and the area under their ROC curve.
+
+    That is the exact chance that a top-rated listing outscores another one, ties counting half.
+    """
+    is_top, top, other = F.col("is_top_rated"), F.col("top"), F.col("other")
     histogram = predictions.groupBy("probability").agg(
         F.count_if(is_top).alias("top"), F.count_if(~is_top).alias("other")
     )
-    outscored = F.try_divide(F.col("other_before") + F.col("other") / 2, "other_total")
-    ranked = with_running_totals(histogram, [], ["probability"], ["other"])
-    return ranked.agg(F.try_divide(F.sum(F.col("top") * outscored), F.sum("top"))).first()[0]
+    outscored = F.try_divide(F.col("other_before") + other / 2, "other_total")
+    return with_running_totals(histogram, [], ["probability"], ["other"]).agg(
+        F.coalesce(F.sum(top + other), F.lit(0)).alias("test_rows"),
+        F.try_divide(F.sum(top * outscored), F.sum(top)).alias("area_under_roc"),
+    )
+
 
+def top_rated_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate every listing's chance of a top rating, unrated listings included.
 
-def top_rated_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every listing's chance of a top rating, unrated listings included."""
+    What each amenity contributes, and how well the test rows are ranked, are written as reports.
+    """
+    root = output_folder(spark, output_dir)
     predictions, contributions = classify_top_rated(Lake(spark, data_dir).latest_listings())
-    for amenity in sorted(contributions, key=contributions.get, reverse=True):
-        log.info("Log odds of a top rating: %+.3f for %s", contributions[amenity], amenity)
+    amenities = spark.tvf.explode(_as_map(contributions)).toDF("amenity", "log_odds")
     test_rows = predictions.where(F.col("split") == "test")
-    log.info("Area under the ROC curve on test rows: %s", area_under_roc(test_rows))
+    run_together(
+        spark,
+        lambda: write_report(amenities.orderBy(F.desc("log_odds")), root, "amenity_contributions"),
+        lambda: write_report(ranking_quality(test_rows), root, "top_rated_quality"),
+    )
     return predictions
+
+
+def _as_map(weights: dict[str, float]) -> Column:
+    return F.from_json(F.lit(json.dumps(weights)), "map<string, double>")

@@ -1,16 +1,11 @@
-"""Free and taken nights, by district, listing and host."""
+"""Free and taken nights, by district and by host."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_number
 from staylake.functions.numbers import share
-from staylake.operators.ranking import latest_row
 from staylake.plans.lake import Lake, with_district
-from staylake.plans.silver.calendar import typed_nights
-
-LONGEST_STAY_NIGHTS = 30
-SHORT_STAY_NIGHTS = 3
 
 
 def follow_availability(calendar: DataFrame, latest_listings: DataFrame) -> DataFrame:
@@ -50,62 +45,6 @@ def availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_availability(lake.calendar(), lake.latest_listings())
 
 
-def infer_bookings(raw_calendar: DataFrame) -> DataFrame:
-    """Per listing and snapshot, the nights taken or released since they were last observed."""
-    observations = latest_row(
-        typed_nights(raw_calendar), ["listing_id", "stay_date", "snapshot_date"], ["source_file"]
-    ).where(F.isnotnull("is_available"))
-    per_night = Window.partitionBy("listing_id", "stay_date").orderBy("snapshot_date")
-    was_free, is_free = F.col("was_available"), F.col("is_available")
-    booked = was_free & ~is_free
-    return (
-        observations.repartition("listing_id")
-        .withColumns(
-            {
-                "was_available": F.lag("is_available").over(per_night),
-                "asked": F.lag("price").over(per_night),
-            }
-        )
-        .where(was_free.isNotNull())
-        .groupBy("listing_id", "snapshot_date")
-        .agg(
-            F.count("*").cast("int").alias("nights_compared"),
-            F.count_if(booked).cast("int").alias("booked_nights"),
-            F.count_if(~was_free & is_free).cast("int").alias("released_nights"),
-            F.coalesce(F.sum(F.when(booked, F.col("asked"))), F.lit(0)).alias("booked_value"),
-        )
-    )
-
-
-def inferred_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer bookings and cancellations from nights that change between calendar snapshots."""
-    return infer_bookings(Lake(spark, data_dir).raw("listing_calendar"))
-
-
-def find_spells(calendar: DataFrame) -> DataFrame:
-    """The maximal runs of consecutive unavailable nights of each listing."""
-    # Date and row number rise in step within a run, so their difference names the run.
-    night_number = F.row_number().over(Window.partitionBy("listing_id").orderBy("stay_date"))
-    return (
-        calendar.where(~F.col("is_available"))
-        .withColumn("run", F.unix_date("stay_date") - night_number)
-        .groupBy("listing_id", "run")
-        .agg(
-            F.min("stay_date").alias("first_night"),
-            F.max("stay_date").alias("last_night"),
-            F.count("*").cast("int").alias("nights"),
-            F.sum("price").alias("spell_value"),
-            (F.count("*") > LONGEST_STAY_NIGHTS).alias("is_long_block"),
-        )
-        .drop("run")
-    )
-
-
-def unavailable_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn calendars into spells of unavailable nights, telling likely stays from long blocks."""
-    return find_spells(Lake(spark, data_dir).calendar())
-
-
 def estimate_occupancy(calendar: DataFrame) -> DataFrame:
     """Per host and month the share of known nights that are taken, and their asking prices."""
     is_taken = ~F.col("is_available")
@@ -128,41 +67,3 @@ def estimate_occupancy(calendar: DataFrame) -> DataFrame:
 def host_monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each host's monthly occupancy and takings from the calendar."""
     return estimate_occupancy(Lake(spark, data_dir).calendar())
-
-
-def find_bookable_stays(calendar: DataFrame, latest_listings: DataFrame, nights: int) -> DataFrame:
-    """Per check-in date and district the listings that are free, priced and open to such a stay."""
-    in_order = Window.partitionBy("listing_id").orderBy("stay_date")
-    last_night = F.lead("stay_date", nights - 1).over(in_order)
-    allows_length = F.lit(nights).between(
-        F.coalesce("minimum_nights", F.lit(nights)), F.coalesce("maximum_nights", F.lit(nights))
-    )
-    stays = (
-        calendar.where(F.col("is_available") & F.isnotnull("price"))
-        .withColumns(
-            {
-                "is_unbroken": F.datediff(last_night, "stay_date") == nights - 1,
-                "total": F.sum("price").over(in_order.rowsBetween(0, nights - 1)),
-            }
-        )
-        .where(F.col("is_unbroken") & allows_length)
-        .withColumn("total", F.round("total", 2))
-    )
-    return (
-        with_district(stays, latest_listings)
-        .groupBy(F.col("stay_date").alias("check_in"), "district")
-        .agg(
-            F.count("*").alias("bookable_listings"),
-            F.avg("total").alias("avg_total"),
-            F.min("total").alias("cheapest_total"),
-            F.min_by("listing_id", F.struct("total", "listing_id")).alias("cheapest_listing_id"),
-        )
-    )
-
-
-def bookable_short_stays(
-    spark: SparkSession, data_dir: str, nights: int = SHORT_STAY_NIGHTS
-) -> DataFrame:
-    """Count the listings really bookable for a short stay on each date, and find the cheapest."""
-    lake = Lake(spark, data_dir)
-    return find_bookable_stays(lake.calendar(), lake.latest_listings(), nights)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import month_start
 from staylake.functions.text import first_label
 from staylake.plans.lake import Lake
-from staylake.plans.silver.calendar import nightly_price
+from staylake.plans.silver.calendar import with_nightly_price
+from staylake.plans.silver.storage import read_source
 
 # Friday and Saturday, counting from Monday as 0.
 WEEKEND_NIGHTS = (4, 5)
@@ -124,12 +125,10 @@ def calendar_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_price_quantiles(raw_calendar: DataFrame) -> DataFrame:
     """Per month four quantiles of all delivered prices, from a mergeable sketch of fixed size."""
-    prices = raw_calendar.select(
-        month_start("stay_date").alias("stay_month"), nightly_price(F.col("price")).alias("price")
-    )
     sketch = F.percentile_approx("price", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
     return (
-        prices.groupBy("stay_month")
+        with_nightly_price(raw_calendar)
+        .groupBy(month_start("stay_date").alias("stay_month"))
         .agg(
             F.count("price").alias("prices"),
             *(sketch[index].alias(name) for index, name in enumerate(QUANTILES)),
@@ -140,4 +139,4 @@ def estimate_price_quantiles(raw_calendar: DataFrame) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of nightly asking prices for each month, over every delivery."""
-    return estimate_price_quantiles(Lake(spark, data_dir).raw("listing_calendar"))
+    return estimate_price_quantiles(read_source(spark, data_dir, "calendar"))

@@ -14,4 +14,5 @@ WITH months AS (
 SELECT later.*, earlier.availability_rate AS previous_rate
 FROM months AS later
 LEFT JOIN months AS earlier
-    ON earlier.district = later.district AND earlier.stay_month + INTERVAL 1 MONTH = later.stay_month
+    ON earlier.district = later.district
+    AND earlier.stay_month + INTERVAL 1 MONTH = later.stay_month

@@ -1,19 +1,9 @@
 -- The nights that change availability from one observation to the next.
-WITH observations AS (
-    SELECT * FROM typed_nights
-    WHERE snapshot_date IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY listing_id, stay_date, snapshot_date ORDER BY source_file DESC
-    ) = 1 AND is_available IS NOT NULL
-)
 SELECT
-    later.listing_id, later.snapshot_date,
+    listing_id, snapshot_date,
     count(*)::INT AS nights_compared,
-    (count(*) FILTER (earlier.is_available > later.is_available))::INT AS booked_nights,
-    (count(*) FILTER (earlier.is_available < later.is_available))::INT AS released_nights,
-    coalesce(sum(earlier.price) FILTER (earlier.is_available > later.is_available), 0)
-        AS booked_value
-FROM observations AS later
-ASOF JOIN observations AS earlier ON later.listing_id = earlier.listing_id
-    AND later.stay_date = earlier.stay_date AND later.snapshot_date > earlier.snapshot_date
+    (count(*) FILTER (was_available > is_available))::INT AS booked_nights,
+    (count(*) FILTER (was_available < is_available))::INT AS released_nights,
+    coalesce(sum(asked) FILTER (was_available > is_available), 0) AS booked_value
+FROM night_changes
 GROUP BY ALL

@@ -1,27 +1,19 @@
-"""What the downloaded CSV files hold: their tables, their changing columns and their bad cells."""
+"""A first look at the four downloaded CSV tables: their size, column types and first rows."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import file_names
 from staylake.functions.dates import parse_date
-from staylake.functions.numbers import (
-    INTEGER_TYPES,
-    is_plain_decimal,
-    is_plain_integer,
-    parse_number,
-    strip_money,
-)
+from staylake.functions.numbers import is_plain_decimal, is_plain_integer
 from staylake.functions.text import first_label
 from staylake.operators.checkpoints import materialize
-from staylake.operators.profiling import DataQualityError
 from staylake.operators.ranking import top_rows
-from staylake.plans.ingest.bronze import read_archive_listings
 from staylake.plans.ingest.downloads import chosen_files, downloads_of, is_good
-from staylake.plans.silver.cleaning import SOURCE_TYPES
 from staylake.session import output_folder, run_together
 from staylake.sources.archives import cells_by_name, land_files, read_records
-from staylake.sources.tables import read_raw, write_table
+from staylake.sources.reports import write_report
+from staylake.sources.tables import read_raw
 
 PREVIEW_ROWS = 3
 
@@ -29,78 +21,13 @@ PREVIEW_ROWS = 3
 FITS_INTEGER, FITS_DECIMAL, FITS_DATE = 1, 2, 4
 
 
-def failing_cells(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per text cell that does not fit its numeric column, with the ``reason``."""
-    name, raw = F.col("column_name"), F.col("raw_value")
-    numeric = [column for column, data_type in SOURCE_TYPES.items() if data_type != "string"]
-    reason = F.when(
-        ~is_plain_decimal(F.when(name == "price", strip_money(raw)).otherwise(raw)), "not_a_number"
-    )
-    for integer_type in INTEGER_TYPES:
-        of_type = [column for column in numeric if SOURCE_TYPES[column] == integer_type]
-        too_large = name.isin(of_type) & parse_number(raw, integer_type).isNull()
-        reason = reason.when(too_large, "out_of_range")
-    return (
-        records.unpivot(list(keep), numeric, "column_name", "raw_value")
-        .where(raw.isNotNull())
-        .withColumn("reason", reason)
-        .where(F.isnotnull("reason"))
-    )
-
-
-def require_castable(records: DataFrame) -> None:
-    """Fail, naming column and value, if any text cell does not fit its type."""
-    if cell := failing_cells(records).first():
-        raise DataQualityError(f"{cell.column_name} holds {cell.raw_value!r}: {cell.reason}")
-
-
-def archive_cast_failures(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """List the cell values that break the listing schema; in strict mode, fail on the first."""
-    records = read_archive_listings(spark, data_dir, output_folder(spark, output_dir))
-    if strict:
-        require_castable(records)
-    return (
-        failing_cells(records, "url")
-        .groupBy("column_name", "raw_value", "reason")
-        .agg(F.count("*").alias("cells"), F.count_distinct("url").alias("files"))
-    )
-
-
-def schema_drift(files: DataFrame) -> DataFrame:
-    """For every snapshot and every column ever seen, how many of the dated files have it."""
-    snapshots = files.groupBy("snapshot_date").agg(F.count("*").alias("files"))
-    all_snapshots = snapshots.agg(F.collect_list(F.struct("snapshot_date", "files"))).scalar()
-    holders = (
-        files.withColumn("column_name", F.explode(F.array_distinct(F.array_compact("header"))))
-        .groupBy("column_name", "snapshot_date")
-        .count()
-        .groupBy("column_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("by_date"))
-    )
-    with_column = F.coalesce(F.try_element_at("by_date", "snapshot_date"), F.lit(0))
-    is_present = with_column > 0
-    was_present = F.lag(is_present).over(Window.partitionBy("column_name").orderBy("snapshot_date"))
-    changes = {
-        "same": is_present == was_present,
-        "added": is_present > was_present,
-        "dropped": is_present < was_present,
-    }
-    return holders.select("*", F.inline(all_snapshots)).select(
-        "snapshot_date",
-        "column_name",
-        "files",
-        with_column.alias("files_with_column"),
-        F.col("column_name").isin(*SOURCE_TYPES).alias("required"),
-        first_label(changes).alias("change"),
-    )
-
-
-def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the columns of listing files change between snapshots, and which are required."""
-    files = chosen_files(downloads_of(read_raw(spark, data_dir, "archive_files"), "listings"))
-    return schema_drift(files.where(is_good() & F.isnotnull("snapshot_date")))
+def load_tables(downloads: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Land the good files of the four tables; return them and their records by ``table_name``."""
+    folder = f"{root}/landing/tables"
+    files = chosen_files(downloads_of(downloads, *file_names.SNAPSHOT_TABLES)).where(is_good())
+    files = files.withColumn("table_name", file_names.table_name(F.col("url")))
+    land_files(downloads, files, folder)
+    return files, read_records(files, folder, "table_name", "header")
 
 
 def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -137,28 +64,8 @@ def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def profile_archive_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load the four CSV tables, infer their column types and report each table's breakdown.
-
-    The type of every column and a few rows of every table are written as reports.
-    """
-    root = output_folder(spark, output_dir)
-    downloads = read_raw(spark, data_dir, "archive_files")
-    files = chosen_files(downloads_of(downloads, *file_names.SNAPSHOT_TABLES)).where(is_good())
-    files = files.withColumn("table_name", file_names.table_name(F.col("url")))
-    land_files(downloads, files, f"{root}/landing/tables")
-    records = read_records(files, f"{root}/landing/tables", "table_name", "header")
-
-    preview = top_rows(records, ["table_name"], ["file_id", "cells"], PREVIEW_ROWS).select(
-        "table_name", "position", cells_by_name().alias("record")
-    )
-    columns, _ = run_together(
-        spark,
-        lambda: write_table(infer_columns(files, records), f"{root}/reports/archive_columns"),
-        lambda: write_table(preview, f"{root}/reports/archive_preview"),
-    )
+def type_breakdown(columns: DataFrame) -> DataFrame:
+    """Per table and inferred type the number of columns, next to the table's dimensions."""
     column_count = F.sum("count").over(Window.partitionBy("table_name"))
     return (
         columns.groupBy("table_name", "inferred_type", "files", "row_count")
@@ -172,3 +79,45 @@ def profile_archive_tables(
             column_count.cast("int").alias("column_count"),
         )
     )
+
+
+def preview(records: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The cells of each table's first records, going by file id and then by content."""
+    return top_rows(records, ["table_name"], ["file_id", "cells"], rows).select(
+        "table_name", "position", F.explode(cells_by_name()).alias("column_name", "cell")
+    )
+
+
+def profile_archive_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the four CSV tables, infer their column types and report each table's breakdown.
+
+    The type of every column and a few rows of every table are written as reports.
+    """
+    root = output_folder(spark, output_dir)
+    files, records = load_tables(read_raw(spark, data_dir, "archive_files"), root)
+    columns, _ = run_together(
+        spark,
+        lambda: write_report(infer_columns(files, records), root, "archive_columns"),
+        lambda: write_report(preview(records), root, "archive_preview"),
+    )
+    return type_breakdown(columns)
+
+
+def archive_column_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every column of the four CSV tables with the narrowest type that fits all its cells."""
+    downloads = read_raw(spark, data_dir, "archive_files")
+    columns = infer_columns(*load_tables(downloads, output_folder(spark, output_dir)))
+    return columns.select("table_name", "column_name", "inferred_type")
+
+
+def preview_archive_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Show a few records of each of the four CSV tables, cell by cell, as they were delivered."""
+    downloads = read_raw(spark, data_dir, "archive_files")
+    _, records = load_tables(downloads, output_folder(spark, output_dir))
+    return preview(records, rows)

@@ -1,5 +1,6 @@
 """Rules, profiles and audits of the raw tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,10 @@ from staylake.functions.dates import month_start, utc_date
 from staylake.operators.profiling import column_profile, orphan_counts, require_columns
 from staylake.plans.silver import cleaning
 from staylake.session import output_folder
+from staylake.sources.csv_files import read_csv_tables
+from staylake.sources.reports import write_report
 from staylake.sources.responses import read_poi_responses, read_weather_responses
-from staylake.sources.tables import read_raw, write_table
+from staylake.sources.tables import read_raw
 
 LOADED_TABLES = ("listings", "listing_calendar", "listing_reviews", "neighbourhoods")
 
@@ -62,18 +65,28 @@ def validation_report(
 ) -> DataFrame:
     """Check each listing snapshot file against the quality rules, and store the report."""
     report = validate_listings(read_raw(spark, data_dir, "listings"))
-    return write_table(report, f"{output_folder(spark, output_dir)}/reports/listing_validation")
+    return write_report(report, output_folder(spark, output_dir), "listing_validation")
 
 
-def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the loaded tables: type, rows, nulls, distinct values, length."""
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The column profiles of several tables, by ``table_name``."""
     profiles = (
-        column_profile(read_raw(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in LOADED_TABLES
+        column_profile(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )
     return reduce(DataFrame.union, profiles)
 
 
+def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the loaded tables: type, rows, nulls, distinct values, length."""
+    return profile_tables({name: read_raw(spark, data_dir, name) for name in LOADED_TABLES})
+
+
+def profile_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the types of the four CSV tables that lie in a folder, and profile every column."""
+    return profile_tables(read_csv_tables(spark, data_dir))
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows whose keys find no partner across the loaded tables."""
     tables = {name: read_raw(spark, data_dir, name) for name in LOADED_TABLES}

@@ -1,6 +1,6 @@
 """The silver calendar: one typed row per listing and night, the newest snapshot winning."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_start
@@ -8,28 +8,28 @@ from staylake.functions.numbers import parse_flag, parse_money
 from staylake.operators.ranking import latest_row
 from staylake.plans.silver.cleaning import MIN_PRICE
 from staylake.plans.silver.snapshots import dated, undated
-from staylake.plans.silver.storage import set_aside, silver_table
+from staylake.plans.silver.storage import read_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
-from staylake.sources.tables import read_raw
 from staylake.sources.versioned import VersionedTable
 
 KEY = ["listing_id", "stay_date"]
 
 
-def nightly_price(text: Column) -> Column:
-    """A night's price, null if it is unreadable or a placeholder."""
-    price = parse_money(text, "double")
-    return F.when(price > MIN_PRICE, price)
+def with_nightly_price(calendar: DataFrame) -> DataFrame:
+    """Turn the raw ``price`` into a number, null if it is unreadable or a placeholder."""
+    price = F.col("price")
+    parsed = calendar.withColumn("price", parse_money(price, "double"))
+    return parsed.withColumn("price", F.when(price > MIN_PRICE, price))
 
 
 def typed_nights(calendar: DataFrame) -> DataFrame:
     """Date and type raw calendar rows; undated ones are left out."""
-    return dated(calendar).select(
+    return with_nightly_price(dated(calendar)).select(
         *KEY,
         "snapshot_date",
         "host_id",
         parse_flag(F.col("available")).alias("is_available"),
-        nightly_price(F.col("price")).alias("price"),
+        "price",
         "minimum_nights",
         "maximum_nights",
         "source_file",
@@ -53,13 +53,13 @@ def publish_calendar(calendar: DataFrame, root: str) -> VersionedTable:
     run_together(
         calendar.sparkSession,
         lambda: table.upsert(typed_nights(calendar), newest_nights),
-        lambda: set_aside(undated(calendar), root, "listing_calendar"),
+        lambda: set_aside(undated(calendar), root, "calendar"),
     )
     return table
 
 
 def silver_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge calendar snapshots into the stored table of one row per listing and night."""
-    calendar = read_raw(spark, data_dir, "listing_calendar")
+    calendar = read_source(spark, data_dir, "calendar")
     table = publish_calendar(calendar, output_folder(spark, output_dir))
     return table.read().drop("source_file", "stay_month")

@@ -21,8 +21,13 @@ TOP_SCORE = 4.8
 
 # The seven review scores: source name and clean name.
 SCORE_NAMES = {
-    f"review_scores_{aspect}": f"{aspect}_score"
-    for aspect in "rating accuracy cleanliness checkin communication location value".split()
+    "review_scores_rating": "rating_score",
+    "review_scores_accuracy": "accuracy_score",
+    "review_scores_cleanliness": "cleanliness_score",
+    "review_scores_checkin": "checkin_score",
+    "review_scores_communication": "communication_score",
+    "review_scores_location": "location_score",
+    "review_scores_value": "value_score",
 }
 
 # The 21 source columns that the clean table is made of, with their types.
@@ -58,7 +63,16 @@ PROPERTY_LABELS = {
     "accommodation_type": LabelRules(
         {
             "Commercial": ["hotel", "hostel"],
-            "Residential": "home house apartment condo villa cabin cottage loft".split(),
+            "Residential": [
+                "home",
+                "house",
+                "apartment",
+                "condo",
+                "villa",
+                "cabin",
+                "cottage",
+                "loft",
+            ],
             "Unique/Alternative": ["boat", "cave", "dome", "tiny", "camper", "rv"],
         },
         default="Other",

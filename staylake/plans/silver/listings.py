@@ -50,7 +50,7 @@ def publish_listings(listings: DataFrame, root: str) -> VersionedTable:
     """Replace the snapshots that the raw rows belong to, and set aside the unusable rows."""
     spark = listings.sparkSession
     table = silver_table(spark, root, "listings")
-    rejects = set_aside_table(spark, root, "listings", "snapshot_date")
+    rejects = set_aside_table(spark, root, "listings")
     snapshots = table.partitions_of(with_snapshot_date(listings))
     unusable = cleaning.rejected(dated(listings)).unionByName(undated(listings))
     run_together(

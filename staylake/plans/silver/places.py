@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.text import normalized_set
-from staylake.plans.silver.storage import set_aside, silver_table
+from staylake.plans.silver.storage import read_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.responses import (
     FAILED_OUTCOMES,
@@ -12,7 +12,6 @@ from staylake.sources.responses import (
     json_number,
     read_poi_responses,
 )
-from staylake.sources.tables import read_raw
 from staylake.sources.versioned import VersionedTable
 
 UNNAMED = "Unnamed"
@@ -23,7 +22,7 @@ def place_records(responses: DataFrame) -> DataFrame:
     records = F.when(_only_objects(), F.col("records"))
     return (
         read_poi_responses(responses)
-        .select("response_id", "fetched_at", F.posexplode(records).alias("position", "place"))
+        .select("response_id", "fetched_at", F.posexplode_outer(records).alias("position", "place"))
         .where(F.isnotnull("place.xid"))
     )
 
@@ -69,14 +68,14 @@ def publish_places(responses: DataFrame, root: str) -> VersionedTable:
     run_together(
         responses.sparkSession,
         lambda: table.overwrite(refine_places(responses)),
-        lambda: set_aside(unusable, root, "poi_responses"),
+        lambda: set_aside(unusable, root, "places"),
     )
     return table
 
 
 def silver_pois(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the attraction service's responses into the stored table of one row per place."""
-    responses = read_raw(spark, data_dir, "poi_responses")
+    responses = read_source(spark, data_dir, "places")
     return publish_places(responses, output_folder(spark, output_dir)).read()
 
 

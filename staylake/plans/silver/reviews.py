@@ -65,7 +65,7 @@ def publish_reviews(reviews: DataFrame, root: str) -> VersionedTable:
     run_together(
         reviews.sparkSession,
         lambda: table.upsert(delivered_versions(reviews), newest_versions),
-        lambda: set_aside(unusable, root, "listing_reviews"),
+        lambda: set_aside(unusable, root, "reviews"),
     )
     return table
 

@@ -1,9 +1,22 @@
-"""Where the silver tables, and the rows kept out of them, are stored."""
+"""Where the silver tables come from, and where they and the rows kept out of them are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.sources.tables import read_raw, spread_single_split
 from staylake.sources.versioned import VersionedTable
 
+# The raw table behind each silver table.
+SOURCES = {
+    "listings": "listings",
+    "calendar": "listing_calendar",
+    "reviews": "listing_reviews",
+    "places": "poi_responses",
+    "weather": "weather_responses",
+}
+
+# The sources that are expensive to parse for their size on disk, with a key to spread them by.
+SPREAD_KEYS = {"calendar": "listing_id", "places": "response_id", "weather": "response_id"}
+
 # Partitions follow the way data arrives, so that a delivery rewrites only a few of them. A review
 # file or a listing snapshot touches keys all over the other tables.
 PARTITION_COLUMNS = {
@@ -13,18 +26,23 @@ PARTITION_COLUMNS = {
 }
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw rows that the silver table of that name is made from."""
+    rows = read_raw(spark, data_dir, SOURCES[name])
+    return spread_single_split(rows, SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
+
+
 def silver_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     """The silver table of that name under a lake's root folder."""
     return VersionedTable(spark, f"{root}/silver/{name}", PARTITION_COLUMNS.get(name))
 
 
-def set_aside_table(
-    spark: SparkSession, root: str, source: str, partition_by: str | None = None
-) -> VersionedTable:
-    """The rows of a raw table that could not be used, each with its ``reason``."""
-    return VersionedTable(spark, f"{root}/set_aside/{source}", partition_by)
+def set_aside_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
+    """The raw rows that could not be used for a silver table, each with its ``reason``."""
+    partition_by = "snapshot_date" if name == "listings" else None
+    return VersionedTable(spark, f"{root}/set_aside/{name}", partition_by)
 
 
-def set_aside(rows: DataFrame, root: str, source: str) -> None:
+def set_aside(rows: DataFrame, root: str, name: str) -> None:
     """Add unusable rows to those already set aside; a row that comes again is kept once."""
-    set_aside_table(rows.sparkSession, root, source).upsert(rows, lambda both: both.distinct())
+    set_aside_table(rows.sparkSession, root, name).upsert(rows, lambda both: both.distinct())

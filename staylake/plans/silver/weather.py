@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import month_start, parse_instant, utc_date
 from staylake.functions.text import or_unknown
 from staylake.operators.ranking import latest_row
-from staylake.plans.silver.storage import set_aside, silver_table
+from staylake.plans.silver.storage import read_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.responses import FAILED_OUTCOMES, json_number, read_weather_responses
-from staylake.sources.tables import read_raw
 from staylake.sources.versioned import VersionedTable
 
 KEY = ["site_id", "observed_at"]
@@ -32,13 +31,13 @@ def weather_records(responses: DataFrame) -> DataFrame:
             "record_number",
         )
         .where(F.isnotnull("observed_at"))
+        .withColumn("observed_month", month_start(utc_date("observed_at")))
     )
 
 
 def latest_revisions(records: DataFrame) -> DataFrame:
     """Per site and instant the record that was delivered last, whole."""
-    latest = latest_row(records, KEY, ["fetched_at", "response_id", "record_number"])
-    return latest.withColumn("observed_month", month_start(utc_date("observed_at")))
+    return latest_row(records, KEY, ["fetched_at", "response_id", "record_number"])
 
 
 def refine_weather(responses: DataFrame) -> DataFrame:
@@ -57,13 +56,13 @@ def publish_weather(responses: DataFrame, root: str) -> VersionedTable:
     run_together(
         responses.sparkSession,
         lambda: table.upsert(weather_records(responses), latest_revisions),
-        lambda: set_aside(unusable, root, "weather_responses"),
+        lambda: set_aside(unusable, root, "weather"),
     )
     return table
 
 
 def silver_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the weather service's responses into the stored table of one row per site and hour."""
-    responses = read_raw(spark, data_dir, "weather_responses")
+    responses = read_source(spark, data_dir, "weather")
     table = publish_weather(responses, output_folder(spark, output_dir))
     return table.read().drop("fetched_at", "record_number", "observed_month")

@@ -13,21 +13,39 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.staylake.maxBroadcastBytes"
 MAX_ROWS_PER_TASK = "spark.staylake.maxRowsPerTask"
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The raw tables hold a lot of work per stored byte, so even small files and shuffles are split.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+}
+
 
 def build_session(
     app_name: str = "staylake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended defaults. The jobs accept any other session too."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    set_if_missing(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_if_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults for which the session has no choice of its own, and name them."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    return missing
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from staylake.operators.checkpoints import materialize
+from staylake.session import max_rows_per_task
+
 EXPORT_FILES = 6
 
 # Tasks deal their rows to the files independently, which is even only on average. A table with
@@ -14,8 +17,8 @@ def export_evenly(rows: DataFrame, path: str, files: int = EXPORT_FILES) -> Data
 
     One task writes each file, so the number of files should grow with the table.
     """
-    few = files * FEW_ROWS_PER_FILE
-    gathered = rows.limit(few)
-    holds_all_rows = gathered.count() < few
-    (gathered if holds_all_rows else rows).repartition(files).write.parquet(path, "overwrite")
+    few = min(files * FEW_ROWS_PER_FILE, max_rows_per_task(rows.sparkSession))
+    if rows.offset(few).isEmpty():
+        rows = materialize(rows.repartition(1))
+    rows.repartition(files).write.parquet(path, "overwrite")
     return rows.sparkSession.read.parquet(path)

@@ -57,15 +57,23 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_single_split(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal a table that one task would read to all cores, ahead of expensive work on each row.
+
+    Calendars and JSON compress so well that a single split can hold millions of records. Tables
+    with more splits, and so any large one, are returned as they are.
+    """
+    if scanned.rdd.getNumPartitions() > 1:
+        return scanned
+    return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of the previous one, and return it as read back."""
-    write_parquet(rows, path, "overwrite", partition_by)
+    rebalanced(rows, partition_by).write.parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str, partition_by: str | None) -> None:
-    """Write Parquet; with a partition column, large partitions are split and small ones merged."""
-    if partition_by:
-        rows.hint("rebalance", partition_by).write.parquet(path, mode, partition_by)
-    else:
-        rows.write.parquet(path, mode)
+def rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Group rows for a partitioned write, splitting large partitions and merging small ones."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -3,36 +3,56 @@
 Plain Parquet cannot be read and overwritten safely in one go. So every update writes a new folder
 under ``data`` and then publishes, under ``versions``, the list of folders that make up the table.
 Readers see all of an update or none of it, a failed update leaves the table as it was, and
-partitions that an update does not touch are not rewritten. Nothing is ever deleted.
+partitions that an update does not touch are not rewritten. Nothing is ever deleted, because a
+reader may still be using an earlier version; ``obsolete_folders`` lists what can go.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake.sources.filesystem import Folder
-from staylake.sources.tables import write_parquet
+from staylake.sources.tables import rebalanced
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[str]
 
 
+class _Version(NamedTuple):
+    """One published state of a table; number 0 stands for none."""
+
+    number: int = 0
+    batch_id: int = -1
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
+
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time, optionally partitioned by a date column.
+    """A table that is optionally partitioned by a date column.
 
-    Partitions are named by their date as text, such as "2024-07-06".
+    Partitions are named by their date as text, such as "2024-07-06". Unless ``rebalance`` is off,
+    rows are shuffled by partition before they are written, which avoids many small files. Of two
+    updates that overlap in time, the later to finish fails with FileExistsError.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -40,18 +60,18 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of updates so far."""
-        return self._current()["version"]
+        return self._current().number
 
     def last_batch(self) -> int:
         """The batch id given with the latest update, -1 if there was none."""
-        return self._current()["batch_id"]
+        return self._current().batch_id
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self._current()["folders"]))
+        return self._current().partitions()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the given rows belong to."""
+        """The partitions that the given rows belong to; there is at most one per calendar day."""
         name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
         dates = rows.select(self.partition_by).distinct()
         return {row[0] for row in dates.select(name).collect()}
@@ -59,26 +79,22 @@ class VersionedTable:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later updates do not affect them."""
         current = self._current()
-        if not current["version"]:
+        if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(current["schema"])
-        paths = [
-            f"{self.path}/data/{folder}"
-            for folder in current["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(current, current.partitions() if partitions is None else partitions)
 
     def overwrite(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Replace the whole table; the rows may be derived from its current content."""
-        self._publish(rows, lambda folder: False, batch_id)
+        current = self._current()
+        self._publish(current, rows, current.partitions(), batch_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows to those already stored."""
+        self.replace_partitions(rows, ())
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> None:
         """Drop the named partitions and add the rows, as one update."""
-        self._publish(rows, lambda folder: _partition_of(folder) not in partitions)
+        self._publish(self._current(), rows, partitions)
 
     def upsert(
         self,
@@ -90,40 +106,52 @@ class VersionedTable:
 
         Only the partitions of the changes are read and rewritten; pass them if they are known.
         """
-        if not self.exists():
-            self.overwrite(combine(changes))
-            return
-        if partitions is None:
-            partitions = self.partitions_of(changes) if self.partition_by else self.partitions()
-        together = self.read(partitions).unionByName(changes, allowMissingColumns=True)
-        self.replace_partitions(combine(together), partitions)
-
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/versions")
-
-    def _current(self) -> dict:
-        versions = self._versions()
-        if names := versions.names():
-            return json.loads(versions.read(names[-1]))
-        return {"version": 0, "batch_id": -1, "folders": []}
-
-    def _publish(self, rows: DataFrame, keep: Callable[[str], bool], batch_id: int = -1) -> None:
         current = self._current()
-        version = current["version"] + 1
-        load = f"load=v{version}-{uuid.uuid4().hex}"
-        path = f"{self.path}/data/{load}"
-        write_parquet(rows, path, "error", self.partition_by)
-        added = [load]
-        if self.partition_by:
-            added = [f"{load}/{name}" for name in Folder(self.spark, path).names()]
-        content = {
-            "version": version,
-            "batch_id": batch_id,
-            "folders": [*filter(keep, current["folders"]), *added],
-            "schema": rows.schema.jsonValue(),
-        }
-        self._versions().publish(f"{version:010}.json", json.dumps(content))
+        affected = current.partitions()
+        if affected and self.partition_by:
+            affected &= self.partitions_of(changes) if partitions is None else set(partitions)
+        if affected:
+            changes = self._read(current, affected).unionByName(changes, allowMissingColumns=True)
+        self._publish(current, combine(changes), affected)
+
+    def obsolete_folders(self) -> list[str]:
+        """The paths of replaced data and of failed or still running updates."""
+        data = f"{self.path}/data"
+        loads = Folder(self.spark, data).names()
+        stored = {folder for load in loads for folder in self._written_by(load)}
+        return [f"{data}/{folder}" for folder in sorted(stored - set(self._current().folders))]
+
+    def _current(self) -> _Version:
+        versions = Folder(self.spark, f"{self.path}/versions")
+        names = versions.names()
+        return _Version(**json.loads(versions.read(names[-1]))) if names else _Version()
+
+    def _read(self, version: _Version, partitions: Partitions) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.path}/data/{folder}" for folder in version.folders_of(partitions)]
+        reader = self.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _publish(
+        self, base: _Version, rows: DataFrame, dropped: Partitions, batch_id: int = -1
+    ) -> None:
+        number = base.number + 1
+        load = f"load=v{number}-{uuid.uuid4().hex}"
+        arranged = rebalanced(rows, self.partition_by) if self.rebalance else rows
+        arranged.write.parquet(f"{self.path}/data/{load}", "error", self.partition_by)
+
+        folders = base.folders_of(base.partitions() - set(dropped)) + self._written_by(load)
+        content = json.dumps(_Version(number, batch_id, folders, rows.schema.jsonValue())._asdict())
+        Folder(self.spark, f"{self.path}/versions").publish(f"{number:010}.json", content)
+
+    def _written_by(self, load: str) -> list[str]:
+        if not self.partition_by:
+            return [load]
+        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/data/{load}").names()]
 
 
 def _partition_of(folder: str) -> str:
+    """The value that ends a folder's name; without a partition column, each load is its own."""
     return folder.rpartition("=")[2]

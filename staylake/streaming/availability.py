@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylake.plans.silver.calendar import newest_nights, typed_nights
+from staylake.functions.dates import month_start
+from staylake.plans.silver.calendar import KEY, newest_nights, typed_nights
 from staylake.session import output_folder
+from staylake.sources.tables import spread_single_split
 from staylake.sources.versioned import VersionedTable
 from staylake.streaming.runtime import replay, start_query
 
+REMEMBERED_COLUMNS = (*KEY, "source_file", "is_available", "price", "stay_month")
+
 
 def availability_table(spark: SparkSession, root: str) -> VersionedTable:
     """The current figures per night, by month."""
@@ -36,13 +40,14 @@ def start_availability(
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        nights = VersionedTable(batch.sparkSession, f"{root}/live/calendar", "stay_month")
-        months = nights.partitions_of(batch)
-        nights.upsert(batch, newest_nights, months)
-        figures = nightly_availability(nights.read(months))
+        known = VersionedTable(batch.sparkSession, f"{root}/live/calendar", "stay_month")
+        months = known.partitions_of(batch.withColumn("stay_month", month_start("stay_date")))
+        nights = typed_nights(spread_single_split(batch, "listing_id")).select(*REMEMBERED_COLUMNS)
+        known.upsert(nights, newest_nights, months)
+        figures = nightly_availability(known.read(months))
         availability_table(batch.sparkSession, root).replace_partitions(figures, months)
 
-    writer = typed_nights(calendar).writeStream.foreachBatch(update)
+    writer = calendar.writeStream.foreachBatch(update)
     return [start_query(calendar.sparkSession, writer, f"{root}/progress/availability", interval)]
 
 

@@ -4,51 +4,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylake.functions.dates import MICROS_PER_HOUR, month_start, utc_date
+from staylake.operators.checkpoints import materialize_and_measure
 from staylake.plans.silver.weather import weather_records
 from staylake.session import output_folder
 from staylake.sources.versioned import VersionedTable
 from staylake.streaming.runtime import replay, start_query
 
-LONGEST_PAUSE = "2 hours"
+LONGEST_PAUSE_HOURS = 2
 
 
 def spell_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The current spells, open ones included."""
-    return VersionedTable(spark, f"{root}/live/rain_spells")
+    """The current spells, open ones included, by the month in which they start."""
+    return VersionedTable(spark, f"{root}/live/rain_spells", "start_month")
 
 
-def find_rain_spells(responses: DataFrame) -> DataFrame:
-    """Per site the runs of wet instants without a long pause; works on a batch or a stream.
+def wet_instants(records: DataFrame) -> DataFrame:
+    """The instants at which any revision reports rain at a site, with the greatest amount."""
+    return (
+        records.where(F.col("precipitation") > 0)
+        .groupBy("site_id", "observed_at")
+        .agg(F.max("precipitation").alias("precipitation"))
+    )
 
-    An instant is wet if any revision says so. Every wet record becomes a row with its amount and
-    a row without, so that after removing repeats the latter count each instant once.
-    """
-    amount = F.explode(F.array("precipitation", F.lit(None)))
+
+def find_rain_spells(records: DataFrame) -> DataFrame:
+    """Per site the runs of wet ``instants`` without a long pause between them."""
+    spell = F.session_window("observed_at", f"{LONGEST_PAUSE_HOURS} hours")
     return (
-        weather_records(responses)
-        .where(F.col("precipitation") > 0)
-        .select("site_id", "observed_at", amount.alias("amount"))
-        .dropDuplicates()
-        .groupBy("site_id", F.session_window("observed_at", LONGEST_PAUSE))
+        wet_instants(records)
+        .groupBy("site_id", spell)
         .agg(
             F.min("observed_at").alias("spell_start"),
             F.max("observed_at").alias("spell_end"),
-            F.count_if(F.isnull("amount")).cast("int").alias("wet_hours"),
-            F.max("amount").alias("peak_precipitation"),
+            F.count("*").cast("int").alias("wet_hours"),
+            F.max("precipitation").alias("peak_precipitation"),
+            F.collect_list("observed_at").alias("instants"),
         )
+        .withColumn("start_month", month_start(utc_date("spell_start")))
         .drop("session_window")
     )
 
 
+def merge_into_spells(table: VersionedTable, responses: DataFrame) -> None:
+    """Let raw responses start, extend and join spells; merging them again changes nothing.
+
+    Only the months that hold a spell within reach of the new records are rewritten. A spell keeps
+    its instants, one per hour of unbroken rain, so that a repeated one is not counted twice.
+    """
+    pause, instant = LONGEST_PAUSE_HOURS * MICROS_PER_HOUR, F.unix_micros("observed_at")
+    records, (earliest, latest) = materialize_and_measure(
+        wet_instants(weather_records(responses)),
+        F.array(F.min(instant) - pause, F.max(instant) + pause),
+    )
+    months = set()
+    if table.exists():
+        start, end = F.unix_micros("spell_start"), F.unix_micros("spell_end")
+        months = table.partitions_of(table.read().where((end >= earliest) & (start <= latest)))
+        known = table.read(months).select("site_id", F.explode("instants"), "peak_precipitation")
+        records = records.union(known)
+    table.replace_partitions(find_rain_spells(records), months)
+
+
 def start_rain_spells(
     responses: DataFrame, root: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the spell table current. A late response may join two spells, so none is ever final."""
 
-    def update(spells: DataFrame, batch_id: int) -> None:
-        spell_table(spells.sparkSession, root).overwrite(spells)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_into_spells(spell_table(batch.sparkSession, root), batch)
 
-    writer = find_rain_spells(responses).writeStream.outputMode("complete").foreachBatch(update)
+    writer = responses.writeStream.foreachBatch(update)
     return [start_query(responses.sparkSession, writer, f"{root}/progress/rain_spells", interval)]
 
 
@@ -58,4 +84,4 @@ def stream_rain_spells(
     """Stream weather responses into the spells of rain at each site."""
     root = output_folder(spark, output_dir)
     replay(spark, data_dir, "weather_responses", "response_id", root, start_rain_spells)
-    return spell_table(spark, root).read()
+    return spell_table(spark, root).read().drop("instants", "start_month")

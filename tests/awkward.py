@@ -5,6 +5,7 @@ import math
 from datetime import timedelta
 from random import Random
 
+from staylake.functions.file_names import SNAPSHOT_TABLES
 from staylake.plans.silver.cleaning import SCORE_NAMES, SOURCE_TYPES
 from tests.support import day, download, link, utc
 
@@ -14,6 +15,7 @@ PRICES = ["$20.00", "$30.00", "$45", " $1,250.50 ", "60", "$60.00", "$61.25", "$
 BAD_PRICES = [None, "", "$10.00", "-$5.00", "€85", "1e3", "NaN", "$55.", ".50", "70\n", "$1.2.3"]
 AMENITIES = ["Wifi", " wifi ", "KÜCHE", "küche", "Oven", 'TV 40"', "Crib", "Pool", "", None]
 BAD_AMENITIES = [None, "", "[]", '["Wifi", 5]', '["Wifi", "Ov', '["Wifi"] x', "['Wifi']", '"Wifi"']
+ODD_SCORES = [None, math.nan, -1.0, 0.0, 96.0]
 TYPES = ["Entire home", "ENTIRE condo", "Private room in villa", "Private  room", "Houseboat", None]
 BROKEN_BODIES = [None, "", "null", "7", "[", '{"error":"x"}', "[]", "<html>", "[] x", "{} }"]
 
@@ -22,9 +24,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     downloads = _downloads(random)
     return {
-        "listings": _with_copies(_listings(random), ("id", "source_file", "last_scraped")),
-        "listing_calendar": _with_copies(_nights(random), ("listing_id", "source_file", "stay_date")),
-        "listing_reviews": _with_copies(_reviews(random), ("review_id", "source_file")),
+        "listings": _with_copies(_listings(random), "id", "source_file", "last_scraped"),
+        "listing_calendar": _with_copies(_nights(random), "listing_id", "source_file", "stay_date"),
+        "listing_reviews": _with_copies(_reviews(random), "review_id", "source_file"),
         "neighbourhoods": _neighbourhoods(),
         "poi_responses": _poi_responses(random),
         "weather_responses": _weather_responses(random),
@@ -37,7 +39,7 @@ def _mostly(random: Random, usual, *odd):
     return usual if random.random() < 0.85 else random.choice(odd)
 
 
-def _with_copies(rows: list[dict], key: tuple[str, ...]) -> list[dict]:
+def _with_copies(rows: list[dict], *key: str) -> list[dict]:
     """One row per key; then every tenth again, and one so often that it is a third of all."""
     unique = list({tuple(row[name] for name in key): row for row in rows}.values())
     return unique + unique[::10] + unique[:1] * (len(unique) // 2)
@@ -92,7 +94,7 @@ def _listings(random: Random) -> list[dict]:
                     "number_of_reviews": random.choice([None, 0, 3, 3, -(2**31)]),
                     "reviews_per_month": _mostly(random, 1.5, None, 0.0, -0.0, math.nan, math.inf),
                     **{
-                        name: _mostly(random, random.choice(scores), None, math.nan, -1.0, 0.0, 96.0)
+                        name: _mostly(random, random.choice(scores), *ODD_SCORES)
                         for name in SCORE_NAMES
                     },
                 }
@@ -124,13 +126,13 @@ def _nights(random: Random) -> list[dict]:
 
 
 def _reviews(random: Random) -> list[dict]:
-    days = [*range(100), *range(170, 620)]
+    days = [day("2022-09-01") + timedelta(offset) for offset in [*range(100), *range(170, 620)]]
     return [
         {
             "review_id": random.randrange(900),
             "listing_id": random.choice([5, random.randrange(200), random.randrange(20), 5, None]),
             "source_file": _source_file(random, random.choice(SNAPSHOTS), "reviews"),
-            "review_date": _mostly(random, day("2022-09-01") + timedelta(random.choice(days)), None),
+            "review_date": _mostly(random, random.choice(days), None),
             "reviewer_id": _mostly(random, random.randrange(300), None),
             "review_text": random.choice([None, "", "gut\r\nsehr gut"]),
         }
@@ -140,9 +142,10 @@ def _reviews(random: Random) -> list[dict]:
 
 def _neighbourhoods() -> list[dict]:
     west, east, south, north = 13.390013, 13.410017, 52.500011, 52.521019
+    notch = (13.400031, 52.511013)
     outlines = {
         "Bow": [(west, south), (east, north), (east, south), (west, north)],
-        "Über": [(west, south), (east, south), (13.400031, 52.511013), (east, north), (west, north)],
+        "Über": [(west, south), (east, south), notch, (east, north), (west, north)],
         "Ünter": [(-170.0, -80.0), (13.450011, -80.0), (13.450011, 80.0), (-170.0, 80.0)],
         "A line": [(west, south), (east, north)],
         "A gap": [(13.0, 52.0), (14.0, 52.0), (14.0, None), (13.0, 53.0)],
@@ -222,13 +225,14 @@ def _csv(random: Random, columns: list[str]) -> str:
     lines = [",".join(_mostly(random, name, f' "{name}" ') for name in columns)]
     for _ in range(random.randrange(8)):
         cells = [_mostly(random, usual.get(name, "4"), *odd) for name in columns]
-        lines.append(",".join(_mostly(random, cells, cells[:-1], [*cells, "x"], [], ["  "], ["", ""])))
+        record = _mostly(random, cells, cells[:-1], [*cells, "x"], [], ["  "], ["", ""])
+        lines.append(",".join(record))
     line_end = random.choice(["\n", "\r\n"])
     return line_end.join(lines) + random.choice([line_end, "", f"{line_end}  "])
 
 
 def _downloads(random: Random) -> list[dict]:
-    names = ["listings-1", "listings-2", "listings_reviews", "reviews", "calendar", "neighbourhoods"]
+    names = ["listings-1", "listings-2", "listings_reviews", *SNAPSHOT_TABLES[1:]]
     urls = [link(f"{name}.csv.gz", date) for name in names for date in SNAPSHOTS[:3]]
     urls += [url.replace("https", "http") for url in urls[:2]]
     urls += ["listings.csv.gz", "_x/y/[listings] ?%.gz.csv.gz", link("Listings.csv.gz"), link("")]
@@ -240,7 +244,8 @@ def _downloads(random: Random) -> list[dict]:
             columns += random.sample(list(SOURCE_TYPES), _mostly(random, 21, 20))
         row = download(file_id, url, _mostly(random, _csv(random, columns), ""))
         good = row["payload"]
-        row["payload"] = _mostly(random, good, None, b"", b"<html>", good[:-3], good[:-8] + b"x" * 8)
+        cut_off, wrong_checksum = good[:-3], good[:-8] + b"x" * 8
+        row["payload"] = _mostly(random, good, None, b"", b"<html>", cut_off, wrong_checksum)
         row["http_status"] = _mostly(random, 200, None, 404)
         row["fetched_at"] = utc(random.choice(SNAPSHOTS))
         rows.append(row)

@@ -1,22 +1,29 @@
-"""The session and the sample tables that all tests share."""
+"""The session, the sample tables and the job runs that all tests share."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from staylake.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_TASK, build_session
+from staylake.catalog import jobs
+from staylake.session import build_session
+from staylake.sources.filesystem import Folder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import JobRun, with_tiny_limits, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "staylake tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the time zone shows.
@@ -30,24 +37,60 @@ def spark():
 @pytest.fixture(params=["default limits", "tiny limits"])
 def any_size(request, spark):
     """A session in which operators take their path for small inputs, then that for large ones."""
-    session = spark.newSession()
-    if request.param == "tiny limits":
-        session.conf.set(MAX_BROADCAST_BYTES, "0")
-        session.conf.set(MAX_ROWS_PER_TASK, "20")
-    return session
+    return with_tiny_limits(spark) if request.param == "tiny limits" else spark
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def datasets(spark, samples, tmp_path_factory) -> dict[str, str]:
+def datasets(spark, tmp_path_factory) -> dict[str, str]:
     """Folders with all raw tables: realistic ones, deliberately awkward ones and empty ones."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),
+        "large sample": str(samples / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture(scope="session")
+def started_runs(request, spark, datasets, tmp_path_factory):
+    """The job runs that the selected tests need, several at a time as each leaves cores idle."""
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def run_job(job: str, dataset: str) -> JobRun:
+        session = with_tiny_limits(spark) if dataset == "awkward" else spark.newSession()
+        output_dir = outputs / dataset / job
+        writes = "output_dir" in inspect.signature(jobs()[job]).parameters
+        options = {"output_dir": str(output_dir)} if writes else {}
+        result = jobs()[job](session, datasets[dataset], **options)
+        return JobRun(job, datasets[dataset], output_dir, result.dtypes, result.toArrow())
+
+    tests = (item for item in request.session.items if "run" in item.fixturenames)
+    wanted = dict.fromkeys(test.callspec.params["run"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run_job, *case) for case in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs) -> JobRun:
+    """The finished run that ``for_runs_of`` has chosen for the test."""
+    return started_runs[request.param].result()
+
+
+@pytest.fixture
+def break_publishing(monkeypatch):
+    """Make the last step of the next updates to the table at a path fail."""
+    publish = Folder.publish
+
+    def break_at(path: str, times: int = 1) -> None:
+        failures = iter([True] * times)
+
+        def publish_or_fail(folder: Folder, name: str, text: str) -> None:
+            if path in folder.uri() and next(failures, False):
+                raise OSError("storage is down")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish", publish_or_fail)
+
+    return break_at

@@ -2,20 +2,58 @@
 
 import gzip
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from itertools import product
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from staylake.catalog import plain_sql
 from staylake.city import LINK_PREFIX
+from staylake.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_TASK
 from staylake.sources.tables import RAW_SCHEMAS, raw_schema
 
+USUAL_DATASETS = ("sample", "awkward", "empty")
+
+
+class JobRun(NamedTuple):
+    """What a job read, where it wrote and what it returned."""
+
+    job: str
+    data_dir: str
+    output_dir: Path
+    dtypes: list[tuple[str, str]]
+    result: pa.Table
+
+    @property
+    def rows(self) -> list[dict]:
+        return self.result.to_pylist()
+
+    def report(self, name: str) -> list[dict]:
+        return pq.read_table(self.output_dir / "reports" / name).to_pylist()
+
+
+def for_runs_of(*jobs: str, on: Iterable[str] = USUAL_DATASETS):
+    """Repeat a test with the ``run`` of each job on each dataset."""
+    return pytest.mark.parametrize("run", list(product(jobs, on)), indirect=True, ids="-".join)
+
+
+def with_tiny_limits(spark: SparkSession) -> SparkSession:
+    """A session in which the operators treat even a few rows as a large table."""
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    session.conf.set(MAX_ROWS_PER_TASK, "20")
+    return session
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -39,6 +77,26 @@ def listing(listing_id: int, snapshot: str = "2024-07-06", **values) -> dict:
     }
 
 
+def night(listing_id: int, stay_date: str, snapshot: str, available: str = "t", **values) -> dict:
+    return {
+        "listing_id": listing_id,
+        "source_file": f"{snapshot}_calendar.csv",
+        "stay_date": day(stay_date),
+        "available": available,
+        **values,
+    }
+
+
+def review(review_id: int, snapshot: str, **values) -> dict:
+    return {
+        "review_id": review_id,
+        "listing_id": 1,
+        "source_file": f"{snapshot}_reviews.csv",
+        "review_date": day("2024-01-03"),
+        **values,
+    }
+
+
 def link(name: str, snapshot: str = "2023-06-03") -> str:
     return f"https://{LINK_PREFIX}{snapshot}/data/{name}"
 
@@ -55,10 +113,15 @@ def download(file_id: int, url: str, text: str, **values) -> dict:
     }
 
 
+def raw_table(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a raw table; columns that are left out are null."""
+    return spark.createDataFrame(_as_arrow(table, rows))
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a raw table as one Parquet file; columns that are left out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(raw_schema(table))), path)
+    pq.write_table(_as_arrow(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -85,6 +148,13 @@ def stated_rows(folder: Path | str, name: str) -> list[dict]:
     return run_sql(folder, plain_sql(name)).to_pylist()
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a table with a schema in DDL."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def rows_of(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
@@ -113,12 +183,34 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
             assert got == wanted
 
 
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The sets of members that share a label, from pairs of member and label."""
+    members = defaultdict(set)
+    for member, label in labelled:
+        members[label].add(member)
+    return set(map(frozenset, members.values()))
+
+
+def connected_groups(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group = {node: frozenset([node]) for node in nodes}
+    for one, other in links:
+        if other not in group[one]:
+            merged = group[one] | group[other]
+            group.update(dict.fromkeys(merged, merged))
+    return set(group.values())
+
+
 def haversine_km(one: tuple[float, float], other: tuple[float, float]) -> float:
     (north, east), (other_north, other_east) = map(math.radians, one), map(math.radians, other)
     across = math.cos(north) * math.cos(other_north) * math.sin((other_east - east) / 2) ** 2
     return 2 * 6371 * math.asin(min(1, (math.sin((other_north - north) / 2) ** 2 + across) ** 0.5))
 
 
+def _as_arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(raw_schema(table)))
+
+
 def _sort_key(values: Iterable) -> list[tuple]:
     def key(value) -> tuple:
         if value is None or value != value:

@@ -1,38 +1,11 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from staylake.catalog import jobs, plain_sql, sql_files
-from staylake.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_TASK
-from tests.support import assert_same_rows, run_sql
-
-STATED_JOBS = sorted(jobs().keys() & sql_files().keys())
-
-# The awkward tables are run with limits that make the operators treat them as large.
-SETTINGS = {"awkward": {MAX_BROADCAST_BYTES: "0", MAX_ROWS_PER_TASK: "20"}}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, datasets):
-    """The selected jobs, started several at a time because each leaves most cores idle."""
-
-    def run(dataset: str, job: str):
-        session = spark.newSession()
-        for name, value in SETTINGS.get(dataset, {}).items():
-            session.conf.set(name, value)
-        return jobs()[job](session, datasets[dataset]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["dataset"], case["job"]): pool.submit(run, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
+from tests.support import assert_same_rows, for_runs_of, run_sql
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
-def test_job_returns_what_its_sql_states(results, datasets, dataset, job):
-    actual, expected = results[dataset, job].result(), run_sql(datasets[dataset], plain_sql(job))
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+@for_runs_of(*sorted(jobs().keys() & sql_files().keys()))
+def test_job_returns_what_its_sql_states(run):
+    expected = run_sql(run.data_dir, plain_sql(run.job))
+    assert run.result.column_names == expected.column_names
+    assert_same_rows(run.rows, expected.to_pylist())
