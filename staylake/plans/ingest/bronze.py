@@ -26,8 +26,11 @@ def listing_records(files: DataFrame, folder: str) -> DataFrame:
     )
     loadable = files.where(listing_outcome() == "loaded")
     records = read_records(loadable, folder, "url", "snapshot_date", positions.alias("positions"))
-    cells = (f"cells[positions[{index}]] AS {name}" for index, name in enumerate(SOURCE_TYPES))
-    return records.selectExpr("url", "snapshot_date", *cells)
+    cells = (
+        F.get("cells", F.get("positions", index)).alias(name)
+        for index, name in enumerate(SOURCE_TYPES)
+    )
+    return records.select("url", "snapshot_date", *cells)
 
 
 def load_listing_files(downloads: DataFrame, files: DataFrame, root: str) -> DataFrame:

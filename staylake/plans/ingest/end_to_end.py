@@ -68,10 +68,11 @@ def _clean_and_export(
     records: DataFrame, origin: str, root: str, name: str, files: int, strict: bool
 ) -> DataFrame:
     keep = [origin, "snapshot_date"]
-    records, loaded = materialize_and_count(cleaning.select_source_columns(records, keep))
+    records = cleaning.select_source_columns(records, keep)
     if strict:
         require_castable(records)
-    exported = export_evenly(cleaning.clean(records, keep), f"{root}/export/{name}", files)
+    typed, loaded = materialize_and_count(cleaning.enforce_types(records))
+    exported = export_evenly(cleaning.clean(typed, keep), f"{root}/export/{name}", files)
     counts = exported.agg(
         F.lit(loaded).cast("bigint").alias("rows_loaded"), F.count("*").alias("rows_exported")
     )

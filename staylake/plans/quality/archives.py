@@ -21,20 +21,19 @@ PREVIEW_ROWS = 3
 FITS_INTEGER, FITS_DECIMAL, FITS_DATE = 1, 2, 4
 
 
-def load_tables(downloads: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Land the good files of the four tables; return them and their records by ``table_name``."""
-    folder = f"{root}/landing/tables"
+def table_files(downloads: DataFrame) -> DataFrame:
+    """The good files of the four tables, each with its ``table_name``."""
     files = chosen_files(downloads_of(downloads, *file_names.SNAPSHOT_TABLES)).where(is_good())
-    files = files.withColumn("table_name", file_names.table_name(F.col("url")))
-    land_files(downloads, files, folder)
-    return files, read_records(files, folder, "table_name", "header")
+    return files.withColumn("table_name", file_names.table_name(F.col("url")))
 
 
-def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
+def infer_columns(downloads: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Per table and column the narrowest type that fits all its cells, and the table's size.
 
     Cells are reduced to one row per file and position before they meet their column names.
     """
+    folder = f"{root}/landing/tables"
+    land_files(downloads, files, folder)
     cell = F.col("cell")
     fits = (
         F.when(is_plain_integer(cell), FITS_INTEGER | FITS_DECIMAL)
@@ -43,7 +42,8 @@ def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(cell.isNotNull(), 0)
     )
     positions = materialize(
-        records.select("file_id", F.posexplode("cells").alias("position", "cell"))
+        read_records(files, folder)
+        .select("file_id", F.posexplode("cells").alias("position", "cell"))
         .groupBy("file_id", "position")
         .agg(F.bit_and(fits).alias("fits"), F.count("*").alias("records"))
     )
@@ -81,26 +81,35 @@ def type_breakdown(columns: DataFrame) -> DataFrame:
     )
 
 
-def preview(records: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The cells of each table's first records, going by file id and then by content."""
+def preview(downloads: DataFrame, files: DataFrame, root: str, rows: int) -> DataFrame:
+    """The cells of each table's first records, going by file id and then by content.
+
+    These lie in as many of its first files that have any, so no other file is read.
+    """
+    folder = f"{root}/landing/preview"
+    first_files = materialize(
+        top_rows(files.where("has_records"), ["table_name"], ["file_id"], rows)
+    )
+    land_files(downloads, first_files, folder)
+    records = read_records(first_files, folder, "table_name", "header")
     return top_rows(records, ["table_name"], ["file_id", "cells"], rows).select(
         "table_name", "position", F.explode(cells_by_name()).alias("column_name", "cell")
     )
 
 
 def profile_archive_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Load the four CSV tables, infer their column types and report each table's breakdown.
 
     The type of every column and a few rows of every table are written as reports.
     """
-    root = output_folder(spark, output_dir)
-    files, records = load_tables(read_raw(spark, data_dir, "archive_files"), root)
+    root, downloads = output_folder(spark, output_dir), read_raw(spark, data_dir, "archive_files")
+    files = table_files(downloads)
     columns, _ = run_together(
         spark,
-        lambda: write_report(infer_columns(files, records), root, "archive_columns"),
-        lambda: write_report(preview(records), root, "archive_preview"),
+        lambda: write_report(infer_columns(downloads, files, root), root, "archive_columns"),
+        lambda: write_report(preview(downloads, files, root, rows), root, "archive_preview"),
     )
     return type_breakdown(columns)
 
@@ -110,7 +119,7 @@ def archive_column_types(
 ) -> DataFrame:
     """List every column of the four CSV tables with the narrowest type that fits all its cells."""
     downloads = read_raw(spark, data_dir, "archive_files")
-    columns = infer_columns(*load_tables(downloads, output_folder(spark, output_dir)))
+    columns = infer_columns(downloads, table_files(downloads), output_folder(spark, output_dir))
     return columns.select("table_name", "column_name", "inferred_type")
 
 
@@ -119,5 +128,4 @@ def preview_archive_tables(
 ) -> DataFrame:
     """Show a few records of each of the four CSV tables, cell by cell, as they were delivered."""
     downloads = read_raw(spark, data_dir, "archive_files")
-    _, records = load_tables(downloads, output_folder(spark, output_dir))
-    return preview(records, rows)
+    return preview(downloads, table_files(downloads), output_folder(spark, output_dir), rows)

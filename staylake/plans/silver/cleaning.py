@@ -215,5 +215,5 @@ def with_property_labels(listings: DataFrame) -> DataFrame:
     """Add the category, accommodation type and subtype of the free-text ``property_type``."""
     text = F.col("_lower_type")
     labels = {name: label_by_phrase(text, rules) for name, rules in PROPERTY_LABELS.items()}
-    lowered = listings.withColumn("_lower_type", F.lower("property_type"))
+    lowered = listings.withColumn("_lower_type", F.coalesce(F.lower("property_type"), F.lit("")))
     return lowered.withColumns(labels).drop("_lower_type")

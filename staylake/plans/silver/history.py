@@ -10,7 +10,7 @@ from staylake.plans.lake import Lake
 from staylake.plans.silver.snapshots import with_adjacent_snapshots
 from staylake.plans.silver.storage import silver_table
 from staylake.session import output_folder
-from staylake.sources.versioned import VersionedTable
+from staylake.sources.versioned import NULL_PARTITION, VersionedTable
 
 CURRENT_COLUMNS = (
     "host_id",
@@ -75,18 +75,41 @@ def upsert_current_listings(
     return current_listings(table)
 
 
-def listing_versions(states: DataFrame) -> DataFrame:
-    """Turn states, each ``valid_from`` a date, into versions that start where a value changes."""
+def merge_into_history(table: VersionedTable, listings: DataFrame) -> None:
+    """Extend the history by silver snapshots that are newer than it or already part of it.
+
+    The table is partitioned by ``valid_to``, so closed versions are neither read nor rewritten.
+    """
+    states = listings.select(
+        "listing_id",
+        F.lit(None).cast("int").alias("version"),
+        F.col("snapshot_date").alias("valid_from"),
+        *VERSIONED_COLUMNS,
+    )
+    table.upsert(states, _continue_versions, [NULL_PARTITION])
+
+
+def _continue_versions(states: DataFrame) -> DataFrame:
+    """From a listing's open version on, if it has one, start a version wherever a value changes."""
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")
-    values = F.struct(*VERSIONED_COLUMNS)
-    valid_to = F.lead("valid_from").over(in_order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valid_from, values = F.col("valid_from"), F.struct(*VERSIONED_COLUMNS)
+    open_since = F.max(F.when(F.isnotnull("version"), valid_from)).over(whole)
+    valid_to = F.lead(valid_from).over(in_order)
     return (
-        states.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
+        states.withColumns(
+            {
+                "closed_versions": F.coalesce(F.max("version").over(whole) - 1, F.lit(0)),
+                "is_settled": F.coalesce(valid_from < open_since, F.lit(False)),
+            }
+        )
+        .where(~F.col("is_settled"))
+        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
         .where(~F.col("unchanged"))
         .select(
             "listing_id",
-            F.row_number().over(in_order).alias("version"),
-            "valid_from",
+            (F.col("closed_versions") + F.row_number().over(in_order)).alias("version"),
+            valid_from,
             valid_to.alias("valid_to"),
             valid_to.isNull().alias("is_current"),
             *VERSIONED_COLUMNS,
@@ -94,12 +117,6 @@ def listing_versions(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_history(table: VersionedTable, listings: DataFrame) -> None:
-    """Extend the history by silver snapshots that are newer than it or already part of it."""
-    valid_from = F.col("snapshot_date").alias("valid_from")
-    table.upsert(listings.select("listing_id", valid_from, *VERSIONED_COLUMNS), listing_versions)
-
-
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a versioned history of each listing's host, price, minimum stay and type.
 

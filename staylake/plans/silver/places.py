@@ -7,7 +7,7 @@ from staylake.functions.text import normalized_set
 from staylake.plans.silver.storage import read_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.responses import (
-    FAILED_OUTCOMES,
+    failed_responses,
     json_integer,
     json_number,
     read_poi_responses,
@@ -17,13 +17,25 @@ from staylake.sources.versioned import VersionedTable
 UNNAMED = "Unnamed"
 
 
-def place_records(responses: DataFrame) -> DataFrame:
-    """One row per ``place`` with an id in a good response, with its position there."""
-    records = F.when(_only_objects(), F.col("records"))
+def place_mentions(responses: DataFrame) -> DataFrame:
+    """One row per ``place`` with an ``xid`` in a good response, with its ``position`` there.
+
+    Each distinct xid of a response gets one more row, without place and position. Counting those
+    counts its responses, and unlike a distinct count that does not shuffle every mention.
+    """
+
+    def mention(xid: Column, position: Column, place: Column) -> Column:
+        return F.struct(xid.alias("xid"), position.alias("position"), place.alias("place"))
+
+    nothing = F.lit(None)
+    mentions = F.concat(
+        F.transform("records", lambda place, position: mention(place.xid, position, place)),
+        F.transform(F.array_distinct("records.xid"), lambda xid: mention(xid, nothing, nothing)),
+    )
     return (
         read_poi_responses(responses)
-        .select("response_id", "fetched_at", F.posexplode_outer(records).alias("position", "place"))
-        .where(F.isnotnull("place.xid"))
+        .select("response_id", "fetched_at", F.inline_outer(F.when(_only_objects(), mentions)))
+        .where(F.isnotnull("xid"))
     )
 
 
@@ -44,13 +56,13 @@ def place_columns() -> list[Column]:
 
 def refine_places(responses: DataFrame) -> DataFrame:
     """Each place as its last mention describes it, with the number of responses that hold it."""
-    mention = F.struct("fetched_at", "response_id", "position")
+    recency = F.struct("fetched_at", "response_id", "position")
     return (
-        place_records(responses)
-        .groupBy("place.xid")
+        place_mentions(responses)
+        .groupBy("xid")
         .agg(
-            F.max_by("place", mention).alias("place"),
-            F.count_distinct("response_id").alias("responses"),
+            F.max_by("place", recency).alias("place"),
+            F.count_if(F.isnull("position")).alias("responses"),
         )
         .select(*place_columns(), "responses")
     )
@@ -59,12 +71,8 @@ def refine_places(responses: DataFrame) -> DataFrame:
 def publish_places(responses: DataFrame, root: str) -> VersionedTable:
     """Rebuild the place table from all responses, and set aside the failed and unreadable ones."""
     table = silver_table(responses.sparkSession, root, "places")
-    reason = F.when(~_only_objects(), "unreadable").otherwise(F.col("outcome"))
-    unusable = (
-        read_poi_responses(responses)
-        .select(*responses.columns, reason.alias("reason"))
-        .where(F.col("reason").isin(*FAILED_OUTCOMES))
-    )
+    outcome = F.when(~_only_objects(), "unreadable").otherwise(F.col("outcome"))
+    unusable = failed_responses(read_poi_responses(responses).withColumn("outcome", outcome))
     run_together(
         responses.sparkSession,
         lambda: table.overwrite(refine_places(responses)),

@@ -21,6 +21,7 @@ SPREAD_KEYS = {"calendar": "listing_id", "places": "response_id", "weather": "re
 # file or a listing snapshot touches keys all over the other tables.
 PARTITION_COLUMNS = {
     "listings": "snapshot_date",
+    "listing_history": "valid_to",
     "calendar": "stay_month",
     "weather": "observed_month",
 }

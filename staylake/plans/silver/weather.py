@@ -8,7 +8,7 @@ from staylake.functions.text import or_unknown
 from staylake.operators.ranking import latest_row
 from staylake.plans.silver.storage import read_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
-from staylake.sources.responses import FAILED_OUTCOMES, json_number, read_weather_responses
+from staylake.sources.responses import failed_responses, json_number, read_weather_responses
 from staylake.sources.versioned import VersionedTable
 
 KEY = ["site_id", "observed_at"]
@@ -48,11 +48,7 @@ def refine_weather(responses: DataFrame) -> DataFrame:
 def publish_weather(responses: DataFrame, root: str) -> VersionedTable:
     """Upsert responses into the hourly table, and set aside the failed and unreadable ones."""
     table = silver_table(responses.sparkSession, root, "weather")
-    unusable = (
-        read_weather_responses(responses)
-        .select(*responses.columns, F.col("outcome").alias("reason"))
-        .where(F.col("reason").isin(*FAILED_OUTCOMES))
-    )
+    unusable = failed_responses(read_weather_responses(responses))
     run_together(
         responses.sparkSession,
         lambda: table.upsert(weather_records(responses), latest_revisions),

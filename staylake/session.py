@@ -21,9 +21,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The raw tables hold a lot of work per stored byte, so even small files and shuffles are split.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The raw tables hold much work per stored byte, so even small files and shuffles are split.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",

@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from staylake.functions import file_names
 from staylake.functions.text import first_label
 from staylake.operators.joins import attach
 from staylake.sources.csv_files import read_cells
 from staylake.sources.filesystem import Folder
-from staylake.sources.payloads import inspect_batches, save_batches
+from staylake.sources.payloads import CONTENT_TYPE, inspect_batches, save_batches
 
 # File systems limit the length of a name; the file id that follows keeps shortened names apart.
 MAX_NAME_LENGTH = 180
@@ -37,15 +38,15 @@ def inspect_downloads(downloads: DataFrame) -> DataFrame:
     ).mapInArrow(
         inspect_batches,
         "url string, file_id bigint, fetched_at timestamp, delivered boolean, "
-        "csv_bytes bigint, header array<string>",
+        f"content {from_arrow_type(CONTENT_TYPE).simpleString()}",
     )
-    status = first_label({"failed": ~F.col("delivered"), "corrupt": F.isnull("csv_bytes")}, "ok")
-    return inspected.withColumn("status", status).drop("delivered")
+    status = first_label({"failed": ~F.col("delivered"), "corrupt": F.isnull("content")}, "ok")
+    return inspected.select("url", "file_id", "fetched_at", status.alias("status"), "content.*")
 
 
 def choose_downloads(inspected: DataFrame) -> DataFrame:
     """Per url the newest good download, else the newest, with ``attempts`` and the file's date."""
-    details = ("fetched_at", "file_id", "status", "csv_bytes", "header")
+    details = ("fetched_at", "file_id", "status", "csv_bytes", "header", "has_records")
     return (
         inspected.groupBy("url")
         .agg(

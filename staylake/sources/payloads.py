@@ -26,17 +26,18 @@ GZIP_MAGIC = b"\x1f\x8b"
 # a line end follows it.
 COMPRESSED_LINE_END = gzip.compress(b"\n", mtime=0)
 
+CONTENT_TYPE = pa.struct(
+    {"csv_bytes": pa.int64(), "header": pa.list_(pa.string()), "has_records": pa.bool_()}
+)
+
 _HEADER_CELL = re.compile(r'[ \t]*(?:"((?:[^"]|"")*)"|([^,\n]*?))[ \t\r]*(,|\n|\Z)')
 
 
 def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``payload`` by its unpacked ``csv_bytes`` and ``header``, null unless whole gzip."""
+    """Replace ``payload`` by a description of its ``content``, null unless it is whole gzip."""
     for batch in batches:
-        findings = [_inspect(payload) for payload in batch["payload"]]
-        sizes = pa.array([size for size, _ in findings], pa.int64())
-        headers = pa.array([header for _, header in findings], pa.list_(pa.string()))
-        without_payload = batch.drop_columns(["payload"])
-        yield without_payload.append_column("csv_bytes", sizes).append_column("header", headers)
+        contents = pa.array([_inspect(payload) for payload in batch["payload"]], CONTENT_TYPE)
+        yield batch.drop_columns(["payload"]).append_column("content", contents)
 
 
 def save_batches(
@@ -60,10 +61,10 @@ def _unpacked(payload: pa.BinaryScalar) -> io.BufferedReader:
     return io.BufferedReader(pa.input_stream(payload.as_buffer(), compression="gzip"))
 
 
-def _inspect(payload: pa.BinaryScalar) -> tuple[int | None, list[str | None] | None]:
+def _inspect(payload: pa.BinaryScalar) -> dict | None:
     if not payload.is_valid or payload.as_buffer()[:2].to_pybytes() != GZIP_MAGIC:
-        return None, None
-    size, first_record = 0, b""
+        return None
+    size, first_record, has_records = 0, b"", False
     try:
         with _unpacked(payload) as content:
             for line in content:
@@ -73,9 +74,11 @@ def _inspect(payload: pa.BinaryScalar) -> tuple[int | None, list[str | None] | N
                     break
             while chunk := content.read1(CHUNK_BYTES):
                 size += len(chunk)
+                has_records = has_records or not chunk.isspace()
     except OSError:
-        return None, None
-    return size, _header_names(first_record.decode(errors="replace"))
+        return None
+    header = _header_names(first_record.decode(errors="replace"))
+    return {"csv_bytes": size, "header": header, "has_records": has_records}
 
 
 def _header_names(record: str) -> list[str | None]:

@@ -27,6 +27,13 @@ def read_weather_responses(responses: DataFrame) -> DataFrame:
     return _with_records(responses, WEATHER_SCHEMA, F.col("_document.weather"))
 
 
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """The responses that were read and gave no document, with their outcome as the ``reason``."""
+    # A filter would be pushed below the parsing and repeat it for every test in the outcome.
+    reason = F.explode(F.when(F.col("outcome").isin(*FAILED_OUTCOMES), F.array("outcome")))
+    return responses.withColumn("reason", reason).drop("outcome", "records")
+
+
 def json_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, numbers in quotes included."""
     return F.to_json(value).try_cast("double")

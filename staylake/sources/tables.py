@@ -49,12 +49,17 @@ def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[name])
 
 
+def raw_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds a raw table."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read a raw table.
 
     The stored schema is used, because a declared one would turn a missing column into nulls.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(raw_path(data_dir, name))
 
 
 def spread_single_split(scanned: DataFrame, key: str) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Stream downloads into the four bronze tables, and report the file loaded for each url."""
     root = output_folder(spark, output_dir)
-    replay(spark, data_dir, "archive_files", "file_id", root, start_archive_ingest)
+    replay(spark, data_dir, "archive_files", root, start_archive_ingest)
     loaded = live_loader(spark, root).files().where(is_good())
     table = table_name(F.col("url")).alias("table_name")
     return loaded.select("url", table, "snapshot_date", "file_id", "records")

@@ -56,5 +56,5 @@ def stream_calendar_availability(
 ) -> DataFrame:
     """Stream calendar snapshots into the citywide availability of each night."""
     root = output_folder(spark, output_dir)
-    replay(spark, data_dir, "listing_calendar", "source_file", root, start_availability)
+    replay(spark, data_dir, "listing_calendar", root, start_availability)
     return availability_table(spark, root).read().drop("stay_month")

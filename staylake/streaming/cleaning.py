@@ -49,5 +49,5 @@ def stream_clean_listings(
 ) -> DataFrame:
     """Stream listing rows into the clean table and the quarantine, and report on each file."""
     root = output_folder(spark, output_dir)
-    replay(spark, data_dir, "listings", "source_file", root, start_cleaning)
+    replay(spark, data_dir, "listings", root, start_cleaning)
     return cleaning_report(spark, root)

@@ -70,7 +70,7 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Stream listing readings and raise an alert wherever a price jumps or collapses."""
     root = output_folder(spark, output_dir)
-    replay(spark, data_dir, "listings", "source_file", root, start_price_alerts)
+    replay(spark, data_dir, "listings", root, start_price_alerts)
     return alert_table(spark, root).read().drop("month")
 
 

@@ -83,5 +83,5 @@ def stream_rain_spells(
 ) -> DataFrame:
     """Stream weather responses into the spells of rain at each site."""
     root = output_folder(spark, output_dir)
-    replay(spark, data_dir, "weather_responses", "response_id", root, start_rain_spells)
+    replay(spark, data_dir, "weather_responses", root, start_rain_spells)
     return spell_table(spark, root).read().drop("instants", "start_month")

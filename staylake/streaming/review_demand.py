@@ -21,6 +21,21 @@ def demand_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/live/weekly_reviews")
 
 
+def first_arrivals(reviews: DataFrame) -> DataFrame:
+    """Each review of a stream once, in the batch that first delivers it; needs the update mode.
+
+    Unlike ``dropDuplicates``, an aggregation folds copies before the shuffle. The time of arrival
+    is that of the batch, which stays the same when the batch is run again.
+    """
+    return (
+        reviews.where(is_complete())
+        .withColumn("arrived_at", F.current_timestamp())
+        .groupBy("review_id", "listing_id", "review_date")
+        .agg((F.min("arrived_at") == F.max("arrived_at")).alias("is_new"))
+        .where("is_new")
+    )
+
+
 def add_reviews(
     table: VersionedTable, reviews: DataFrame, latest_listings: DataFrame, batch_id: int
 ) -> None:
@@ -46,8 +61,7 @@ def start_review_demand(
     def update(batch: DataFrame, batch_id: int) -> None:
         add_reviews(demand_table(batch.sparkSession, root), batch, districts, batch_id)
 
-    unseen = reviews.where(is_complete()).select("review_id", "listing_id", "review_date")
-    writer = unseen.dropDuplicates().writeStream.foreachBatch(update)
+    writer = first_arrivals(reviews).writeStream.outputMode("update").foreachBatch(update)
     return [start_query(reviews.sparkSession, writer, f"{root}/progress/weekly_reviews", interval)]
 
 
@@ -57,5 +71,5 @@ def stream_review_demand(
     """Stream review files into weekly counts per district, counting redelivered reviews once."""
     root = output_folder(spark, output_dir)
     start = partial(start_review_demand, latest_listings=Lake(spark, data_dir).latest_listings())
-    replay(spark, data_dir, "listing_reviews", "source_file", root, start)
+    replay(spark, data_dir, "listing_reviews", root, start)
     return demand_table(spark, root).read()

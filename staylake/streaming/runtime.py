@@ -1,33 +1,44 @@
 """Reading an inbox of arriving files, starting queries on it, and replaying stored tables."""
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylake.session import set_if_missing
-from staylake.sources.filesystem import Folder
-from staylake.sources.tables import raw_schema, read_raw
+from staylake.sources.tables import raw_path, raw_schema, read_raw
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A replay delivers its table in three parts: one before the restart and two after it.
-DELIVERIES = 3
+INBOX_OPTIONS = {
+    # By default Spark skips files that are a week older than the newest one that it has seen.
+    "maxFileAge": "36500d",
+    # Without this, a batch reads a file several times if its name has brackets or wildcards.
+    "recursiveFileLookup": True,
+}
+
+# A replay has one batch before the restart and the others after it.
+REPLAY_BATCHES = 3
 
 StartStream = Callable[[DataFrame, str], Sequence[StreamingQuery]]
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    files_per_batch: int | None = None,
+    pattern: str = "*",
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a raw table's schema."""
-    reader = spark.readStream.schema(raw_schema(table))
+    """The Parquet files that arrive in or below a folder; each holds all of a table's columns."""
+    reader = spark.readStream.schema(raw_schema(table)).options(**INBOX_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox, pathGlobFilter=pattern)
 
 
 def start_query(
@@ -49,25 +60,25 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, deliver_by: str, root: str, start: StartStream
-) -> None:
+def replay(spark: SparkSession, data_dir: str, table: str, root: str, start: StartStream) -> None:
     """Feed a stored table through a stream that has not run under ``root`` before.
 
-    The rows reach the inbox unchanged, in deliveries that a hash of ``deliver_by`` puts out of
-    order. The stream is stopped after the first and resumes from its recorded progress, just as
-    it does between scheduled runs.
+    The table's own folder serves as the inbox. It is copied only if it has too few files, or keeps
+    columns in folder names. The last file goes first. Then the stream is stopped, and it resumes
+    from its recorded progress with all the others, just as it does between scheduled runs.
     """
-    rows, inbox = read_raw(spark, data_dir, table), f"{root}/inbox/{table}"
-    delivery = F.pmod(F.xxhash64(deliver_by), DELIVERIES)
-
-    rows.where(delivery == 0).write.parquet(inbox, "error")
-    await_all(start(read_inbox(spark, inbox, table), root))
-
-    files_seen = len(Folder(spark, inbox).names())
-    for number in range(1, DELIVERIES):
-        rows.where(delivery == number).write.parquet(inbox, "append")
-    files_per_batch = math.ceil((len(Folder(spark, inbox).names()) - files_seen) / (DELIVERIES - 1))
+    rows, inbox = read_raw(spark, data_dir, table), raw_path(data_dir, table)
+    files = rows.inputFiles()
+    if len(files) < REPLAY_BATCHES or "=" in files[0]:
+        inbox, rows_per_file = f"{root}/inbox/{table}", math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "error")
+        files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
+
+    last_name = unquote(max(files).rpartition("/")[2])
+    only_last = re.sub(r"[^\w.-]", "?", last_name)
+    await_all(start(read_inbox(spark, inbox, table, pattern=only_last), root))
+
+    files_per_batch = math.ceil((len(files) - 1) / (REPLAY_BATCHES - 1))
     await_all(start(read_inbox(spark, inbox, table, files_per_batch), root))
 
 

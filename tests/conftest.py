@@ -14,6 +14,11 @@ from tests.awkward import awkward_tables
 from tests.support import JobRun, with_tiny_limits, write_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of job runs come last, so that the jobs work in the background of the others."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -52,7 +57,7 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, datasets, tmp_path_factory):
     """The job runs that the selected tests need, several at a time as each leaves cores idle."""
     outputs = tmp_path_factory.mktemp("outputs")

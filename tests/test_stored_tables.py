@@ -14,7 +14,7 @@ from staylake.plans.silver.listings import silver_listings
 from staylake.plans.silver.reviews import publish_reviews
 from staylake.plans.silver.storage import read_source, set_aside_table, silver_table
 from staylake.plans.silver.weather import publish_weather
-from staylake.sources.versioned import VersionedTable
+from staylake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support import (
     assert_same_rows,
     day,
@@ -151,10 +151,11 @@ def test_current_listings_ignore_the_order_of_snapshots(spark, datasets, snapsho
 
 
 def test_history_grows_snapshot_by_snapshot_despite_repeats(spark, datasets, snapshots, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = silver_table(spark, str(tmp_path), "listing_history")
     for number in (0, 1, 2, 2, 3, 4, 1):
         history.merge_into_history(table, snapshots[number])
     assert_same_rows(rows_of(table.read()), stated_rows(datasets["awkward"], "listing_history"))
+    assert all(folder.endswith(NULL_PARTITION) for folder in table.obsolete_folders())
 
 
 def test_layers_resume_from_storage_and_gold_needs_sound_keys(spark, datasets, tmp_path):

@@ -1,6 +1,7 @@
 """The streams across restarts, late and repeated deliveries, and batches that fail halfway."""
 
 import json
+import os
 from itertools import count
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from staylake.streaming.archives import live_loader
 from staylake.streaming.availability import availability_table
-from staylake.streaming.cleaning import cleaning_report
+from staylake.streaming.cleaning import cleaning_report, stream_clean_listings
 from staylake.streaming.price_alerts import alert_table
 from staylake.streaming.rain_spells import spell_table
 from staylake.streaming.review_demand import add_reviews, demand_table
@@ -67,6 +68,18 @@ def test_each_row_is_cleaned_or_quarantined_once(spark, lake, deliver):
     assert values_of(cleaning_report(spark, lake)) == [("2024-07-06_listings.csv", 3, 1, 2, 200)]
 
 
+def test_a_table_of_many_files_is_replayed_in_place_whatever_their_age(spark, tmp_path, lake):
+    for number in range(5):
+        path = tmp_path / f"raw/listings.parquet/part [{number}].parquet"
+        write_rows(path, "listings", [listing(number)])
+        os.utime(path, (0, number * 10**8))
+    report = stream_clean_listings(spark, str(tmp_path / "raw"), lake)
+
+    assert values_of(report, "clean_rows", "listings") == [(5, 5)]
+    assert len(list(tmp_path.glob("lake/progress/clean_listings/commits/[0-9]"))) == 3
+    assert not (tmp_path / "lake/inbox").exists()
+
+
 def test_a_late_reading_withdraws_one_alert_and_raises_another(spark, lake, deliver):
     def alerts() -> list[tuple]:
         return values_of(alert_table(spark, lake).read(), "previous_price", "price", "direction")
