@@ -28,6 +28,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(date: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * SECONDS_PER_DAY)
+
+
 def month_start(date: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(date, "month")

@@ -14,7 +14,7 @@ from staylake.functions.geo import COORDINATES
 from staylake.operators.checkpoints import materialize
 from staylake.operators.joins import attach
 from staylake.operators.ranking import first_row, top_rows
-from staylake.operators.spatial.grid import MAX_DIAGONAL, with_cell, z_order
+from staylake.operators.spatial.grid import with_cell, z_order
 from staylake.operators.spatial.radius import cell_km_at, within_own_radius
 
 # Added to a bound so that the search also finds whatever ties with the answer after rounding.
@@ -35,20 +35,19 @@ def with_nearest_place(
     """
     points = materialize(with_cell(points, TILE_KM).withColumnRenamed("cell", "_tile"))
     places = materialize(first_row(places, COORDINATES, [place_id]))
-    anchors = first_row(points.select("_tile", *COORDINATES), ["_tile"], COORDINATES)
 
-    # A point lies within one diagonal of its tile's anchor, so its nearest place is at most two
-    # diagonals farther from the anchor than the anchor's own nearest place.
-    slack_km = 2 * MAX_DIAGONAL * TILE_KM + TIE_MARGIN_KM
-    circles = _distance_to_some_place(anchors, places).select(
-        "_tile", *COORDINATES, (F.col("bound_km") + slack_km).alias("radius_km")
+    # A point lies within reach of its tile's centre, so its nearest place is at most twice that
+    # reach farther from the centre than the centre's own nearest place.
+    slack_km = 2 * F.col("_reach_km") + TIE_MARGIN_KM
+    circles = _distance_to_some_place(_tile_centres(points), places).select(
+        "_tile", "_reach_km", *COORDINATES, (F.col("bound_km") + slack_km).alias("radius_km")
     )
     shortlists = (
         within_own_radius(circles, places)
         .withColumn("_least_km", F.min("distance_km").over(Window.partitionBy("_tile")))
         .where(F.col("distance_km") <= F.col("_least_km") + slack_km)
         .withColumns(geo.position_columns("_place_"))
-        .drop("_least_km", "distance_km", *COORDINATES)
+        .drop("_reach_km", "_least_km", "distance_km", *COORDINATES)
     )
 
     distance = geo.distance_km(geo.stored_position("_own_"), geo.stored_position("_place_"))
@@ -62,6 +61,22 @@ def with_nearest_place(
     return first_row(candidates, [point_id], nearness)
 
 
+def _tile_centres(points: DataFrame) -> DataFrame:
+    """Per tile the middle of the box around its points, and the ``_reach_km`` to its corners."""
+    south, north = F.min("latitude"), F.max("latitude")
+    west, east = F.min("longitude"), F.max("longitude")
+    latitude, longitude = (south + north) / 2, (west + east) / 2
+    to_corners = (
+        geo.distance_km(geo.position(latitude, longitude), geo.position(edge, west))
+        for edge in (south, north)
+    )
+    return points.groupBy("_tile").agg(
+        latitude.alias("latitude"),
+        longitude.alias("longitude"),
+        F.greatest(*to_corners).alias("_reach_km"),
+    )
+
+
 def _distance_to_some_place(points: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``bound_km``, trying one place from the point's own cell on every grid level."""
 

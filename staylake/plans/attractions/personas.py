@@ -27,7 +27,7 @@ def tag_personas(listings: DataFrame, places: DataFrame, keep: Sequence[str] = (
     most = F.greatest(*PERSONAS)
     commonest = F.array_position(F.array(*PERSONAS), most).cast("int")
     persona = F.when(most > 0, F.element_at(F.lit(list(PERSONAS.values())), commonest))
-    counted = count_places(listings, places, WALKING_KM, keep, **has_kind)
+    counted = count_places(listings, places, WALKING_KM, ["listing_id", *keep], **has_kind)
     return counted.withColumn("persona", persona.otherwise(SECLUDED_PERSONA))
 
 

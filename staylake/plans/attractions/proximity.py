@@ -26,7 +26,8 @@ MIXED_ZONE_KINDS = ("museums", "nightlife", "architecture")
 def price_by_density(listings: DataFrame, places: DataFrame) -> DataFrame:
     """Mean and median price per property category and band of the number of nearby places."""
     band = first_label({name: F.col("pois") >= least for name, least in DENSITY_BANDS.items()})
-    counted = count_places(listings, places, NEARBY_KM, ["property_category", "price"])
+    keep = ["listing_id", "property_category", "price"]
+    counted = count_places(listings, places, NEARBY_KM, keep)
     keys = ["density_band", "property_category"]
     bands = summarize(
         counted.withColumn("density_band", band),
@@ -84,8 +85,9 @@ def rank_walkable_areas(listings: DataFrame, places: DataFrame) -> DataFrame:
     placed = listings.where(F.isnotnull("neighbourhood")).withColumn("score", score)
     is_walkable = F.col("pois") > 0
     walkable_score = F.when(is_walkable, F.col("score"))
+    keep = ["listing_id", "neighbourhood", "score"]
     areas = (
-        count_places(placed, top_rated_places(places), WALKING_KM, ["neighbourhood", "score"])
+        count_places(placed, top_rated_places(places), WALKING_KM, keep)
         .groupBy("neighbourhood")
         .agg(
             F.count("*").alias("listings"),

@@ -20,24 +20,24 @@ def top_rated_places(places: DataFrame) -> DataFrame:
 
 
 def count_places(
-    listings: DataFrame,
+    points: DataFrame,
     places: DataFrame,
     radius_km: float,
-    keep: Sequence[str] = (),
+    keep: Sequence[str],
     **conditions: Column,
 ) -> DataFrame:
-    """Per listing its id, the columns in ``keep`` and the number of places within the radius.
+    """Per point the columns in ``keep``, which must identify it, and the places within the radius.
 
     Each named condition on places gets its own count; without any, ``pois`` counts them all.
-    Places at the same coordinates are added up before they meet the listings.
+    Places at the same coordinates are added up before they meet the points.
     """
     conditions = conditions or {"pois": F.lit(True)}
     sites = places.groupBy(*COORDINATES).agg(
         *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
-    points = listings.select(*dict.fromkeys(["listing_id", *COORDINATES, *keep]))
+    points = points.select(*dict.fromkeys([*keep, *COORDINATES]))
     return (
         within_radius(points, sites, radius_km, "left")
-        .groupBy("listing_id", *keep)
+        .groupBy(*keep)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).cast("int").alias(name) for name in conditions))
     )

@@ -25,10 +25,9 @@ MIN_ZONE_PLACES = 3
 def cluster_top_rated(listings: DataFrame, places: DataFrame) -> DataFrame:
     """Chain together the listings with top scores that are a walk from a top-rated place."""
     top_rated = listings.where(is_top_score("rating_score") & is_top_score("location_score"))
-    members = count_places(
-        top_rated, top_rated_places(places), WALKING_KM, [*COORDINATES, "rating_score"]
-    ).where(F.col("pois") > 0)
-    members = with_cluster(members, LISTING_LINK_KM)
+    keep = ["listing_id", *COORDINATES, "rating_score"]
+    counted = count_places(top_rated, top_rated_places(places), WALKING_KM, keep)
+    members = with_cluster(counted.where(F.col("pois") > 0), LISTING_LINK_KM)
     clusters = members.groupBy("cluster").agg(
         F.min("listing_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

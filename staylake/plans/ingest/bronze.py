@@ -1,7 +1,6 @@
 """The bronze listing table: the source columns of every listing file, still as text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.plans.ingest.downloads import (
     chosen_files,
@@ -11,26 +10,15 @@ from staylake.plans.ingest.downloads import (
 )
 from staylake.plans.silver.cleaning import SOURCE_TYPES
 from staylake.session import output_folder, run_together
-from staylake.sources.archives import land_files, read_records
+from staylake.sources.archives import land_files, read_columns
 from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw, write_table
 
 
 def listing_records(files: DataFrame, folder: str) -> DataFrame:
-    """The records of those landed listing files that have all source columns.
-
-    Files differ in their columns and column order, so each file's header says where its cells are.
-    """
-    positions = F.transform(
-        F.lit(list(SOURCE_TYPES)), lambda name: F.array_position("header", name).cast("int") - 1
-    )
+    """The records of those landed listing files that have all source columns."""
     loadable = files.where(listing_outcome() == "loaded")
-    records = read_records(loadable, folder, "url", "snapshot_date", positions.alias("positions"))
-    cells = (
-        F.get("cells", F.get("positions", index)).alias(name)
-        for index, name in enumerate(SOURCE_TYPES)
-    )
-    return records.select("url", "snapshot_date", *cells)
+    return read_columns(loadable, folder, list(SOURCE_TYPES), "url", "snapshot_date")
 
 
 def load_listing_files(downloads: DataFrame, files: DataFrame, root: str) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from staylake.operators.checkpoints import materialize
 from staylake.operators.summaries import at_grains, summarize
+from staylake.plans.ingest.archived import archived_rows
 from staylake.plans.lake import Lake
+from staylake.plans.silver.listings import refine_listings
 from staylake.plans.silver.snapshots import with_adjacent_snapshots
+from staylake.session import output_folder
 
 
 def follow_prices(listings: DataFrame) -> DataFrame:
@@ -25,6 +28,16 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_prices(Lake(spark, data_dir).listings())
 
 
+def long_price_trend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Follow listing prices over the archived snapshots and the recent ones together."""
+    lake, root = Lake(spark, data_dir), output_folder(spark, output_dir)
+    archived = archived_rows(lake.raw("archive_files"), "listings", root)
+    recent = lake.raw("listings").select(*archived.columns)
+    return follow_prices(refine_listings(archived.union(recent)))
+
+
 def chain_price_index(listings: DataFrame) -> DataFrame:
     """A price index per district that starts at 100.
 

@@ -8,8 +8,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.functions.geo import COORDINATES
 from staylake.functions.text import amenity_set
 from staylake.operators.checkpoints import materialize
+from staylake.operators.joins import attach
 from staylake.operators.regression import least_squares
 from staylake.plans.attractions.surroundings import NEARBY_KM, count_places
 from staylake.plans.lake import Lake
@@ -39,18 +41,18 @@ def price_features(listings: DataFrame, places: DataFrame) -> DataFrame:
             "listing_id",
             split().alias("split"),
             "price",
-            "latitude",
-            "longitude",
+            *COORDINATES,
             tokens.alias("tokens"),
             F.log(F.greatest("accommodates", F.lit(1))).alias("log_accommodates"),
             F.log(F.greatest("beds", F.lit(1))).alias("log_beds"),
             centre_km().alias("centre_km"),
         )
     )
+    spots = features.select(*COORDINATES).distinct()
     return (
-        features.join(count_places(features, places, NEARBY_KM), "listing_id")
+        attach(features, count_places(spots, places, NEARBY_KM, COORDINATES), COORDINATES)
         .withColumns({"log_pois": F.log1p("pois"), "log_centre_km": F.log1p("centre_km")})
-        .drop("pois", "latitude", "longitude")
+        .drop("pois", *COORDINATES)
     )
 
 
@@ -115,7 +117,7 @@ def fit_price_terms(listings: DataFrame, places: DataFrame) -> DataFrame:
         "centre_km": centre_km(),
     }
     sized = listings.where(F.col("accommodates") > 0).withColumns(terms)
-    rows = count_places(sized, places, NEARBY_KM, ["price", *terms]).withColumns(
+    rows = count_places(sized, places, NEARBY_KM, ["listing_id", "price", *terms]).withColumns(
         {"log_pois": F.log1p("pois"), "log_price": F.log("price")}
     )
     fit = least_squares(rows, "log_price", [*terms, "log_pois"])

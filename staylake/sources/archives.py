@@ -5,6 +5,7 @@ check them, which leaves a small description of each file, and once to land the
 shared storage, where Spark's own CSV reader takes over.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,22 @@ def read_records(files: DataFrame, folder: str, *file_columns: Column | str) ->
     return attach(cells, files.select("file_id", *file_columns), ["file_id"])
 
 
+def read_columns(
+    files: DataFrame, folder: str, names: Sequence[str], *file_columns: str
+) -> DataFrame:
+    """Per record of the landed ``files`` some columns of its file, then the named cells as text.
+
+    Files differ in their columns and column order, so each file's header says where its cells are.
+    A column that a file lacks is null.
+    """
+    positions = F.transform(
+        F.lit(list(names)), lambda name: F.array_position("header", name).cast("int") - 1
+    )
+    records = read_records(files, folder, *file_columns, positions.alias("positions"))
+    cells = (F.get("cells", F.get("positions", at)).alias(name) for at, name in enumerate(names))
+    return records.select(*file_columns, *cells)
+
+
 def cells_by_name() -> Column:
     """A record as a map from its ``header`` names to its cells; of equal names the first counts."""
 

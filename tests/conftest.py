@@ -13,6 +13,9 @@ from staylake.sources.filesystem import Folder
 from tests.awkward import awkward_tables
 from tests.support import JobRun, with_tiny_limits, write_tables
 
+# Thousands of tiny queries gain nothing from the optimising compiler or a concurrent collector.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 def pytest_collection_modifyitems(items):
     """Tests of job runs come last, so that the jobs work in the background of the others."""
@@ -26,8 +29,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Lets all sessions share compiled code and Python workers.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -61,9 +65,10 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
 def started_runs(request, spark, datasets, tmp_path_factory):
     """The job runs that the selected tests need, several at a time as each leaves cores idle."""
     outputs = tmp_path_factory.mktemp("outputs")
+    usual_session, tiny_session = spark.newSession(), with_tiny_limits(spark)
 
     def run_job(job: str, dataset: str) -> JobRun:
-        session = with_tiny_limits(spark) if dataset == "awkward" else spark.newSession()
+        session = tiny_session if dataset == "awkward" else usual_session
         output_dir = outputs / dataset / job
         writes = "output_dir" in inspect.signature(jobs()[job]).parameters
         options = {"output_dir": str(output_dir)} if writes else {}
@@ -72,7 +77,7 @@ def started_runs(request, spark, datasets, tmp_path_factory):
 
     tests = (item for item in request.session.items if "run" in item.fixturenames)
     wanted = dict.fromkeys(test.callspec.params["run"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {case: pool.submit(run_job, *case) for case in wanted}
         pool.shutdown(cancel_futures=True)
 

@@ -5,7 +5,7 @@ import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 
 from staylake.plans.silver.cleaning import SOURCE_TYPES
@@ -20,6 +20,7 @@ class ChosenFile:
 
     url: str
     file_id: int
+    fetched_at: datetime
     status: str
     attempts: int
     content: bytes | None
@@ -32,6 +33,10 @@ class ChosenFile:
     def name(self) -> str:
         return self.url.split("/")[-1]
 
+    @property
+    def csv_name(self) -> str:
+        return f"{self.folder}_{self.name}".replace(".gz", "")
+
     @property
     def snapshot_date(self) -> date | None:
         return as_date(self.folder)
@@ -64,8 +69,8 @@ def chosen_files(folder: str) -> list[ChosenFile]:
         attempts[row["url"]].append((merit, row["file_id"], status, content))
     files = []
     for url, downloads in attempts.items():
-        _, file_id, status, content = max(downloads)
-        files.append(ChosenFile(url, file_id, status, len(downloads), content))
+        (_, fetched_at), file_id, status, content = max(downloads)
+        files.append(ChosenFile(url, file_id, fetched_at, status, len(downloads), content))
     return files
 
 

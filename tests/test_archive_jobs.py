@@ -5,7 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from staylake.plans.ingest.archived import RAW_KEYS
 from staylake.plans.silver.cleaning import SOURCE_TYPES
+from staylake.plans.silver.storage import SOURCES
+from staylake.sources.tables import raw_schema, read_raw
 from tests.plain_archives import (
     PLAIN_DECIMAL,
     as_date,
@@ -13,14 +16,22 @@ from tests.plain_archives import (
     good_table_files,
     listing_records,
 )
-from tests.support import assert_same_rows, for_runs_of, stated_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    for_runs_of,
+    read_rows,
+    rows_of,
+    stated_rows,
+    utc,
+    write_tables,
+)
 
 INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
-def read_cell(column: str, cell: str | None) -> tuple[object, str | None]:
-    """A listing cell's typed value, and why it has none if it is faulty."""
-    data_type = SOURCE_TYPES[column]
+def read_cell(column: str, cell: str | None, types=SOURCE_TYPES) -> tuple[object, str | None]:
+    """A cell's value as text or number, and why it has none if it is faulty."""
+    data_type = types[column]
     if cell is None or data_type == "string":
         return cell, None
     text = re.sub("[$,]", "", cell).strip(" ") if column == "price" else cell
@@ -52,6 +63,28 @@ def inferred_types(folder: str) -> dict[tuple[str, str], str]:
     }
 
 
+def archived_rows(folder: str, table: str) -> list[dict]:
+    """One snapshot table's typed records, the least one for each complete key."""
+    types = {field.name: field.dataType.simpleString() for field in raw_schema(SOURCES[table])}
+
+    def typed(file, name: str, cell: str | None):
+        if types[name] == "date":
+            return as_date(cell or "")
+        if types[name] == "timestamp":
+            return utc(cell) if cell else file.fetched_at
+        return file.csv_name if name == "source_file" else read_cell(name, cell, types)[0]
+
+    rows = [
+        {name: typed(file, name, record.get(name)) for name in types}
+        for file in good_table_files(folder)
+        if file.table == table and (file.is_loadable or table != "listings")
+        for record in file.records
+    ]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row.values()], reverse=True)
+    by_key = {tuple(row[name] for name in RAW_KEYS[table]): row for row in rows}
+    return [row for key, row in by_key.items() if None not in key]
+
+
 def tuples(run) -> Counter:
     return Counter(tuple(row.values()) for row in run.rows)
 
@@ -65,7 +98,7 @@ def test_the_newest_good_download_of_each_url_is_unpacked(run):
             file.file_id,
             file.status,
             file.attempts,
-            f"{file.folder}_{file.name}".replace(".gz", ""),
+            file.csv_name,
             file.snapshot_date,
             len(file.content) if file.status == "ok" else None,
         )
@@ -113,6 +146,24 @@ def test_ingestion_exports_the_clean_records_of_linked_files(run, tmp_path):
         assert run.report("archive_listings_counts") == [counts]
 
 
+@for_runs_of("load_archived_snapshots")
+def test_archived_snapshots_become_typed_raw_tables(spark, run):
+    counts = Counter()
+    for table in RAW_KEYS:
+        expected = archived_rows(run.data_dir, table)
+        stored = rows_of(read_raw(spark, f"{run.output_dir}/archived", SOURCES[table]))
+        assert_same_rows(stored, expected)
+        counts.update((table, as_date(row["source_file"][:10])) for row in expected)
+    assert tuples(run) == Counter((*group, count) for group, count in counts.items())
+
+
+@for_runs_of("long_price_trend")
+def test_the_long_trend_covers_archived_and_recent_snapshots(run, tmp_path):
+    listings = archived_rows(run.data_dir, "listings") + read_rows(run.data_dir, "listings")
+    expected = stated_rows(write_tables(tmp_path, listings=listings), "price_trend")
+    assert_same_rows(run.rows, expected)
+
+
 @for_runs_of("archive_cast_failures")
 def test_every_faulty_cell_value_is_listed(run):
     urls = defaultdict(list)

@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from staylake.operators.profiling import DataQualityError
+from staylake.plans.ingest.archived import load_archived_snapshots
 from staylake.plans.ingest.end_to_end import ingest_listing_archives, ingest_listing_csv
+from staylake.plans.ingest.folders import import_downloads
 from staylake.plans.ingest.scheduled import listing_loader, load_new_listing_files
+from staylake.plans.market.prices import matched_price_index
 from staylake.plans.quality.casts import archive_cast_failures
 from staylake.plans.quality.raw_tables import profile_csv_tables
 from staylake.plans.silver.cleaning import SOURCE_TYPES
@@ -78,6 +81,19 @@ def test_files_in_a_folder_are_cleaned_with_their_snapshot_date(spark, tmp_path)
     ]
 
 
+def test_a_folder_of_downloads_leads_all_the_way_to_a_report(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    for snapshot, price in (("2024-03-02", "100"), ("2024-06-01", "150")):
+        text = listing_csv(1, price=price)
+        (tmp_path / f"{snapshot}_listings.csv.gz").write_bytes(gzip.compress(text.encode()))
+        downloads = import_downloads(spark, str(tmp_path), lake)
+    assert downloads.count() == 2
+
+    load_archived_snapshots(spark, lake, lake)
+    index = values_of(matched_price_index(spark, f"{lake}/archived"), "snapshot_date", "link_ratio")
+    assert index == [(day("2024-03-02"), None), (day("2024-06-01"), pytest.approx(1.5))]
+
+
 def test_csv_tables_in_a_folder_are_profiled(spark, tmp_path):
     cells = dict(listings="1", reviews='"a\nb"', calendar="2024-07-06", neighbourhoods="1.5")
     for table, cell in cells.items():
