@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from staylake.operators.checkpoints import materialize, materialize_and_measure
 from staylake.session import max_broadcast_bytes, max_rows_per_task
@@ -42,7 +42,7 @@ def _row_bytes(table: DataFrame) -> Column:
     variable_widths = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in table.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     )
     return sum(variable_widths, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
 

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.operators.checkpoints import materialize, materialize_and_count
+from staylake.functions.file_names import table_name
+from staylake.operators.checkpoints import materialize_and_count, materialize_and_measure
 from staylake.operators.joins import attach
 from staylake.plans.ingest.downloads import downloads_of, is_good
 from staylake.session import run_together
@@ -57,10 +58,12 @@ class BronzeLoader:
         if not count and not is_first_load:
             return 0
         known = inspected if is_first_load else inspected.unionByName(self.ledger.read())
-        winners = materialize(
-            choose_downloads(known.where(is_good())).join(inspected, "file_id", "semi")
+        winners, changed = materialize_and_measure(
+            choose_downloads(known.where(is_good())).join(inspected, "file_id", "semi"),
+            F.collect_set(table_name(F.col("url"))),
         )
-        steps = (partial(self._load_table, name, downloads, winners) for name in self.tables)
+        tables = self.tables if is_first_load else changed
+        steps = (partial(self._load_table, name, downloads, winners) for name in tables)
         run_together(self.spark, *steps)
         self.ledger.append(inspected)
         return count

@@ -28,22 +28,25 @@ def merge_into_current(table: VersionedTable, listings: DataFrame) -> None:
     """Merge silver snapshots into the table of current listings.
 
     The table remembers the dates on which it has seen each listing, so an older snapshot adds to
-    the count without overwriting anything, and a repeated one changes nothing.
+    the count without overwriting anything, and a repeated one changes nothing. If the last one
+    comes again with corrected values, these win.
     """
     sightings = listings.select(
         "listing_id",
         F.array("snapshot_date").alias("seen_on"),
         F.col("snapshot_date").alias("last_seen"),
+        F.lit(True).alias("is_incoming"),
         *CURRENT_COLUMNS,
     )
     table.upsert(sightings, _combine_sightings)
 
 
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
+    recency = F.struct("last_seen", "is_incoming")
     return sightings.groupBy("listing_id").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen_on")))).alias("seen_on"),
         F.max("last_seen").alias("last_seen"),
-        *(F.max_by(name, "last_seen").alias(name) for name in CURRENT_COLUMNS),
+        *(F.max_by(name, recency).alias(name) for name in CURRENT_COLUMNS),
     )
 
 
@@ -79,6 +82,7 @@ def merge_into_history(table: VersionedTable, listings: DataFrame) -> None:
     """Extend the history by silver snapshots that are newer than it or already part of it.
 
     The table is partitioned by ``valid_to``, so closed versions are neither read nor rewritten.
+    Recorded values are never revised: to take in a late or corrected snapshot, build a new table.
     """
     states = listings.select(
         "listing_id",
@@ -100,10 +104,10 @@ def _continue_versions(states: DataFrame) -> DataFrame:
         states.withColumns(
             {
                 "closed_versions": F.coalesce(F.max("version").over(whole) - 1, F.lit(0)),
-                "is_settled": F.coalesce(valid_from < open_since, F.lit(False)),
+                "is_later": open_since.isNull() | (valid_from > open_since),
             }
         )
-        .where(~F.col("is_settled"))
+        .where(F.isnotnull("version") | F.col("is_later"))
         .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
         .where(~F.col("unchanged"))
         .select(

@@ -1,7 +1,5 @@
 """Jobs that apply the cleaning rules to the raw listing table and account for every row."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,18 @@ from staylake.operators.profiling import require_columns, stage_counts
 from staylake.plans.silver import cleaning
 from staylake.session import output_folder, run_together
 from staylake.sources.export import EXPORT_FILES, export_evenly
+from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw, write_table
 
-log = logging.getLogger(__name__)
 
+def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn raw listing rows into the typed, filtered and categorised table of 24 columns.
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw listing rows into the typed, filtered and categorised table of 24 columns."""
+    The number of rows left after each stage is written as a report.
+    """
     listings = require_columns(read_raw(spark, data_dir, "listings"), cleaning.SOURCE_TYPES)
-    counts = stage_counts(listings, [], cleaning.cleaning_stages()).select("stage", "rows_kept")
-    log.info("Rows left after each stage: %s", dict(counts.collect()))
+    counts = stage_counts(listings, [], cleaning.cleaning_stages())
+    write_report(counts, output_folder(spark, output_dir), "cleaning_stages")
     return cleaning.clean(listings)
 
 

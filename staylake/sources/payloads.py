@@ -3,13 +3,13 @@
 Both run inside tasks and stream the content, so a file is never unpacked whole in memory.
 """
 
-import codecs
 import gzip
 import io
 import re
 import shutil
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -64,13 +64,14 @@ def _unpacked(payload: pa.BinaryScalar) -> io.BufferedReader:
 def _inspect(payload: pa.BinaryScalar) -> dict | None:
     if not payload.is_valid or payload.as_buffer()[:2].to_pybytes() != GZIP_MAGIC:
         return None
-    size, first_record, has_records = 0, b"", False
+    size, quotes, first_record, has_records = 0, 0, bytearray(), False
     try:
         with _unpacked(payload) as content:
             for line in content:
                 size += len(line)
-                first_record = (first_record + line).removeprefix(codecs.BOM_UTF8).lstrip()
-                if first_record and first_record.count(b'"') % 2 == 0:
+                quotes += line.count(b'"')
+                first_record += line if first_record else line.removeprefix(BOM_UTF8).lstrip()
+                if first_record and quotes % 2 == 0:
                     break
             while chunk := content.read1(CHUNK_BYTES):
                 size += len(chunk)

@@ -52,9 +52,10 @@ def start_query(
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end, and stop the others if one fails."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -7,9 +7,10 @@ from random import Random
 
 from staylake.functions.file_names import SNAPSHOT_TABLES
 from staylake.plans.silver.cleaning import SCORE_NAMES, SOURCE_TYPES
-from tests.support import day, download, link, utc
+from tests.support import day, download, link, listing, night, utc
 
 SNAPSHOTS = ["2024-01-06", "2024-01-27", "2024-02-29", "2024-03-16", "2024-06-01"]
+EXTREME_IDS = [-(2**63), 2**63 - 2, 2**63 - 1]
 UNDATED = ["unknown", "2023-02-29", "2024-1-6"]
 PRICES = ["$20.00", "$30.00", "$45", " $1,250.50 ", "60", "$60.00", "$61.25", "$90.00", "$10.01"]
 BAD_PRICES = [None, "", "$10.00", "-$5.00", "€85", "1e3", "NaN", "$55.", ".50", "70\n", "$1.2.3"]
@@ -23,9 +24,10 @@ BROKEN_BODIES = [None, "", "null", "7", "[", '{"error":"x"}', "[]", "<html>", "[
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     downloads = _downloads(random)
+    listings, nights = _listings(random) + _extreme_listings(), _nights(random) + _extreme_nights()
     return {
-        "listings": _with_copies(_listings(random), "id", "source_file", "last_scraped"),
-        "listing_calendar": _with_copies(_nights(random), "listing_id", "source_file", "stay_date"),
+        "listings": _with_copies(listings, "id", "source_file", "last_scraped"),
+        "listing_calendar": _with_copies(nights, "listing_id", "source_file", "stay_date"),
         "listing_reviews": _with_copies(_reviews(random), "review_id", "source_file"),
         "neighbourhoods": _neighbourhoods(),
         "poi_responses": _poi_responses(random),
@@ -102,6 +104,23 @@ def _listings(random: Random) -> list[dict]:
     return rows
 
 
+def _extreme_listings() -> list[dict]:
+    values = {"accommodates": 2**31 - 1, "neighbourhood_group_cleansed": "", "property_type": ""}
+    return [
+        listing(number, snapshot, host_id=number, review_scores_rating=5.0, **values)
+        for number in EXTREME_IDS
+        for snapshot in SNAPSHOTS[::2]
+    ]
+
+
+def _extreme_nights() -> list[dict]:
+    return [
+        night(number, date, "2024-01-07", available, host_id=number, minimum_nights=2**31 - 1)
+        for number in EXTREME_IDS
+        for date, available in zip(["1969-12-30", "1969-12-31", "1970-01-01", "2100-03-01"], "ftft")
+    ]
+
+
 def _nights(random: Random) -> list[dict]:
     rows = []
     for listing_id in [*range(12), 999]:

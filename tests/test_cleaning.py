@@ -65,11 +65,15 @@ def test_missing_source_columns_are_named(spark, step):
         step(raw_table(spark, "listings", [listing(1)]).drop("beds", "price"))
 
 
-def test_cleaning_logs_the_rows_left_after_each_stage(spark, tmp_path, caplog):
+def test_cleaning_stores_and_logs_the_rows_left_after_each_stage(spark, tmp_path, caplog):
     rows = [listing(1), listing(2, price=None), listing(3, price="$5"), listing(4, latitude=0.0)]
-    with caplog.at_level(logging.INFO, clean_listings.__module__):
-        clean_listings(spark, write_tables(tmp_path, listings=rows))
-    assert "{'loaded': 4, 'critical_fields': 3, 'priced': 2, 'inside_city': 1}" in caplog.text
+    with caplog.at_level(logging.INFO, "staylake"):
+        clean_listings(spark, write_tables(tmp_path, listings=rows), str(tmp_path))
+
+    report = pq.read_table(tmp_path / "reports/cleaning_stages").to_pylist()
+    kept = {row["stage"]: row["rows_kept"] for row in report}
+    assert kept == {"loaded": 4, "critical_fields": 3, "priced": 2, "inside_city": 1}
+    assert all(str(row) in caplog.text for row in report)
 
 
 @for_runs_of("quarantine_listings")

@@ -1,4 +1,4 @@
-"""The column expressions on the kinds of text that the feeds really deliver."""
+"""The column expressions on dirty and broken text, all of it made up for the tests."""
 
 from fractions import Fraction
 

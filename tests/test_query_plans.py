@@ -10,6 +10,7 @@ from staylake.operators.joins import attach
 from staylake.plans.lake import Lake
 from staylake.plans.silver.listings import silver_listings
 from staylake.session import MAX_BROADCAST_BYTES, shared_folder
+from staylake.sources.responses import failed_responses, read_weather_responses
 from staylake.sources.tables import spread_single_split
 from tests.support import listing, write_tables
 
@@ -66,6 +67,11 @@ def test_a_response_is_parsed_once(spark, datasets, plan_of, table):
     assert plan_of(table(Lake(spark, datasets["sample"]))).count("parseJson") == 1
 
 
+def test_picking_out_failed_responses_does_not_repeat_the_parsing(spark, datasets, plan_of):
+    responses = read_weather_responses(Lake(spark, datasets["sample"]).raw("weather_responses"))
+    assert plan_of(failed_responses(responses)).count("parseJson") == 1
+
+
 def test_pairs_of_listing_and_place_are_never_shuffled(spark, datasets, plan_of):
     plan = plan_of("persona_tags")
     listings_alone = plan_of(Lake(spark, datasets["sample"]).latest_listings())

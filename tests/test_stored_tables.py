@@ -10,7 +10,7 @@ from staylake.plans.lake import Lake
 from staylake.plans.silver import history
 from staylake.plans.silver.backfill import backfill_late_scrapes
 from staylake.plans.silver.calendar import publish_calendar
-from staylake.plans.silver.listings import silver_listings
+from staylake.plans.silver.listings import refine_listings, silver_listings
 from staylake.plans.silver.reviews import publish_reviews
 from staylake.plans.silver.storage import read_source, set_aside_table, silver_table
 from staylake.plans.silver.weather import publish_weather
@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     day,
     listing,
+    raw_table,
     rows_of,
     stated_rows,
     table_of,
@@ -158,6 +159,17 @@ def test_history_grows_snapshot_by_snapshot_despite_repeats(spark, datasets, sna
     assert all(folder.endswith(NULL_PARTITION) for folder in table.obsolete_folders())
 
 
+def test_a_corrected_snapshot_updates_current_listings_but_not_history(spark, tmp_path):
+    current = silver_table(spark, str(tmp_path), "current_listings")
+    versions = silver_table(spark, str(tmp_path), "listing_history")
+    for price in ("$100", "$80"):
+        snapshot = refine_listings(raw_table(spark, "listings", [listing(1, price=price)]))
+        history.merge_into_current(current, snapshot)
+        history.merge_into_history(versions, snapshot)
+    assert values_of(history.current_listings(current), "snapshots", "price") == [(1, 80)]
+    assert values_of(versions.read(), "version", "price") == [(1, 100)]
+
+
 def test_layers_resume_from_storage_and_gold_needs_sound_keys(spark, datasets, tmp_path):
     root, expected = str(tmp_path), stated_rows(datasets["awkward"], "gold_area_summary")
     gold_area_summary(spark, datasets["awkward"], root)

@@ -13,6 +13,7 @@ from staylake.streaming.cleaning import cleaning_report, stream_clean_listings
 from staylake.streaming.price_alerts import alert_table
 from staylake.streaming.rain_spells import spell_table
 from staylake.streaming.review_demand import add_reviews, demand_table
+from staylake.streaming.runtime import await_all, read_inbox, start_query
 from staylake.streaming.watch import STREAMS, watch
 from tests.support import (
     day,
@@ -107,6 +108,7 @@ def test_only_a_newer_snapshot_changes_a_night(spark, lake, deliver, break_publi
 def test_a_late_response_joins_two_spells_across_the_end_of_a_month(spark, lake, deliver):
     table = spell_table(spark, lake)
     first = rain(1, {"2024-05-05T10": 9.0, "2024-07-31T22": 0.5, "2024-08-01T02": 2.0})
+    # The cut-off payload is made up for the test.
     deliver("rain_spells", first, {**first, "response_id": 2, "payload": "{"})
     assert table.read().count() == 3
     untouched = table.read(["2024-05-01"]).inputFiles()
@@ -145,11 +147,25 @@ def test_a_batch_of_reviews_that_was_stored_is_not_added_again(spark, lake):
 def test_only_a_newer_good_download_replaces_the_records_of_its_url(spark, lake, deliver):
     reviews, calendar = link("reviews.csv.gz"), link("calendar.csv.gz")
     deliver("archives", download(2, reviews, "a\n1\n2"), download(3, calendar, "b,c\n3"))
-    # The payload of the last download is made up for the test, and is no gzip data.
-    later = download(4, reviews, "d\n4"), download(5, calendar, "", payload=b"<html>")
-    deliver("archives", download(1, calendar, "b\n9"), *later)
+    deliver("archives", download(1, calendar, "b\n9"), download(4, reviews, "d\n4"))
+    # This payload is made up for the test, and is no gzip data.
+    deliver("archives", download(5, calendar, "", payload=b"<html>"))
 
     loader = live_loader(spark, lake)
     assert values_of(loader.table("reviews").read(), "record") == [([("d", "4")],)]
     assert values_of(loader.table("calendar").read(), "record") == [([("b", "3"), ("c", None)],)]
+    assert loader.table("calendar").version() == 1
     assert values_of(loader.set_aside(), "file_id", "status") == [(5, "corrupt")]
+
+
+def test_a_failing_query_stops_the_one_that_would_run_forever(spark, tmp_path):
+    write_rows(tmp_path / "inbox/0.parquet", "listings", [listing(1)])
+    rows = read_inbox(spark, str(tmp_path / "inbox"), "listings")
+    tables = {"healthy": rows, "failing": rows.selectExpr("raise_error('out of order')")}
+    queries = [
+        start_query(spark, table.writeStream.format("noop"), str(tmp_path / name), "1 second")
+        for name, table in tables.items()
+    ]
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
