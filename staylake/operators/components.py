@@ -59,16 +59,24 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a graph that was measured to fit one task, by hooking and pointer jumping."""
+    """Finish a graph that was measured to fit one task."""
     pieces = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not pieces:
         return
     nodes, ends = np.unique(np.concatenate(pieces, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    parent = np.arange(len(nodes))
+    roots = least_connected(len(nodes), ends.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "label": nodes[roots]})
+
+
+def least_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Within a task, the least node that each node reaches, by hooking and pointer jumping.
+
+    Nodes are numbered from 0, and each column of ``ends`` is an edge.
+    """
+    parent = np.arange(nodes)
     while (ends[0] != ends[1]).any():
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while (parent != parent[parent]).any():
             parent = parent[parent]
         ends = parent[ends]
-    yield pa.record_batch({"node": nodes, "label": nodes[parent]})
+    return parent
