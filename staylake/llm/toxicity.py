@@ -23,10 +23,21 @@ from staylake.llm.steps import settle
 # Words are runs of ASCII letters and digits and of all other characters than ASCII.
 IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 TYPOGRAPHY = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{1F300}-\x{1FAFF}]"
-STEM_BYTES = 6
+STEM_BYTES = 7
 
 FILTER_BITS = 22
-DOCUMENTS_PER_STEP = 64
+
+PRIOR_TEXTS = 2
+CHANCE_DEVIATIONS = 2.0
+COMMON_TEXTS = 30
+
+TEXTS_PER_STEP = 64
+LEARNING_RATE = 0.2
+FACTOR_PACE = 0.2
+WEIGHT_DECAY = 0.005
+FACTOR_DECAY = 0.1
+# Hiding terms in training keeps the model from needing several insults to see one.
+DROPOUT = 0.2
 
 
 class ToxicityModel(NamedTuple):
@@ -44,7 +55,7 @@ def fit_toxicity(
     max_documents: int = 30_000,
     max_terms: int = 8_000_000,
     factors: int = 8,
-    steps: int = 1500,
+    steps: int = 800,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -94,7 +105,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
         for part in bites(texts):
             found = hashed_terms(part)
             found = found.where(maybe_known[found.values & len(maybe_known) - 1]).distinct()
-            places = np.searchsorted(terms, found.values).clip(max=len(terms) - 1)
+            places = np.searchsorted(terms, found.values, "right") - 1
             known = Lists(places, found.offsets).where(terms[places] == found.values)
             logits.append(bias + _evidence(known, weights, factors)[0])
         return pa.array(_chance(np.concatenate(logits).astype(np.float64)))
@@ -141,58 +152,58 @@ def _chance(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _salience(texts: Lists, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of the sample, and the value with which the presence of each enters the model.
+def _salience(texts: Lists, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of the sample, the number of texts that hold each, and how telling each is.
 
-    That is the size of its log odds ratio between the classes (Wang and Manning, "Baselines and
-    bigrams", 2012), less what chance explains. Common terms keep some value in any case, since
-    they may matter only in pairs.
+    The last is the size of its log odds ratio between the classes (Wang and Manning, "Baselines
+    and bigrams", 2012), less the part that chance explains.
     """
     terms, holders = np.unique(texts.values, return_counts=True)
     seen, counts = np.unique(texts.values[np.repeat(toxic == 1, texts.sizes())], return_counts=True)
     in_toxic = np.zeros(len(terms))
     in_toxic[np.searchsorted(terms, seen)] = counts
     share = (in_toxic.sum() + 1) / (holders.sum() + 2)
-    ratio = np.log((in_toxic / share + PRIOR) / ((holders - in_toxic) / (1 - share) + PRIOR))
-    surprise = np.abs(in_toxic - holders * share) / np.sqrt((holders + PRIOR) * share * (1 - share))
-    confirmed = np.abs(ratio) * np.clip(1 - (Z / np.maximum(surprise, 1e-9)) ** 2, 0, 1)
-    return terms, confirmed + FLOOR * (holders >= COMMON)
-
-
-PRIOR, Z, FLOOR, COMMON, RATE, PENALTY, FRATE, FPEN = 2, 2.0, 0.05, 30, 0.2, 1e-3, 0.05, 1e-3
+    ratio = (in_toxic / share + PRIOR_TEXTS) / ((holders - in_toxic) / (1 - share) + PRIOR_TEXTS)
+    by_chance = CHANCE_DEVIATIONS**2 * (holders + PRIOR_TEXTS) * share * (1 - share)
+    observed = np.maximum(np.square(in_toxic - holders * share), by_chance)
+    return terms, holders, np.abs(np.log(ratio)) * (1 - by_chance / observed)
 
 
 def _fit(texts: Lists, toxic: np.ndarray, factors: int, steps: int, seed: int) -> ToxicityModel:
-    """Minimise the penalised logistic loss with AdaGrad."""
-    terms, values = _salience(texts, toxic)
-    terms, values = terms[values > 0], values[values > 0, None].astype(np.float32)
+    """Minimise the logistic loss with AdaGrad.
+
+    A term learns the faster the more telling it is. Common terms learn factors in any case, since
+    they may matter only in pairs. Column 0 holds the weights, and the others the factors.
+    """
+    terms, holders, salience = _salience(texts, toxic)
+    in_pairs = FACTOR_PACE * np.maximum(np.minimum(salience, 1), holders >= COMMON_TEXTS)
+    matters = in_pairs > 0
+    terms = terms[matters]
+    pace = np.stack([salience[matters], *[in_pairs[matters]] * factors], 1, dtype=np.float32)
     places = pc.index_in(texts.values, pa.array(terms)).fill_null(-1).to_numpy()
     texts = Lists(places, texts.offsets).where(places >= 0)
 
     random = np.random.default_rng(seed)
-    # Column 0 holds the weights, and the others the factors.
-    learned = random.normal(0, 0.01, (len(terms), 1 + factors)).astype(np.float32)
-    rates, penalties = np.array([[RATE, PENALTY]] + [[FRATE, FPEN]] * factors, np.float32).T
-    effort = np.ones_like(learned)
+    learned = random.normal(0, 0.05, pace.shape).astype(np.float32) * pace
+    effort, decay = np.ones_like(learned), np.float32([WEIGHT_DECAY] + [FACTOR_DECAY] * factors)
     bias, bias_effort = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 9)), 1.0
     for _ in range(steps if len(toxic) else 0):
-        drawn = random.integers(len(toxic), size=DOCUMENTS_PER_STEP)
+        drawn = random.integers(len(toxic), size=TEXTS_PER_STEP)
         sizes = texts.offsets[drawn + 1] - texts.offsets[drawn]
         row, place = spread(sizes)
-        used, term = np.unique(texts.values[texts.offsets[drawn][row] + place], return_inverse=True)
-        scaled = learned[used] * values[used]
-        evidence, summed = _evidence(Lists(term, offsets_of(sizes)), scaled[:, 0], scaled[:, 1:])
+        batch = Lists(texts.values[texts.offsets[drawn][row] + place], offsets_of(sizes))
+        batch = batch.where(random.random(len(row)) >= DROPOUT)
+        used, term = np.unique(batch.values, return_inverse=True)
+        evidence, summed = _evidence(batch, learned[:, 0], learned[:, 1:])
         error = (_chance(bias + evidence) - toxic[drawn]).astype(np.float32)
 
-        blame = np.zeros((len(used), DOCUMENTS_PER_STEP), np.float32)
-        blame[term, row] = error[row]
+        blame = np.zeros((len(used), TEXTS_PER_STEP), np.float32)
+        blame[term, batch.rows()] = error[batch.rows()]
         total = blame.sum(axis=1, keepdims=True)
-        gradient = np.hstack([total, blame @ summed - total * scaled[:, 1:]]) * values[used]
-        gradient += penalties * learned[used] * np.bincount(term)[:, None]
+        gradient = np.hstack([total, blame @ summed - total * learned[used, 1:]]) * pace[used]
         effort[used] += np.square(gradient)
-        learned[used] -= rates * gradient / np.sqrt(effort[used])
+        stride = LEARNING_RATE / np.sqrt(effort[used])
+        learned[used] -= stride * (gradient * pace[used] + decay * learned[used])
         bias_effort += error.sum() ** 2
-        bias -= RATE * 2 * error.sum() / np.sqrt(bias_effort)
-
-    learned *= values
+        bias -= error.sum() / np.sqrt(bias_effort)
     return ToxicityModel(terms, learned[:, 0].copy(), learned[:, 1:].copy(), float(bias))
