@@ -13,7 +13,7 @@ no plane divides, is linked through a pivot without being compared pair by pair.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -142,7 +142,7 @@ def _with_leaves(points: DataFrame, forest: Forest, leaf_size: int) -> DataFrame
     A leaf is the first node on a path that is small enough, or else the last.
     """
     visits = points.select("id", "vector").mapInArrow(
-        lambda batches: _descend(batches, forest), "id bigint, node bigint, parent bigint, depth int"
+        partial(_descend, forest=forest), "id bigint, node bigint, parent bigint, depth int"
     )
     nodes = settle(
         visits.groupBy("node", "parent", "depth").agg(

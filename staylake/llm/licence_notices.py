@@ -103,6 +103,9 @@ LOOKALIKES = [
 def templates() -> list[tuple[str, str]]:
     """Every known wording, after its family."""
     granted = [
-        (family, grant.format(name)) for family in NAMES for name in NAMES[family] for grant in GRANTS
+        (family, grant.format(name))
+        for family, names in NAMES.items()
+        for name in names
+        for grant in GRANTS
     ]
     return granted + [(family, text) for family, texts in STANDARD_TEXTS.items() for text in texts]

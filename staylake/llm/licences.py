@@ -128,7 +128,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.7)
     )
     return attach(docs.drop("text"), findings, KEY, "left").select(
         "doc_id",
-        *(F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("licences", "findings")),
+        F.sort_array(F.coalesce("licences", F.array())).alias("licences"),
+        F.sort_array(F.coalesce("findings", F.array())).alias("findings"),
     )
 
 
@@ -137,7 +138,7 @@ def _paragraphs() -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters in lower case, with one spelling of "license". Version numbers are left out."""
+    """Runs of letters in lower case, with one spelling of "license". No digit counts but CC0's."""
     plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(plain, F.lit(r"\p{L}++0?"), 0)
 
@@ -197,7 +198,8 @@ def _background(docs: DataFrame, known: DataFrame, count: int, seed: int) -> Dat
         F.broadcast(notice_words.where(F.length("pair") > 10)), "pair", "semi"
     )
     number = F.row_number().over(Window.orderBy("draw", "prose")) - 1
-    return settle(prose.join(F.broadcast(suspects), "draw", "anti").select(number.alias("no"), "prose"))
+    innocent = prose.join(F.broadcast(suspects), "draw", "anti")
+    return settle(innocent.select(number.alias("no"), "prose"))
 
 
 def _examples(known: DataFrame, background: DataFrame, classes: list[str]) -> DataFrame:

@@ -5,10 +5,7 @@ WITH RECURSIVE shingles AS (
     ) AS shingle
     FROM (
         SELECT doc_id, string_agg(word, ' ') OVER five AS shingle
-        FROM (
-            SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
-            FROM document_words
-        )
+        FROM placed_words
         WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
         QUALIFY place = 0 OR count(*) OVER five = 5
     )

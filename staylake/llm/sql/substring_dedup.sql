@@ -1,7 +1,7 @@
 -- What is left of each document without the windows of 50 words that an earlier one has too.
 WITH windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER fifty AS passage
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM document_words)
+    FROM placed_words
     WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     QUALIFY count(*) OVER fifty = 50
 ), repeats AS (
@@ -10,7 +10,7 @@ WITH windows AS (
     SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM repeats
 ), remains AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM document_words)
+    FROM placed_words
     ANTI JOIN covered USING (doc_id, place)
     GROUP BY doc_id
 )

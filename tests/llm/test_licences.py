@@ -22,7 +22,7 @@ HELD_OUT_NOTICES = [
     ("CC-BY", "Photo by A. Nonymous, licensed under CC BY 2.0."),
     ("CC-BY-SA", "All text is available under CC BY-SA 3.0; further terms may apply."),
     ("CC-BY-NC", "This article is licensed under CC BY-NC-ND 3.0."),
-    ("CC-BY-ND", "The report is licensed under a Creative Commons Attribution-NoDerivatives licence."),
+    ("CC-BY-ND", "It is licensed under a Creative Commons Attribution-NoDerivatives licence."),
     ("public domain", "This map is dedicated to the public domain."),
     ("proprietary", "© 2031 Example Ltd. All Rights Reserved."),
     ("proprietary", f"{prose(1, 30_000)} Alle Rechte vorbehalten."),

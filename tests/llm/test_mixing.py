@@ -13,8 +13,8 @@ from tests.support import rows_of, values_of
 
 def corpus(**sizes: list[int]) -> list[tuple]:
     """Documents of the given sizes per source, in which no word occurs twice."""
-    sized = enumerate((source, size) for source in sizes for size in sizes[source])
-    return [(n, " ".join(f"d{n}w{at}" for at in range(size)), source) for n, (source, size) in sized]
+    sized = enumerate((name, size) for name in sizes for size in sizes[name])
+    return [(n, " ".join(f"d{n}w{at}" for at in range(size)), name) for n, (name, size) in sized]
 
 
 ROWS = corpus(B=[40, 60], a=[7] * 100, b=[500, 0, 700])

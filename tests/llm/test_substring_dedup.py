@@ -21,7 +21,7 @@ def by_every_window(rows: list[tuple], window: int) -> list[dict]:
             if first[hash(tuple(words[start : start + window]))] < order:
                 gone.update(range(start, start + window))
         kept = [word for place, word in enumerate(words) if place not in gone]
-        results.append({"doc_id": doc_id, "n_words": len(words), "gone": sorted(gone), "kept": kept})
+        results.append(dict(doc_id=doc_id, n_words=len(words), gone=sorted(gone), kept=kept))
     return results
 
 
@@ -31,7 +31,7 @@ def outcome(table) -> list[dict]:
         gone = [place for span in row["removed"] for place in range(span["start"], span["end"])]
         assert row["n_removed"] == len(gone)
         kept = (row["text"] or "").encode().split()
-        results.append({"doc_id": row["doc_id"], "n_words": row["n_words"], "gone": gone, "kept": kept})
+        results.append(dict(doc_id=row["doc_id"], n_words=row["n_words"], gone=gone, kept=kept))
     return results
 
 
@@ -67,7 +67,7 @@ def test_tangled_repeats_in_overfull_shards(spark, window, vocabulary):
 def test_the_remaining_text_keeps_its_layout(any_size):
     rows = [(1, " a b c"), (2, "Title\n\nx a  b\tc y\nz"), (3, None)]
     cleaned = remove_repeated_passages(documents(any_size, rows), window=3)
-    assert values_of(cleaned, "doc_id", "text") == [(1, " a b c"), (2, "Title\n\nx y\nz"), (3, None)]
+    assert values_of(cleaned, "doc_id", "text") == [rows[0], (2, "Title\n\nx y\nz"), rows[2]]
 
 
 def test_an_empty_table_gives_no_rows(spark):

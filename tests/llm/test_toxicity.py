@@ -36,7 +36,8 @@ def test_pairs_are_learned_that_no_weights_of_single_terms_explain(spark):
     docs, known = documents(spark, rows), labels(spark, enumerate(toxic[:1200]))
 
     def accuracy(factors: int) -> float:
-        scores = np.array(values_of(score_documents(docs, fit_toxicity(docs, known, factors=factors))))
+        model = fit_toxicity(docs, known, factors=factors)
+        scores = np.array(values_of(score_documents(docs, model)))
         return np.mean((scores[1200:, 1] >= 0.5) == toxic[1200:])
 
     assert accuracy(factors=8) > 0.95
