@@ -48,11 +48,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts without words are alone in their groups. One row stays per id, and none without an id.
     """
     kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), "text"))
+    longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("text")), "text")
     return (
         docs.select(*DOCUMENT_COLUMNS)
         .join(kept.hint("merge"), "doc_id", "semi")
-        .withColumn("copy", copy)
+        .withColumn("copy", F.row_number().over(longest_first))
         .where(F.col("copy") == 1)
         .drop("copy")
     )
