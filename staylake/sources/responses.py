@@ -45,11 +45,15 @@ def json_integer(value: Column) -> Column:
 
 
 def _with_records(responses: DataFrame, schema: str, records: Column) -> DataFrame:
-    # Spark's parsers ignore text after the end of a document. Inside an array, such text either
-    # breaks the syntax or changes the number of entries.
+    # JSON lets an object repeat a key. The parser has no option for that, only this setting.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # The parser ignores text after the end of a document. So the payload goes into an array before
+    # its own hash, which it cannot contain: it is complete if the hash comes out as entry two.
     status = F.col("http_status")
-    wrapped = F.concat(F.lit("["), F.when(status == 200, F.col("payload")), F.lit(",null]"))
-    entries = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<{schema}>")
+    payload = F.when(status == 200, F.col("payload"))
+    wrapped = F.concat(F.lit("["), payload, F.lit(',"'), "_seal", F.lit('"]'))
+    is_complete = F.try_variant_get("_parsed", "$[1]", "string") == F.col("_seal")
     outcomes = {
         "timeout": status.isNull(),
         "http_error": status != 200,
@@ -57,8 +61,9 @@ def _with_records(responses: DataFrame, schema: str, records: Column) -> DataFra
         "ok": F.size(records) > 0,
     }
     return (
-        responses.withColumn("_entries", entries)
-        .withColumn("_document", F.when(F.size("_entries") == 2, F.get("_entries", 0)))
+        responses.withColumn("_seal", F.md5(payload))
+        .withColumn("_parsed", F.try_parse_json(wrapped))
+        .withColumn("_document", F.when(is_complete, F.try_variant_get("_parsed", "$[0]", schema)))
         .withColumns({"outcome": first_label(outcomes, "empty"), "records": records})
-        .drop("_entries", "_document")
+        .drop("_seal", "_parsed", "_document")
     )
