@@ -1,7 +1,7 @@
 """Features and the hold-out split that the models share."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.city import CITY_CENTRE
@@ -9,9 +9,8 @@ from staylake.functions import geo
 
 HOLD_OUT_EVERY = 5
 
-# The size of a model: it has weights for this many tokens, each seen at least this often.
-VOCABULARY_SIZE = 500
-MIN_TOKEN_LISTINGS = 5
+# Tokens are hashed to at most this many weights, so a model is bounded and still uses every token.
+MAX_TOKEN_WEIGHTS = 2**20
 
 
 def split() -> Column:
@@ -25,12 +24,19 @@ def centre_km() -> Column:
     return geo.distance_km(geo.position("latitude", "longitude"), centre)
 
 
-def token_encoder(tokens: str, output: str) -> CountVectorizer:
-    """Turns sets of tokens into vectors of ones and zeros; rare and unseen tokens are ignored."""
-    return CountVectorizer(
-        inputCol=tokens,
-        outputCol=output,
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_TOKEN_LISTINGS,
-    )
+def token_encoder(train: DataFrame, tokens: str, output: str, weights_per_token: int) -> HashingTF:
+    """Turns sets of tokens into sparse vectors of ones, without keeping a vocabulary.
+
+    About one token in ``weights_per_token`` shares its weight; more weights take longer to fit.
+    """
+    distinct = train.select(F.explode(tokens)).agg(F.approx_count_distinct("col")).first()[0]
+    width = min(2 ** (weights_per_token * distinct).bit_length(), MAX_TOKEN_WEIGHTS)
+    return HashingTF(inputCol=tokens, outputCol=output, binary=True, numFeatures=width)
+
+
+def ridge_options(penalty: float, examples: int) -> dict:
+    """The same penalty on every weight, so that a token needs evidence and not frequency to count.
+
+    Spark's default scales the penalty with a feature's variance, which lets rare tokens fit noise.
+    """
+    return {"regParam": penalty / examples, "standardization": False, "tol": 1e-4, "maxIter": 50}

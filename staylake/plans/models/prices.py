@@ -5,23 +5,23 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.geo import COORDINATES
 from staylake.functions.text import amenity_set
-from staylake.operators.checkpoints import materialize
+from staylake.operators.checkpoints import materialize, materialize_and_measure
 from staylake.operators.joins import attach
 from staylake.operators.regression import least_squares
 from staylake.plans.attractions.surroundings import NEARBY_KM, count_places
 from staylake.plans.lake import Lake
-from staylake.plans.models.features import centre_km, split, token_encoder
+from staylake.plans.models.features import centre_km, ridge_options, split, token_encoder
 from staylake.plans.silver.cleaning import MIN_PRICE, is_entire_property
 from staylake.session import output_folder
 from staylake.sources.reports import write_report
 
 CATEGORIES = ("property_category", "property_subtype", "room_type", "district")
-RIDGE_PENALTY = 0.01
+RIDGE_PENALTY = 5.0
 
 # Training prices are clipped to the range between this quantile and its mirror, which keeps
 # typing errors from steering the fit.
@@ -61,27 +61,28 @@ def predict_prices(listings: DataFrame, places: DataFrame) -> DataFrame:
 
     ``baseline_price``, the median train price, is what the model has to beat.
     """
-    features = materialize(price_features(listings, places))
-    train = features.where(F.col("split") == "train").withColumn("label", F.log("price"))
+    is_train = F.col("split") == "train"
+    features, examples = materialize_and_measure(
+        price_features(listings, places), F.count_if(is_train)
+    )
+    train = features.where(is_train).withColumn("label", F.log("price"))
     shares = [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE]
     quantiles = train.approxQuantile("label", shares, QUANTILE_ERROR)
     low, middle, high = quantiles or [math.log(MIN_PRICE)] * 3
-
-    def clipped(name: str) -> Column:
-        return F.least(F.greatest(name, F.lit(low)), F.lit(high))
+    clipped = F.least(F.greatest("label", F.lit(low)), F.lit(high))
 
     if low < high:
         numeric = features.drop("listing_id", "split", "price", "tokens").columns
         stages = [
-            token_encoder("tokens", "token_vector"),
+            token_encoder(train, "tokens", "token_vector", weights_per_token=8),
             VectorAssembler(inputCols=[*numeric, "token_vector"], outputCol="features"),
-            LinearRegression(regParam=RIDGE_PENALTY, solver="normal"),
+            LinearRegression(solver="l-bfgs", **ridge_options(RIDGE_PENALTY, examples)),
         ]
-        model = Pipeline(stages=stages).fit(train.withColumn("label", clipped("label")))
+        model = Pipeline(stages=stages).fit(train.withColumn("label", clipped))
         scored = model.transform(features)
     else:
         scored = features.withColumn("prediction", F.lit(middle))
-    predicted = F.exp(clipped("prediction"))
+    predicted = F.exp("prediction")
     return scored.select(
         "listing_id",
         "split",

@@ -1,57 +1,59 @@
 """The chance of a top rating, learned from amenities alone."""
 
-import json
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.numbers import share
 from staylake.functions.text import amenity_set
 from staylake.operators.checkpoints import materialize_and_measure
 from staylake.operators.ranking import with_running_totals
 from staylake.plans.lake import Lake
-from staylake.plans.models.features import split, token_encoder
+from staylake.plans.models.features import ridge_options, split, token_encoder
 from staylake.plans.silver.cleaning import is_top_score
 from staylake.session import output_folder, run_together
 from staylake.sources.reports import write_report
 
-RIDGE_PENALTY = 0.02
-TOLERANCE = 1e-4
+RIDGE_PENALTY = 5.0
 
 
-def classify_top_rated(listings: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def classify_top_rated(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit a logistic regression on the train rows and apply it to all listings.
 
-    Returns the predictions, and what each amenity adds to the log odds. Where there is nothing to
-    learn from, every listing gets the share of top ratings among the train rows.
+    Returns the predictions, and the ``log_odds`` that each ``amenity`` of the train rows adds.
+    Where there is nothing to learn from, every listing gets their share of top ratings.
     """
     is_top, is_train = F.col("is_top_rated"), F.col("split") == "train"
-    rows, top_share = materialize_and_measure(
+    rows, (examples, top_examples) = materialize_and_measure(
         listings.select(
             "listing_id",
             F.when(F.isnull("rating_score"), "unrated").otherwise(split()).alias("split"),
             is_top_score("rating_score").alias("is_top_rated"),
             amenity_set(F.col("amenities")).alias("amenities"),
         ),
-        F.coalesce(share(F.when(is_train, is_top)), F.lit(0.0)),
+        F.array(F.count_if(is_train), F.count_if(is_train & is_top)),
     )
-    encoder = token_encoder("amenities", "features").fit(rows.where(is_train))
-    columns = ["listing_id", "split", "is_top_rated"]
-    if top_share in (0, 1) or not encoder.vocabulary:
-        return rows.select(*columns, F.lit(top_share).alias("probability")), {}
-
-    train = encoder.transform(rows.where(is_train)).withColumn("label", is_top.cast("double"))
-    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(train)
-    contributions = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist()))
-
-    weights = _as_map(contributions)
-    log_odds = F.aggregate(
-        "amenities",
-        F.lit(model.intercept),
-        lambda so_far, amenity: so_far + F.coalesce(F.try_element_at(weights, amenity), F.lit(0)),
+    columns, train = ["listing_id", "split", "is_top_rated"], rows.where(is_train)
+    amenities = train.select(F.explode("amenities").alias("amenity")).distinct()
+    if top_examples in (0, examples):
+        chance = F.lit(float(top_examples > 0)).alias("probability")
+        return rows.select(*columns, chance), amenities.withColumn("log_odds", F.lit(0.0))
+
+    encode = token_encoder(train, "amenities", "features", weights_per_token=48).transform
+    model = LogisticRegression(**ridge_options(RIDGE_PENALTY, examples)).fit(
+        encode(train).withColumn("label", is_top.cast("double"))
+    )
+    # The model's own transform cannot be sent to tasks by a session that has observed metrics.
+    weigh = ElementwiseProduct(
+        scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms"
+    )
+    log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(0.0), lambda a, b: a + b)
+    chance = 1 / (1 + F.exp(-log_odds - model.intercept))
+    alone = amenities.withColumn("amenities", F.array("amenity"))
+    return (
+        weigh.transform(encode(rows)).select(*columns, chance.alias("probability")),
+        weigh.transform(encode(alone)).select("amenity", log_odds.alias("log_odds")),
     )
-    return rows.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("probability")), contributions
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
@@ -78,8 +80,7 @@ def top_rated_classifier(
     What each amenity contributes, and how well the test rows are ranked, are written as reports.
     """
     root = output_folder(spark, output_dir)
-    predictions, contributions = classify_top_rated(Lake(spark, data_dir).latest_listings())
-    amenities = spark.tvf.explode(_as_map(contributions)).toDF("amenity", "log_odds")
+    predictions, amenities = classify_top_rated(Lake(spark, data_dir).latest_listings())
     test_rows = predictions.where(F.col("split") == "test")
     run_together(
         spark,
@@ -87,7 +88,3 @@ def top_rated_classifier(
         lambda: write_report(ranking_quality(test_rows), root, "top_rated_quality"),
     )
     return predictions
-
-
-def _as_map(weights: dict[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(weights)), "map<string, double>")

@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out rows, and never learn from those rows."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import date
@@ -148,6 +149,43 @@ def test_the_classifier_ranks_held_out_listings_well(run):
     assert any(row["log_odds"] > 0 for row in run.report("amenity_contributions"))
 
 
+@for_runs_of("top_rated_classifier", on=SAMPLES)
+def test_every_amenity_of_the_train_rows_is_reported(run):
+    train = {row["listing_id"] for row in run.rows if row["split"] == "train"}
+    latest = by_listing(stated_rows(run.data_dir, "latest_listings"))
+    amenities = {
+        amenity
+        for row in stated_rows(run.data_dir, "amenity_sets")
+        if row["listing_id"] in train
+        and row["snapshot_date"] == latest[row["listing_id"]]["snapshot_date"]
+        for amenity in row["amenity_set"]
+    }
+    reported = [row["amenity"] for row in run.report("amenity_contributions")]
+    assert sorted(reported) == sorted(amenities)
+
+
+def test_a_deciding_amenity_is_learned_behind_five_hundred_more_common_ones(spark, tmp_path):
+    def home(number: int, has_sauna: bool) -> dict:
+        amenities = [f"common {name}" for name in range(500)] + ["sauna"] * has_sauna
+        figures = {"price": f"${100 + 100 * has_sauna}", "review_scores_rating": 4 + has_sauna}
+        return listing(number, amenities=json.dumps(amenities), **figures)
+
+    lake = Lake(spark, write_tables(tmp_path, listings=[home(n, n % 3 == 0) for n in range(300)]))
+    homes = materialize(lake.latest_listings())
+    chances = values_of(classify_top_rated(homes)[0], "listing_id", "probability")
+    prices = values_of(predict_prices(homes, lake.located_places()), "price", "predicted_price")
+    assert all((chance > 0.5) == (number % 3 == 0) for number, chance in chances)
+    assert all(predicted == pytest.approx(price, rel=0.1) for price, predicted in prices)
+
+
+def test_a_prediction_may_exceed_all_train_prices(spark, tmp_path):
+    sizes = [16, 1, 2, 3, 4] * 80
+    rows = [listing(n, accommodates=size, price=f"${50 * size}") for n, size in enumerate(sizes)]
+    lake = Lake(spark, write_tables(tmp_path, listings=rows))
+    predictions = predict_prices(lake.latest_listings(), lake.located_places())
+    assert min(values_of(predictions.where("split = 'test'"), "predicted_price")) > (500,)
+
+
 def test_held_out_ratings_do_not_move_a_chance(listings):
     rating = F.when(F.col("listing_id") % 5 == 0, 1).otherwise(F.col("rating_score"))
     honest, tampered = (
