@@ -53,25 +53,31 @@ def top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_amenity_premium(listings: DataFrame) -> DataFrame:
     """Per amenity the factor by which listings with it are dearer than those without.
 
-    Each price is first divided by the geometric mean of the listings of the same district,
-    category and size, so an amenity gets no credit for being common in large or central places.
+    Mean log prices with and without it are compared only among listings of the same district,
+    category and size. A group weighs n_with * n_without / n, so one in which all or none have the
+    amenity has no say, and the premium is null if no group has both.
     """
     peers = ["district", "property_category", "accommodates"]
     rows = materialize(
         listings.fillna(0, "accommodates").select(*peers, "amenities", F.log("price").alias("log"))
     )
-    usual = rows.groupBy(*peers).agg(F.avg("log").alias("usual_log"))
+    groups = rows.groupBy(*peers).agg(F.count("*").alias("size"), F.avg("log").alias("usual_log"))
     holders = (
-        attach(rows, usual, peers)
-        .withColumn("amenity", F.explode_outer(amenity_set(F.col("amenities"))))
+        rows.withColumn("amenity", F.explode(amenity_set(F.col("amenities"))))
+        .groupBy(*peers, "amenity")
+        .agg(F.count("*").alias("holders"), F.avg("log").alias("log"))
+    )
+    # The holders' lead over their whole group, times their number, is the weighted difference.
+    lead = F.col("holders") * (F.col("log") - F.col("usual_log"))
+    weight = F.col("holders") * (1 - F.col("holders") / F.col("size"))
+    return (
+        attach(holders, groups, peers)
         .groupBy("amenity")
-        .agg(F.count("*").alias("listings"), F.avg(F.col("log") - F.col("usual_log")).alias("lead"))
-        .where(F.isnotnull("amenity") & (F.col("listings") >= MIN_HOLDERS))
+        .agg(
+            F.sum("holders").alias("listings"),
+            F.exp(F.try_divide(F.sum(lead), F.sum(weight))).alias("premium"),
+        )
     )
-    # The deviations of all listings add up to zero, which gives those of the others.
-    share_without = 1 - F.col("listings") / rows.agg(F.count("*")).scalar()
-    premium = F.exp(F.try_divide("lead", share_without))
-    return holders.select("amenity", "listings", premium.alias("premium"))
 
 
 def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
