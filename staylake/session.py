@@ -1,6 +1,5 @@
 """The Spark session, its shared scratch folder and the size limits that steer the operators."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 MAX_BROADCAST_BYTES = "spark.staylake.maxBroadcastBytes"
 MAX_ROWS_PER_TASK = "spark.staylake.maxRowsPerTask"
 
@@ -63,24 +63,27 @@ def max_rows_per_task(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that all executors can reach, and point checkpoints at it.
 
-    A cluster has to name the folder. Only a local session falls back to a temporary one.
+    Unless the session names one, it lies in the warehouse, which on a cluster must not be local.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/staylake-scratch"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="staylake-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
+    """The folder that a job writes to: the caller's, or else a new one in the shared folder.
+
+    The new ones of an application lie together, so that they can be expired once it has ended.
+    """
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/staylake-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/staylake-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,24 +1,31 @@
 """Parquet exports with a set number of evenly filled files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from staylake.operators.checkpoints import materialize
-from staylake.session import max_rows_per_task
+from staylake.sources.tables import write_table
 
 EXPORT_FILES = 6
 
-# Tasks deal their rows to the files independently, which is even only on average. A table with
-# fewer rows per file than this is dealt by one task, exactly.
-FEW_ROWS_PER_FILE = 1000
+# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
+ROWS_PER_TASK = 2**33
 
 
 def export_evenly(rows: DataFrame, path: str, files: int = EXPORT_FILES) -> DataFrame:
     """Write the rows as that many files in place of the previous export, and read them back.
 
-    One task writes each file, so the number of files should grow with the table.
+    The rows are dealt like cards, each task going on where the one before it ends, so the files
+    differ by at most one row. What is broadcast for this is one number per task. One task writes
+    each file, so the number of files should grow with the table.
     """
-    few = min(files * FEW_ROWS_PER_FILE, max_rows_per_task(rows.sparkSession))
-    if rows.offset(few).isEmpty():
-        rows = materialize(rows.repartition(1))
-    rows.repartition(files).write.parquet(path, "overwrite")
+    task = F.spark_partition_id().alias("_task")
+    dealt_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    sizes = rows.select(task).groupBy("_task").count()
+    offsets = sizes.select("_task", dealt_before.alias("_start"))
+    dealt = (
+        rows.select("*", task, (F.monotonically_increasing_id() % ROWS_PER_TASK).alias("_row"))
+        .join(F.broadcast(offsets), "_task", "left")
+        .repartitionById(files, ((F.zeroifnull("_start") + F.col("_row")) % files).cast("int"))
+    )
+    write_table(dealt.select(*rows.columns), path)
     return rows.sparkSession.read.parquet(path)

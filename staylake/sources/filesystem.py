@@ -1,27 +1,58 @@
 """Small control files on whatever file system the cluster's paths name."""
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 
+def numbered(number: int, suffix: str) -> str:
+    """The name of a file in a series that counts from 1."""
+    return f"{number:010}{suffix}"
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's full path, with scheme and host."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The folder's full address, with scheme and host."""
+        """The folder's address with special characters escaped."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is in the folder."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def last_number(self, suffix: str) -> int:
+        """The end of a series without gaps, 0 if empty; found by bisection, not by listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(numbered(number, suffix))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def stamp(self, name: str) -> str:
+        """A text that changes when the file of that name, or one below that folder, is replaced."""
+        path = self._new_path(self._path, name)
+        content = self._files.getContentSummary(path)
+        changed_at = self._files.getFileStatus(path).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, at {changed_at}"
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._files.exists(self._path):
@@ -48,3 +79,9 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        source, target = (self._new_path(self._path, one) for one in (name, new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Could not rename {source.toString()} to {new_name}")

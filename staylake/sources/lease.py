@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from staylake.sources.filesystem import Folder
+from staylake.sources.filesystem import Folder, numbered
 
 
 class RunInProgressError(RuntimeError):
@@ -22,17 +22,17 @@ def exclusive_run(spark: SparkSession, path: str, duration: timedelta) -> Iterat
     say that it has ended, so its lease lapses after the duration.
     """
     runs = Folder(spark, path)
-    names = runs.names()
-    last = names[-1].partition(".")[0] if names else "0"
-    if names and f"{last}.ended" not in names and float(runs.read(f"{last}.expires")) > time.time():
+    last = runs.last_number(".expires")
+    is_open = last and not runs.has(numbered(last, ".ended"))
+    if is_open and float(runs.read(numbered(last, ".expires"))) > time.time():
         raise RunInProgressError(f"Run {last} in {path} has not ended")
 
-    run = f"{int(last) + 1:010}"
+    run = last + 1
     try:
-        runs.publish(f"{run}.expires", str(time.time() + duration.total_seconds()))
+        runs.publish(numbered(run, ".expires"), str(time.time() + duration.total_seconds()))
     except FileExistsError as error:
         raise RunInProgressError(f"Run {run} in {path} has just begun") from error
     try:
         yield
     finally:
-        runs.publish(f"{run}.ended", "")
+        runs.publish(numbered(run, ".ended"), "")

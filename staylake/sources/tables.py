@@ -1,8 +1,15 @@
 """The raw input tables, and plain Parquet output."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staylake.sources.filesystem import Folder
+
+# A file in a data folder that names another, from which missing raw tables are taken.
+PARENT_FILE = "parent.txt"
+
 RAW_SCHEMAS = {
     "listings": """
         id bigint, source_file string, last_scraped timestamp, listing_name string,
@@ -43,6 +50,10 @@ RAW_SCHEMAS = {
     """,
 }
 
+# A second feed with further listings, and their reviews.
+RAW_SCHEMAS["extra_listings"] = RAW_SCHEMAS["listings"]
+RAW_SCHEMAS["extra_reviews"] = RAW_SCHEMAS["listing_reviews"]
+
 
 def raw_schema(name: str) -> StructType:
     """The declared schema of a raw table."""
@@ -54,14 +65,28 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table.
+def read_raw(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Read a raw table, from the folder's parent if it has one and lacks the table.
 
-    The stored schema is used, because a declared one would turn a missing column into nulls.
+    The stored schema is used, because a declared one would turn a missing column into nulls. An
+    ``optional`` table that does not exist is read as empty.
     """
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet"):
+        if folder.has(PARENT_FILE):
+            return read_raw(spark, folder.read(PARENT_FILE), name, optional)
+        if optional:
+            return spark.read.schema(raw_schema(name)).parquet()
     return spark.read.parquet(raw_path(data_dir, name))
 
 
+def inherit_tables(spark: SparkSession, data_dir: str, parent: str) -> None:
+    """Let a data folder take the raw tables that it lacks from another, unless it has a parent."""
+    folder = Folder(spark, data_dir)
+    if not folder.has(PARENT_FILE):
+        folder.publish(PARENT_FILE, Folder(spark, parent).address())
+
+
 def spread_single_split(scanned: DataFrame, key: str) -> DataFrame:
     """Deal a table that one task would read to all cores, ahead of expensive work on each row.
 
@@ -74,9 +99,19 @@ def spread_single_split(scanned: DataFrame, key: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table in place of the previous one, and return it as read back."""
-    rebalanced(rows, partition_by).write.parquet(path, "overwrite", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Write a Parquet table in place of the previous one, and return it as read back.
+
+    It is written beside its place and renamed once complete, so a failed write harms nothing. The
+    previous table stays as a hidden folder, ``.<name>.replaced-<id>``, until someone expires it.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    parent, _, name = path.rpartition("/")
+    draft, folder = f"{name}.draft-{run}", Folder(spark, parent)
+    rebalanced(rows, partition_by).write.parquet(f"{parent}/{draft}", "error", partition_by)
+    if folder.has(name):
+        folder.rename(name, f".{name}.replaced-{run}")
+    folder.rename(draft, name)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:

@@ -9,21 +9,25 @@ reader may still be using an earlier version; ``obsolete_folders`` lists what ca
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylake.sources.filesystem import Folder
+from staylake.sources.filesystem import Folder, numbered
 from staylake.sources.tables import rebalanced
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[str]
 
+# Per partition or other part of an input, a text that changes whenever its content does.
+Stamps = Mapping[str, str]
+
 
 class _Version(NamedTuple):
     """One published state of a table; number 0 stands for none."""
@@ -32,6 +36,7 @@ class _Version(NamedTuple):
     batch_id: int = -1
     folders: Sequence[str] = ()
     schema: dict | None = None
+    inputs: Mapping[str, Stamps] = {}
 
     def partitions(self) -> set[str]:
         return set(map(_partition_of, self.folders))
@@ -114,6 +119,25 @@ class VersionedTable:
             changes = self._read(current, affected).unionByName(changes, allowMissingColumns=True)
         self._publish(current, combine(changes), affected)
 
+    def stamps(self) -> Stamps:
+        """A stamp for each partition, by which tables made from this one tell what has changed."""
+        current = self._current()
+        return {
+            partition: sha256(" ".join(current.folders_of([partition])).encode()).hexdigest()[:16]
+            for partition in current.partitions()
+        }
+
+    def behind(self, source: str, stamps: Stamps) -> set[str]:
+        """The parts of a source that have come, changed or gone since ``caught_up`` was called."""
+        recorded = self._current().inputs.get(source, {})
+        return {part for part, _ in stamps.items() ^ recorded.items()}
+
+    def caught_up(self, source: str, stamps: Stamps) -> None:
+        """Record the state of a source that the table now reflects."""
+        current = self._current()
+        if current.inputs.get(source) != stamps:
+            self._commit(current._replace(inputs={**current.inputs, source: stamps}))
+
     def obsolete_folders(self) -> list[str]:
         """The paths of replaced data and of failed or still running updates."""
         data = f"{self.path}/data"
@@ -123,8 +147,15 @@ class VersionedTable:
 
     def _current(self) -> _Version:
         versions = Folder(self.spark, f"{self.path}/versions")
-        names = versions.names()
-        return _Version(**json.loads(versions.read(names[-1]))) if names else _Version()
+        if number := versions.last_number(".json"):
+            return _Version(**json.loads(versions.read(numbered(number, ".json"))))
+        return _Version()
+
+    def _commit(self, changed: _Version) -> None:
+        """Publish a changed copy of a version as its successor."""
+        number = changed.number + 1
+        content = json.dumps(changed._replace(number=number)._asdict())
+        Folder(self.spark, f"{self.path}/versions").publish(numbered(number, ".json"), content)
 
     def _read(self, version: _Version, partitions: Partitions) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -137,14 +168,13 @@ class VersionedTable:
     def _publish(
         self, base: _Version, rows: DataFrame, dropped: Partitions, batch_id: int = -1
     ) -> None:
-        number = base.number + 1
-        load = f"load=v{number}-{uuid.uuid4().hex}"
+        load = f"load=v{base.number + 1}-{uuid.uuid4().hex}"
         arranged = rebalanced(rows, self.partition_by) if self.rebalance else rows
         arranged.write.parquet(f"{self.path}/data/{load}", "error", self.partition_by)
 
         folders = base.folders_of(base.partitions() - set(dropped)) + self._written_by(load)
-        content = json.dumps(_Version(number, batch_id, folders, rows.schema.jsonValue())._asdict())
-        Folder(self.spark, f"{self.path}/versions").publish(f"{number:010}.json", content)
+        schema = rows.schema.jsonValue()
+        self._commit(base._replace(batch_id=batch_id, folders=folders, schema=schema))
 
     def _written_by(self, load: str) -> list[str]:
         if not self.partition_by:
