@@ -22,19 +22,23 @@ def attach(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a lookup ("inner", "left", "semi" or "anti").
 
     The lookup is computed at once and measured. A small one is broadcast, so the rows do not
     move. Otherwise both sides are shuffled, with each hot key cut into slices. Spark's own skew
     handling cannot be relied on here: it passes over joins that are fed by an aggregate.
+    Finding the hot keys takes an extra pass over the rows, unless ``key_sizes`` lists the keys
+    with an estimate of their ``count``.
 
     Apart from the keys, the two sides must not share column names.
     """
     lookup, size = materialize_and_measure(lookup, F.sum(_row_bytes(lookup)))
     if (size or 0) <= max_broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    rows, lookup = _slice_hot_keys(rows, lookup, list(keys))
+    key_sizes = rows.groupBy(*keys).count() if key_sizes is None else key_sizes
+    rows, lookup = _slice_hot_keys(rows, lookup, list(keys), key_sizes)
     return _join(rows, lookup.hint("merge"), [*keys, "_slice"], how, condition).drop("_slice")
 
 
@@ -59,13 +63,12 @@ def _join(
 
 
 def _slice_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str]
+    rows: DataFrame, lookup: DataFrame, keys: list[str], key_sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key into slices, and repeat its lookup rows for every slice."""
-    slices_needed = F.ceil(F.count("*") / max_rows_per_task(rows.sparkSession))
+    slices_needed = F.ceil(F.col("count") / max_rows_per_task(rows.sparkSession))
     hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(slices_needed.alias("_slices"))
+        key_sizes.select(*keys, slices_needed.alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_SPLIT_KEYS)

@@ -1,5 +1,7 @@
 """The bronze listing table: the source columns of every listing file, still as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.plans.ingest.downloads import (
@@ -15,10 +17,10 @@ from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw, write_table
 
 
-def listing_records(files: DataFrame, folder: str) -> DataFrame:
+def listing_records(files: DataFrame, folder: str, optional: Sequence[str] = ()) -> DataFrame:
     """The records of those landed listing files that have all source columns."""
     loadable = files.where(listing_outcome() == "loaded")
-    return read_columns(loadable, folder, list(SOURCE_TYPES), "url", "snapshot_date")
+    return read_columns(loadable, folder, [*SOURCE_TYPES, *optional], "url", "snapshot_date")
 
 
 def load_listing_files(downloads: DataFrame, files: DataFrame, root: str) -> DataFrame:
@@ -33,7 +35,7 @@ def load_listing_files(downloads: DataFrame, files: DataFrame, root: str) -> Dat
         lambda: land_files(downloads, files.where(is_loaded), folder),
         lambda: write_report(skipped, root, "skipped_listing_files"),
     )
-    return listing_records(files, folder)
+    return listing_records(files, folder).drop("file_id", "record_order")
 
 
 def read_archive_listings(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.city import LINK_PREFIX
-from staylake.operators.checkpoints import materialize_and_count, materialize_and_measure
+from staylake.operators.checkpoints import materialize_and_measure
 from staylake.plans.ingest.bronze import load_listing_files
 from staylake.plans.ingest.downloads import downloads_of, listing_outcome
 from staylake.plans.ingest.links import archive_links
@@ -15,9 +15,8 @@ from staylake.plans.silver import cleaning
 from staylake.session import output_folder
 from staylake.sources.archives import choose_downloads, inspect_downloads
 from staylake.sources.csv_files import read_csv, with_source_file
-from staylake.sources.export import EXPORT_FILES, export_evenly
 from staylake.sources.reports import write_report
-from staylake.sources.tables import read_raw
+from staylake.sources.tables import read_raw, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,6 @@ def ingest_listing_archives(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files: int = EXPORT_FILES,
     strict: bool = False,
     prefix: str = LINK_PREFIX,
 ) -> DataFrame:
@@ -47,34 +45,36 @@ def ingest_listing_archives(
     if not usable:
         log.warning("No usable listing file is linked; the export stays as it is")
         return cleaning.clean(records.limit(0), keep=["url", "snapshot_date"])
-    return _clean_and_export(records, "url", root, "archive_listings", files, strict)
+    return _clean_and_export(records, "url", root, "archive_listings", strict)
 
 
 def ingest_listing_csv(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files: int = EXPORT_FILES,
     strict: bool = False,
     pattern: str = "*listings*.csv*",
 ) -> DataFrame:
     """Clean and export listing files of one layout that already lie in a folder, gzipped or not."""
     records = with_source_file(read_csv(spark, f"{data_dir}/{pattern}"))
     root = output_folder(spark, output_dir)
-    return _clean_and_export(records, "source_file", root, "csv_listings", files, strict)
+    return _clean_and_export(records, "source_file", root, "csv_listings", strict)
 
 
 def _clean_and_export(
-    records: DataFrame, origin: str, root: str, name: str, files: int, strict: bool
+    records: DataFrame, origin: str, root: str, name: str, strict: bool
 ) -> DataFrame:
-    keep = [origin, "snapshot_date"]
+    """Write the clean records by snapshot, with as many writers as their size calls for."""
+    keep, loaded = [origin, "snapshot_date"], Observation()
     records = cleaning.select_source_columns(records, keep)
     if strict:
         require_castable(records)
-    typed, loaded = materialize_and_count(cleaning.enforce_types(records))
-    exported = export_evenly(cleaning.clean(typed, keep), f"{root}/export/{name}", files)
+    typed = cleaning.enforce_types(records).observe(loaded, F.count(F.lit(1)).alias("rows"))
+    exported = write_table(cleaning.clean(typed, keep), f"{root}/export/{name}", "snapshot_date")
+    # Spark forgets what it has observed in a stage that lets no row through.
+    rows_loaded = records.count() if exported.isEmpty() else loaded.get["rows"]
     counts = exported.agg(
-        F.lit(loaded).cast("bigint").alias("rows_loaded"), F.count("*").alias("rows_exported")
+        F.lit(rows_loaded).cast("bigint").alias("rows_loaded"), F.count("*").alias("rows_exported")
     )
     write_report(counts, root, f"{name}_counts")
     return exported

@@ -12,7 +12,12 @@ from staylake.operators.checkpoints import materialize_and_count, materialize_an
 from staylake.operators.joins import attach
 from staylake.plans.ingest.downloads import downloads_of, is_good
 from staylake.session import run_together
-from staylake.sources.archives import choose_downloads, inspect_downloads, land_files
+from staylake.sources.archives import (
+    choose_downloads,
+    inspect_downloads,
+    land_files,
+    pick_downloads,
+)
 from staylake.sources.versioned import VersionedTable
 
 
@@ -45,11 +50,11 @@ class BronzeLoader:
         return self.ledger.read().where(~is_good()).select("url", "file_id", "fetched_at", "status")
 
     def unfinished(self, downloads: DataFrame) -> DataFrame:
-        """The downloads for these tables that the ledger does not list yet."""
+        """The downloads for these tables that the ledger lacks; finding them reads no payload."""
         downloads = downloads_of(downloads, *self.tables)
         if not self.ledger.exists():
             return downloads
-        return attach(downloads, self.ledger.read().select("file_id"), ["file_id"], "anti")
+        return pick_downloads(downloads, downloads.join(self.ledger.read(), "file_id", "anti"))
 
     def load(self, downloads: DataFrame) -> int:
         """Load unfinished downloads, in whatever order they come, and return their number."""

@@ -2,7 +2,9 @@
 
 import logging
 import time
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,34 @@ log = logging.getLogger(__name__)
 RETRY_DELAY_SECONDS = 300.0
 LONGEST_RUN = timedelta(hours=12)
 
+# Columns that the silver table uses where a file has them.
+OPTIONAL_COLUMNS = (
+    "neighbourhood",
+    "room_type",
+    "availability_365",
+    "host_is_superhost",
+    "host_response_rate",
+    "host_acceptance_rate",
+)
+
 
 def listing_loader(spark: SparkSession, root: str) -> BronzeLoader:
     """The ledger and record table of the scheduled load."""
-    return BronzeLoader(spark, f"{root}/bronze/scheduled", ["listings"], listing_records)
+    read_records = partial(listing_records, optional=OPTIONAL_COLUMNS)
+    return BronzeLoader(spark, f"{root}/bronze/scheduled", ["listings"], read_records)
+
+
+def run_scheduled(
+    loader: BronzeLoader, work: Callable[[], None], retry_delay_seconds: float
+) -> None:
+    """Do work that can be repeated as the loader's only active run; try again once if it fails."""
+    with exclusive_run(loader.spark, f"{loader.root}/runs", LONGEST_RUN):
+        try:
+            work()
+        except Exception:
+            log.exception("The run failed; trying again in %.0f seconds", retry_delay_seconds)
+            time.sleep(retry_delay_seconds)
+            work()
 
 
 def load_new_listing_files(
@@ -34,20 +60,15 @@ def load_new_listing_files(
     max_files: int | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Load the listing downloads that are not finished yet; this is what a scheduler calls.
+    """Load the listing downloads that are not finished yet into the bronze table.
 
     Only one run is active at a time, and a run that fails is tried once more. With ``max_files``
     it stops after that many downloads and leaves the rest to the next run. The result is the
     ledger: per url its chosen download, what became of it and its rows in the table.
     """
     loader = listing_loader(spark, output_folder(spark, output_dir))
-    with exclusive_run(spark, f"{loader.root}/runs", LONGEST_RUN):
-        try:
-            _load(loader, data_dir, max_files)
-        except Exception:
-            log.exception("The load failed; trying again in %.0f seconds", retry_delay_seconds)
-            time.sleep(retry_delay_seconds)
-            _load(loader, data_dir, max_files)
+    load = partial(load_unfinished, loader, data_dir, max_files)
+    run_scheduled(loader, load, retry_delay_seconds)
     return loader.files().select(
         "url", "file_id", listing_outcome().alias("outcome"), F.col("records").alias("rows_loaded")
     )
@@ -67,7 +88,8 @@ def resume_archive_ingest(
     return ledger
 
 
-def _load(loader: BronzeLoader, data_dir: str, max_files: int | None) -> None:
+def load_unfinished(loader: BronzeLoader, data_dir: str, max_files: int | None) -> None:
+    """Load all unfinished downloads, or just the first ``max_files`` of them."""
     downloads = loader.unfinished(read_raw(loader.spark, data_dir, "archive_files"))
     first_left = None
     if max_files is not None:

@@ -11,7 +11,7 @@ from staylake.operators.checkpoints import materialize
 from staylake.operators.ranking import top_rows
 from staylake.plans.ingest.downloads import chosen_files, downloads_of, is_good
 from staylake.session import output_folder, run_together
-from staylake.sources.archives import cells_by_name, land_files, read_records
+from staylake.sources.archives import cells_by_name, land_files, pick_downloads, read_records
 from staylake.sources.reports import write_report
 from staylake.sources.tables import read_raw
 
@@ -27,6 +27,25 @@ def table_files(downloads: DataFrame) -> DataFrame:
     return files.withColumn("table_name", file_names.table_name(F.col("url")))
 
 
+def leading_files(downloads: DataFrame, count: int) -> DataFrame:
+    """Enough of ``table_files`` to hold each table's first ``count`` files with records.
+
+    Only the urls among a table's first few downloads are unpacked, and more if that is too few.
+    """
+    names = downloads_of(downloads, *file_names.SNAPSHOT_TABLES).select(
+        "file_id", "url", file_names.table_name(F.col("url")).alias("table_name")
+    )
+    tried = 4 * count + 1
+    while True:
+        first = materialize(top_rows(names, ["table_name"], ["file_id"], tried))
+        attempts = pick_downloads(downloads, names.join(first, "url", "semi"))
+        files = table_files(attempts).join(first, "file_id", "semi")
+        served = files.where("has_records").groupBy("table_name").count().where(f"count >= {count}")
+        if first.where(F.col("position") == tried).join(served, "table_name", "anti").isEmpty():
+            return files
+        tried *= 8
+
+
 def infer_columns(downloads: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Per table and column the narrowest type that fits all its cells, and the table's size.
 
@@ -90,7 +109,7 @@ def preview(downloads: DataFrame, files: DataFrame, root: str, rows: int) -> Dat
     first_files = materialize(
         top_rows(files.where("has_records"), ["table_name"], ["file_id"], rows)
     )
-    land_files(downloads, first_files, folder)
+    land_files(pick_downloads(downloads, first_files), first_files, folder)
     records = read_records(first_files, folder, "table_name", "header")
     return top_rows(records, ["table_name"], ["file_id", "cells"], rows).select(
         "table_name", "position", F.explode(cells_by_name()).alias("column_name", "cell")
@@ -127,5 +146,5 @@ def preview_archive_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Show a few records of each of the four CSV tables, cell by cell, as they were delivered."""
-    downloads = read_raw(spark, data_dir, "archive_files")
-    return preview(downloads, table_files(downloads), output_folder(spark, output_dir), rows)
+    root, downloads = output_folder(spark, output_dir), read_raw(spark, data_dir, "archive_files")
+    return preview(downloads, leading_files(downloads, rows), root, rows)

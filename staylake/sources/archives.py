@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from staylake.functions import file_names
 from staylake.functions.text import first_label
+from staylake.operators.checkpoints import materialize_and_measure
 from staylake.operators.joins import attach
 from staylake.sources.csv_files import read_cells
 from staylake.sources.filesystem import Folder
@@ -21,6 +22,10 @@ from staylake.sources.payloads import CONTENT_TYPE, inspect_batches, save_batche
 
 # File systems limit the length of a name; the file id that follows keeps shortened names apart.
 MAX_NAME_LENGTH = 180
+FOLDERS_PER_SNAPSHOT = 8
+
+# A low guess, by which a file's size tells into how many slices its records may have to be cut.
+BYTES_PER_RECORD = 32
 
 
 def inspect_downloads(downloads: DataFrame) -> DataFrame:
@@ -63,15 +68,33 @@ def choose_downloads(inspected: DataFrame) -> DataFrame:
     )
 
 
+def pick_downloads(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The downloads with the wanted file ids, reading as few payloads as the table allows.
+
+    The range of the ids is pushed into the scan, and without any there is no scan at all.
+    """
+    wanted, (first, last) = materialize_and_measure(
+        wanted.select("file_id"), F.array(F.min("file_id"), F.max("file_id"))
+    )
+    if first is None:
+        return downloads.limit(0)
+    in_range = downloads.where(F.col("file_id").between(first, last))
+    return attach(in_range, wanted, ["file_id"], "semi")
+
+
 def land_files(downloads: DataFrame, files: DataFrame, folder: str, unpack: bool = False) -> None:
     """Save the downloads that ``files`` lists by file id, under date-prefixed names.
 
-    A name ends in the file id, because different links can lead to the same name.
+    A name ends in the file id, because different links can lead to the same name. Each snapshot
+    has subfolders of its own, and a file that is landed again replaces itself.
     """
     target = Folder(downloads.sparkSession, folder)
     target.create()
     chosen = attach(downloads, files.select("file_id"), ["file_id"], "semi")
-    named = chosen.select(_landed_name(unpack).alias("source_file"), "payload")
+    snapshot = F.coalesce(file_names.date_of_link(F.col("url")).cast("string"), F.lit("undated"))
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(FOLDERS_PER_SNAPSHOT))
+    place = F.concat_ws("/", snapshot, shard, _landed_name(unpack))
+    named = chosen.select(place.alias("source_file"), "payload")
     save = partial(save_batches, folder_uri=target.uri(), unpack=unpack)
     named.mapInArrow(save, "source_file string").write.format("noop").mode("append").save()
 
@@ -79,19 +102,23 @@ def land_files(downloads: DataFrame, files: DataFrame, folder: str, unpack: bool
 def read_records(files: DataFrame, folder: str, *file_columns: Column | str) -> DataFrame:
     """One row per record of the landed ``files``: its text ``cells`` and some columns of its file.
 
-    The cells are in the order of the file's header, padded with nulls to the widest header.
-    Whatever else lies in the folder, such as downloads since replaced, is left out.
+    The cells are in the order of the file's header, padded with nulls to the widest header, and
+    ``record_order`` rises through each file. Whatever else lies in the folder, such as downloads
+    since replaced, is left out. Each file is parsed once.
     """
     width = files.agg(F.max(F.size("header"))).first()[0] or 1
     file_id = F.regexp_extract("source_file", r"\.(-?\d+)\.csv(?:\.gz)?$", 1).try_cast("bigint")
-    cells = read_cells(files.sparkSession, folder, width).select(file_id.alias("file_id"), "cells")
-    return attach(cells, files.select("file_id", *file_columns), ["file_id"])
+    cells = read_cells(files.sparkSession, folder, width).select(
+        file_id.alias("file_id"), "cells", F.monotonically_increasing_id().alias("record_order")
+    )
+    sizes = files.select("file_id", (F.col("csv_bytes") / BYTES_PER_RECORD).alias("count"))
+    return attach(cells, files.select("file_id", *file_columns), ["file_id"], key_sizes=sizes)
 
 
 def read_columns(
     files: DataFrame, folder: str, names: Sequence[str], *file_columns: str
 ) -> DataFrame:
-    """Per record of the landed ``files`` some columns of its file, then the named cells as text.
+    """Per record its ``file_id``, ``record_order``, some columns of its file and the named cells.
 
     Files differ in their columns and column order, so each file's header says where its cells are.
     A column that a file lacks is null.
@@ -101,7 +128,7 @@ def read_columns(
     )
     records = read_records(files, folder, *file_columns, positions.alias("positions"))
     cells = (F.get("cells", F.get("positions", at)).alias(name) for at, name in enumerate(names))
-    return records.select(*file_columns, *cells)
+    return records.select("file_id", "record_order", *file_columns, *cells)
 
 
 def cells_by_name() -> Column:

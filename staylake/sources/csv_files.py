@@ -50,5 +50,5 @@ def read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read files of differing layouts as ``source_file`` and the first ``width`` text ``cells``."""
     names = [f"cell_{number}" for number in range(width)]
     schema = ", ".join(f"{name} string" for name in names)
-    records = spark.read.options(**CSV_OPTIONS).csv(path, schema)
+    records = spark.read.options(**CSV_OPTIONS).csv(path, schema, recursiveFileLookup=True)
     return with_source_file(records).select("source_file", F.array(*names).alias("cells"))

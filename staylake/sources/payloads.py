@@ -43,7 +43,7 @@ def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def save_batches(
     batches: Iterator[pa.RecordBatch], folder_uri: str, unpack: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Save each ``payload`` under its ``source_file`` name; a retried task saves the same files."""
+    """Save each ``payload`` at its ``source_file`` path; a retried task saves the same files."""
     files, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     for batch in batches:
         for name, payload in zip(batch["source_file"].to_pylist(), batch["payload"]):
@@ -53,6 +53,7 @@ def save_batches(
                     shutil.copyfileobj(_unpacked(payload), target, CHUNK_BYTES)
                 else:
                     target.writelines([payload.as_buffer(), COMPRESSED_LINE_END])
+            files.create_dir(f"{folder}/{name}".rpartition("/")[0])
             files.move(draft, f"{folder}/{name}")
         yield batch.select(["source_file"])
 
