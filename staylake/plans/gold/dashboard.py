@@ -7,8 +7,9 @@ from staylake.functions.geo import mercator_tile
 from staylake.operators.checkpoints import materialize
 from staylake.operators.summaries import at_grains, summarize
 from staylake.plans.lake import Lake
+from staylake.plans.silver.storage import silver_table
 from staylake.session import output_folder
-from staylake.sources.tables import write_table
+from staylake.sources.versioned import VersionedTable
 
 CUBE_GRAINS = {
     "district_category": ["district", "property_category"],
@@ -35,10 +36,33 @@ def build_cube(listings: DataFrame) -> DataFrame:
     )
 
 
+def cube_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The gold table that the dashboard reads."""
+    return VersionedTable(spark, f"{root}/gold/dashboard_cube", "snapshot_date")
+
+
+def refresh_cube(silver: VersionedTable, cube: VersionedTable) -> None:
+    """Recompute the snapshots of the cube that have changed in the silver listing table."""
+    stamps = silver.stamps()
+    changed = cube.behind("silver", stamps) | (cube.partitions() - stamps.keys())
+    if changed or not cube.exists():
+        cube.replace_partitions(build_cube(silver.read(changed)), changed)
+        cube.caught_up("silver", stamps)
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the dashboard's figures for every combination of its district and category filters."""
-    cube = build_cube(Lake(spark, data_dir).listings())
-    return write_table(cube, f"{output_folder(spark, output_dir)}/gold/dashboard_cube")
+    """Store the dashboard's figures for every combination of its district and category filters.
+
+    On a built lake, only the snapshots that have changed are computed anew.
+    """
+    cube = cube_table(spark, output_folder(spark, output_dir))
+    listings, silver = Lake(spark, data_dir).listings(), silver_table(spark, data_dir, "listings")
+    if silver.exists():
+        refresh_cube(silver, cube)
+    else:
+        cube.overwrite(build_cube(listings))
+        cube.caught_up("silver", {})
+    return cube.read()
 
 
 def build_heatmap(listings: DataFrame) -> DataFrame:

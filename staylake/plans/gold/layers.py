@@ -3,20 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.operators.profiling import require_key
 from staylake.plans.gold.dashboard import summarize_districts
 from staylake.plans.lake import Lake
 from staylake.plans.silver import calendar, listings, reviews
 from staylake.plans.silver.layer import PUBLISHERS
-from staylake.plans.silver.snapshots import with_snapshot_date
-from staylake.plans.silver.storage import SOURCES
+from staylake.plans.silver.snapshots import of_snapshots, with_snapshot_date
+from staylake.plans.silver.storage import SOURCES, raw_stamps, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.tables import read_raw, write_table
-from staylake.sources.versioned import VersionedTable
+from staylake.sources.versioned import NULL_PARTITION, Stamps, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
-SUMMARY_INPUTS = ("listings", "calendar", "reviews")
+SUMMARY_KEYS = {"listings": listings.KEY, "calendar": calendar.KEY, "reviews": reviews.KEY}
 
 
 def bronze_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
@@ -33,27 +34,57 @@ def gold_area_summary(
     """Build the layers from raw through bronze and silver to the gold district summary.
 
     Every layer is read from the stored one before it, so ``start`` can resume from any of them.
-    Gold is published only if the silver tables have sound keys.
+    Bronze and silver take in only the snapshots that are new or have changed. Gold is published
+    only if the silver partitions written since the last check have sound keys.
     """
     if start not in LAYERS:
         raise ValueError(f"start must be one of {', '.join(LAYERS)}")
     root = output_folder(spark, output_dir)
+    silver = {name: silver_table(spark, root, name) for name in SUMMARY_KEYS}
 
     def build_up_to_silver(name: str) -> None:
-        bronze = bronze_table(spark, root, name)
+        bronze, raw_state = bronze_table(spark, root, name), raw_stamps(spark, data_dir, name)
         if start == "bronze":
-            bronze.overwrite(with_snapshot_date(read_raw(spark, data_dir, SOURCES[name])))
-        PUBLISHERS[name](bronze.read(), root)
+            _load_bronze(bronze, read_raw(spark, data_dir, SOURCES[name]))
+        stamps = bronze.stamps()
+        if (snapshots := silver[name].behind("bronze", stamps)) or not silver[name].exists():
+            PUBLISHERS[name](bronze.read(snapshots), root).caught_up("bronze", stamps)
+        if start == "bronze":
+            silver[name].caught_up("raw", raw_state)
 
     if start != "gold":
-        run_together(spark, *(partial(build_up_to_silver, name) for name in SUMMARY_INPUTS))
+        run_together(spark, *(partial(build_up_to_silver, name) for name in SUMMARY_KEYS))
 
     lake = Lake(spark, root)
     summary, *_ = run_together(
         spark,
         lambda: summarize_districts(lake.latest_listings(), lake.calendar(), lake.reviews()),
-        lambda: require_key(lake.listings(), listings.KEY),
-        lambda: require_key(lake.calendar(), calendar.KEY),
-        lambda: require_key(lake.reviews(), reviews.KEY),
+        *(partial(_check_new_keys, silver[name], key) for name, key in SUMMARY_KEYS.items()),
     )
     return write_table(summary, f"{root}/gold/area_summary")
+
+
+def _load_bronze(bronze: VersionedTable, raw: DataFrame) -> None:
+    """Copy the snapshots whose raw files have changed. One that has left the raw table stays."""
+    stamps = _snapshot_stamps(raw)
+    snapshots = bronze.behind("raw", stamps) & stamps.keys()
+    if snapshots or not bronze.exists():
+        changed = raw if snapshots == stamps.keys() else of_snapshots(raw, snapshots)
+        bronze.replace_partitions(with_snapshot_date(changed), snapshots)
+        bronze.caught_up("raw", stamps)
+
+
+def _snapshot_stamps(raw: DataFrame) -> Stamps:
+    """Per snapshot, a hash of the files that hold its rows. This reads only ``source_file``."""
+    details = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    files = raw.select("source_file", *details).distinct()
+    snapshot = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(NULL_PARTITION))
+    stamp = F.hex(F.bit_xor(F.xxhash64(*files.columns)))
+    return dict(with_snapshot_date(files).groupBy(snapshot).agg(stamp).collect())
+
+
+def _check_new_keys(table: VersionedTable, key: list[str]) -> None:
+    stamps = table.stamps()
+    if unchecked := table.behind("key check", stamps):
+        require_key(table.read(unchecked), key)
+        table.caught_up("key check", stamps)

@@ -11,10 +11,12 @@ from staylake.functions.numbers import parse_number
 from staylake.operators.checkpoints import materialize
 from staylake.operators.ranking import first_row
 from staylake.plans.ingest.downloads import chosen_files, downloads_of, is_good, listing_outcome
+from staylake.plans.silver.downloaded import filled_cells
+from staylake.plans.silver.neighbourhoods import silver_neighbourhoods
 from staylake.plans.silver.storage import SOURCES, set_aside
 from staylake.session import output_folder, run_together
 from staylake.sources.archives import land_files, read_columns
-from staylake.sources.tables import raw_path, raw_schema, read_raw, write_table
+from staylake.sources.tables import inherit_tables, raw_path, raw_schema, read_raw, write_table
 
 # The columns that identify a raw row. The silver jobs rely on equal keys meaning equal rows.
 RAW_KEYS = {
@@ -27,8 +29,9 @@ RAW_KEYS = {
 def archived_rows(downloads: DataFrame, name: str, root: str) -> DataFrame:
     """The records of one snapshot table's usable files, with the columns of its raw table.
 
-    Cells that do not fit their type become null, and records left without a key are set aside. Of
-    records that share a key, the one whose values sort first stays.
+    Cells that do not fit their type become null. Of different records that share a key, the one
+    with the most values stays, or else the one whose values sort first. The others, and records
+    left without a key, are set aside.
     """
     downloads, key = downloads_of(downloads, name), RAW_KEYS[name]
     is_usable = listing_outcome() == "loaded" if name == "listings" else is_good()
@@ -43,9 +46,11 @@ def archived_rows(downloads: DataFrame, name: str, root: str) -> DataFrame:
         )
     )
     lacks_key = F.greatest(*map(F.isnull, key))
-    unusable = typed.where(lacks_key).withColumn("reason", F.lit("no_key"))
-    set_aside(unusable, root, f"archived_{name}")
-    return first_row(typed.where(~lacks_key), key, schema.names)
+    merit = [F.desc(filled_cells(schema.names)), *schema.names]
+    chosen = materialize(first_row(typed.where(~lacks_key), key, merit))
+    reason = F.when(lacks_key, "no_key").otherwise("superseded")
+    set_aside(typed.subtract(chosen).withColumn("reason", reason), root, f"archived_{name}")
+    return chosen
 
 
 def load_archived_snapshots(
@@ -53,7 +58,8 @@ def load_archived_snapshots(
 ) -> DataFrame:
     """Write the downloaded snapshots as typed raw tables, and count their rows per snapshot.
 
-    The tables go to the folder ``archived``, which other jobs accept as their data folder.
+    The tables go to the folder ``archived``, which other jobs accept as their data folder. It gets
+    the snapshots' own neighbourhoods, and takes places and weather from ``data_dir``.
     """
     root, downloads = output_folder(spark, output_dir), read_raw(spark, data_dir, "archive_files")
 
@@ -64,7 +70,12 @@ def load_archived_snapshots(
             file_names.date_of_file("source_file").alias("snapshot_date"),
         )
 
-    tables = run_together(spark, *(partial(load, name) for name in RAW_KEYS))
+    _, *tables = run_together(
+        spark,
+        partial(silver_neighbourhoods, spark, data_dir, root),
+        *(partial(load, name) for name in RAW_KEYS),
+    )
+    inherit_tables(spark, f"{root}/archived", data_dir)
     return (
         reduce(DataFrame.union, tables)
         .groupBy("table_name", "snapshot_date")

@@ -1,5 +1,6 @@
 """Where the reports get their inputs."""
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.text import or_unknown
 from staylake.plans.silver import calendar, listings, places, reviews, weather
-from staylake.plans.silver.storage import read_source, silver_table
+from staylake.plans.silver.downloaded import snapshots_to_merge
+from staylake.plans.silver.storage import raw_stamps, read_source, silver_table
 from staylake.sources.tables import read_raw
 
 
+class StaleTableWarning(UserWarning):
+    """A stored table is read although its input has moved on; a filter can make this an error."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables under one folder.
 
-    A silver table that has been published there is read as stored. Otherwise it is derived from
-    the raw table on the fly, so every report runs on raw data as well as on a built lake.
+    A silver table that has been published there is read as stored, with a warning if it is behind
+    its input. Otherwise it is derived from the raw table on the fly, so every report runs on raw
+    data as well as on a built lake.
     """
 
     spark: SparkSession
@@ -28,7 +35,9 @@ class Lake:
 
     def listings(self) -> DataFrame:
         """One clean row per listing and snapshot."""
-        return self._silver("listings", listings.refine_listings)
+        if snapshots := snapshots_to_merge(self.spark, self.root):
+            _warn(f"The silver listings lack downloads of {', '.join(sorted(snapshots))}")
+        return self._silver("listings", listings.refine_listings).drop(listings.DOWNLOAD)
 
     def latest_listings(self) -> DataFrame:
         """Each listing's row from the last snapshot that has it."""
@@ -38,6 +47,15 @@ class Lake:
         """One typed row per listing and night."""
         return self._silver("calendar", calendar.refine_calendar)
 
+    def nights(self, *columns: str) -> DataFrame:
+        """The calendar's key and some columns, for work per listing that is to take one shuffle."""
+
+        def refine(raw: DataFrame) -> DataFrame:
+            gathered = calendar.gather_by_listing(calendar.typed_nights(raw), columns)
+            return calendar.newest_nights(gathered)
+
+        return self._silver("calendar", refine).select(*calendar.KEY, *columns)
+
     def reviews(self) -> DataFrame:
         """One row per review."""
         return reviews.usable_reviews(self._silver("reviews", reviews.refine_reviews))
@@ -56,7 +74,11 @@ class Lake:
 
     def _silver(self, name: str, refine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = silver_table(self.spark, self.root, name)
-        return table.read() if table.exists() else refine(read_source(self.spark, self.root, name))
+        if not table.exists():
+            return refine(read_source(self.spark, self.root, name))
+        if (stamps := raw_stamps(self.spark, self.root, name)) and table.behind("raw", stamps):
+            _warn(f"The raw table has changed since {table.path} was built from it")
+        return table.read()
 
 
 def with_district(rows: DataFrame, latest_listings: DataFrame) -> DataFrame:
@@ -66,3 +88,7 @@ def with_district(rows: DataFrame, latest_listings: DataFrame) -> DataFrame:
     """
     districts = latest_listings.select("listing_id", "district")
     return rows.join(districts, "listing_id", "left").withColumn("district", or_unknown("district"))
+
+
+def _warn(message: str) -> None:
+    warnings.warn(message, StaleTableWarning, stacklevel=3)

@@ -1,5 +1,7 @@
 """The silver calendar: one typed row per listing and night, the newest snapshot winning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from staylake.functions.numbers import parse_flag, parse_money
 from staylake.operators.ranking import latest_row
 from staylake.plans.silver.cleaning import MIN_PRICE
 from staylake.plans.silver.snapshots import dated, undated
-from staylake.plans.silver.storage import read_source, set_aside, silver_table
+from staylake.plans.silver.storage import publish_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.versioned import VersionedTable
 
@@ -42,6 +44,17 @@ def newest_nights(nights: DataFrame) -> DataFrame:
     return latest_row(nights, KEY, ["source_file"])
 
 
+def gather_by_listing(nights: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of typed nights, with each listing's in one task after a single shuffle.
+
+    Whatever follows per listing, ``newest_nights`` included, needs no further one. Each task folds
+    its copies first, so a listing brings at most one row for each night and file.
+    """
+    night = F.struct("stay_date", "source_file", *columns)
+    gathered = nights.groupBy("listing_id").agg(F.collect_set(night).alias("nights"))
+    return gathered.select("listing_id", F.inline("nights"))
+
+
 def refine_calendar(calendar: DataFrame) -> DataFrame:
     """Merge overlapping raw snapshots into the silver calendar."""
     return newest_nights(typed_nights(calendar))
@@ -60,6 +73,6 @@ def publish_calendar(calendar: DataFrame, root: str) -> VersionedTable:
 
 def silver_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge calendar snapshots into the stored table of one row per listing and night."""
-    calendar = read_source(spark, data_dir, "calendar")
-    table = publish_calendar(calendar, output_folder(spark, output_dir))
+    root = output_folder(spark, output_dir)
+    table = publish_source(spark, data_dir, "calendar", root, publish_calendar)
     return table.read().drop("source_file", "stay_month")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.operators.checkpoints import materialize_and_measure
+from staylake.operators.checkpoints import materialize, materialize_and_measure
 from staylake.plans.lake import Lake
 from staylake.plans.silver.snapshots import with_adjacent_snapshots
 from staylake.plans.silver.storage import silver_table
@@ -78,42 +78,55 @@ def upsert_current_listings(
     return current_listings(table)
 
 
-def merge_into_history(table: VersionedTable, listings: DataFrame) -> None:
-    """Extend the history by silver snapshots that are newer than it or already part of it.
+def build_history(listings: DataFrame) -> DataFrame:
+    """One row per version of each listing, with the dates between which it was valid."""
+    return _continue_versions(_states(listings))
 
-    The table is partitioned by ``valid_to``, so closed versions are neither read nor rewritten.
-    Recorded values are never revised: to take in a late or corrected snapshot, build a new table.
+
+def update_history(table: VersionedTable, listings: DataFrame) -> None:
+    """Bring the history in line with all silver snapshots, be they new, late or corrected.
+
+    It is reopened at the earliest snapshot that differs from last time. The table is partitioned by
+    ``valid_to``, so the versions closed before that are neither read nor rewritten.
     """
-    states = listings.select(
+    states = _states(listings)
+    stamp = F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("listing_id", *VERSIONED_COLUMNS)))))
+    stamps = dict(states.groupBy(F.col("valid_from").cast("string")).agg(stamp).collect())
+    changed = table.behind("silver", stamps)
+    if not changed and table.exists():
+        return
+
+    since = min(changed, default=None)
+    is_redone = F.col("valid_from") >= F.lit(since).cast("date")
+    states = states.where(is_redone)
+    reopened = [end for end in table.partitions() if end == NULL_PARTITION or end >= since]
+    if reopened:
+        states = states.unionByName(table.read(reopened).where(~is_redone).select(*states.columns))
+    table.replace_partitions(_continue_versions(states), reopened)
+    table.caught_up("silver", stamps)
+
+
+def _states(listings: DataFrame) -> DataFrame:
+    return listings.select(
         "listing_id",
         F.lit(None).cast("int").alias("version"),
         F.col("snapshot_date").alias("valid_from"),
         *VERSIONED_COLUMNS,
     )
-    table.upsert(states, _continue_versions, [NULL_PARTITION])
 
 
 def _continue_versions(states: DataFrame) -> DataFrame:
     """From a listing's open version on, if it has one, start a version wherever a value changes."""
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    valid_from, values = F.col("valid_from"), F.struct(*VERSIONED_COLUMNS)
-    open_since = F.max(F.when(F.isnotnull("version"), valid_from)).over(whole)
-    valid_to = F.lead(valid_from).over(in_order)
+    values, valid_to = F.struct(*VERSIONED_COLUMNS), F.lead("valid_from").over(in_order)
+    closed_versions = F.coalesce(F.first("version").over(in_order) - 1, F.lit(0))
     return (
-        states.withColumns(
-            {
-                "closed_versions": F.coalesce(F.max("version").over(whole) - 1, F.lit(0)),
-                "is_later": open_since.isNull() | (valid_from > open_since),
-            }
-        )
-        .where(F.isnotnull("version") | F.col("is_later"))
-        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
+        states.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
         .where(~F.col("unchanged"))
         .select(
             "listing_id",
-            (F.col("closed_versions") + F.row_number().over(in_order)).alias("version"),
-            valid_from,
+            (closed_versions + F.row_number().over(in_order)).alias("version"),
+            "valid_from",
             valid_to.alias("valid_to"),
             valid_to.isNull().alias("is_current"),
             *VERSIONED_COLUMNS,
@@ -124,13 +137,14 @@ def _continue_versions(states: DataFrame) -> DataFrame:
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a versioned history of each listing's host, price, minimum stay and type.
 
-    The earlier snapshots are stored first. The newest is then merged in, which closes the
+    A new table gets the earlier snapshots first. The newest is then merged in, which closes the
     versions that it changes.
     """
     table = silver_table(spark, output_folder(spark, output_dir), "listing_history")
     listings, is_newest = _with_newest(Lake(spark, data_dir).listings(), VERSIONED_COLUMNS)
-    merge_into_history(table, listings.where(~is_newest))
-    merge_into_history(table, listings.where(is_newest))
+    if not table.exists():
+        update_history(table, listings.where(~is_newest))
+    update_history(table, listings)
     return table.read()
 
 
@@ -186,8 +200,18 @@ def changes_between_snapshots(listings: DataFrame) -> DataFrame:
         ~F.col("next_seen").eqNullSafe(F.col("next_snapshot")),
         change("next_snapshot", "removed", none, price, absent),
     )
+    compared = materialize(
+        rows.select(
+            "snapshot_date",
+            "listing_id",
+            "price",
+            "next_seen",
+            differing.alias("differing"),
+            F.col("old").dropFields("amenities").alias("old"),
+        )
+    )
     return (
-        with_adjacent_snapshots(rows.withColumn("differing", differing), listings)
+        with_adjacent_snapshots(compared, compared)
         .select(F.inline(F.array(arrival, departure)))
         .where(F.isnotnull("change_type"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.plans.silver import calendar, listings, places, reviews, weather
-from staylake.plans.silver.storage import read_source, set_aside_table
+from staylake.plans.silver.storage import publish_source, set_aside_table
 from staylake.session import output_folder, run_together
 
 PUBLISHERS = {
@@ -21,12 +21,16 @@ PUBLISHERS = {
 def build_silver_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the five silver tables, and count the rows stored and set aside for each reason."""
+    """Publish the five silver tables, and count the rows stored and set aside for each reason.
+
+    A raw row that was delivered several times is set aside once.
+    """
     root = output_folder(spark, output_dir)
 
     def publish(name: str) -> DataFrame:
-        table = PUBLISHERS[name](read_source(spark, data_dir, name), root)
-        stored = table.read().select(F.lit("stored").alias("outcome"))
+        rows = publish_source(spark, data_dir, name, root, PUBLISHERS[name]).read()
+        usable = reviews.usable_reviews(rows) if name == "reviews" else rows
+        stored = usable.select(F.lit("stored").alias("outcome"))
         set_aside = set_aside_table(spark, root, name).read().select("reason")
         return stored.union(set_aside).withColumn("table_name", F.lit(name))
 

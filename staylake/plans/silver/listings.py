@@ -9,14 +9,17 @@ from staylake.functions.numbers import finite, parse_flag, parse_percent
 from staylake.functions.text import or_unknown
 from staylake.operators.ranking import latest_row
 from staylake.plans.silver import cleaning
-from staylake.plans.silver.snapshots import dated, undated, with_snapshot_date
-from staylake.plans.silver.storage import set_aside_table, silver_table
+from staylake.plans.silver.snapshots import dated, of_snapshots, undated, with_snapshot_date
+from staylake.plans.silver.storage import publish_source, set_aside_table, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.tables import read_raw
 from staylake.sources.versioned import VersionedTable
 
 KEY = ["snapshot_date", "listing_id"]
 
+# The stored column that names the download a row came from; null for rows of the raw table.
+DOWNLOAD = "file_id"
+
 
 def refine_listings(listings: DataFrame) -> DataFrame:
     """Clean each listing's last reading in each snapshot, and parse its host fields.
@@ -25,6 +28,11 @@ def refine_listings(listings: DataFrame) -> DataFrame:
     snapshot, because an earlier reading is known to be out of date. Undated rows are left out.
     """
     chosen = latest_row(dated(listings), ["id", "snapshot_date"], ["last_scraped", "source_file"])
+    return silver_rows(chosen.withColumn(DOWNLOAD, F.lit(None).cast("bigint")))
+
+
+def silver_rows(chosen: DataFrame) -> DataFrame:
+    """Clean readings of which there is one per listing and snapshot."""
     extras = {
         "district": or_unknown("neighbourhood_group_cleansed"),
         "neighbourhood": F.col("neighbourhood"),
@@ -33,6 +41,7 @@ def refine_listings(listings: DataFrame) -> DataFrame:
         "is_superhost": parse_flag(F.col("host_is_superhost")),
         "response_rate": parse_percent(F.col("host_response_rate")),
         "acceptance_rate": parse_percent(F.col("host_acceptance_rate")),
+        DOWNLOAD: F.col(DOWNLOAD),
     }
     cleaned = cleaning.clean(chosen.withColumns(extras), keep=["snapshot_date", *extras])
     leading = [name for name in cleaned.columns if name not in extras]
@@ -52,7 +61,7 @@ def publish_listings(listings: DataFrame, root: str) -> VersionedTable:
     table = silver_table(spark, root, "listings")
     rejects = set_aside_table(spark, root, "listings")
     snapshots = table.partitions_of(with_snapshot_date(listings))
-    unusable = cleaning.rejected(dated(listings)).unionByName(undated(listings))
+    unusable = cleaning.rejected(dated(listings)).unionByName(undated(listings)).distinct()
     run_together(
         spark,
         lambda: table.replace_partitions(refine_listings(listings), snapshots),
@@ -65,7 +74,10 @@ def silver_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot: date | None = None
 ) -> DataFrame:
     """Build the silver listing table, or rebuild just one snapshot of it."""
-    listings = read_raw(spark, data_dir, "listings")
+    root = output_folder(spark, output_dir)
     if snapshot:
-        listings = listings.where(F.col("source_file").startswith(str(snapshot)))
-    return publish_listings(listings, output_folder(spark, output_dir)).read()
+        listings = of_snapshots(read_raw(spark, data_dir, "listings"), [str(snapshot)])
+        table = publish_listings(listings, root)
+    else:
+        table = publish_source(spark, data_dir, "listings", root, publish_listings)
+    return table.read().drop(DOWNLOAD)

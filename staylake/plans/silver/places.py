@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.text import normalized_set
-from staylake.plans.silver.storage import read_source, set_aside, silver_table
+from staylake.plans.silver.storage import publish_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.responses import (
     failed_responses,
@@ -83,8 +83,8 @@ def publish_places(responses: DataFrame, root: str) -> VersionedTable:
 
 def silver_pois(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the attraction service's responses into the stored table of one row per place."""
-    responses = read_source(spark, data_dir, "places")
-    return publish_places(responses, output_folder(spark, output_dir)).read()
+    root = output_folder(spark, output_dir)
+    return publish_source(spark, data_dir, "places", root, publish_places).read()
 
 
 def _only_objects() -> Column:

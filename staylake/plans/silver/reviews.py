@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.text import first_label
+from staylake.operators.joins import attach
 from staylake.plans.silver.snapshots import dated, with_snapshot_date
-from staylake.plans.silver.storage import set_aside, silver_table
+from staylake.plans.silver.storage import publish_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
-from staylake.sources.tables import read_raw
 from staylake.sources.versioned import VersionedTable
 
 KEY = ["review_id"]
@@ -58,13 +58,22 @@ def usable_reviews(versions: DataFrame) -> DataFrame:
 
 
 def publish_reviews(reviews: DataFrame, root: str) -> VersionedTable:
-    """Upsert raw files, in any order and any number of times, and set aside unusable rows."""
+    """Upsert raw files, in any order and any number of times, and set aside unusable rows.
+
+    New reviews are appended. Only the partitions that hold a redelivered one are rewritten, and
+    finding those reads nothing but the ids.
+    """
     table = silver_table(reviews.sparkSession, root, "reviews")
+    versions, redelivered = delivered_versions(reviews), set()
+    if table.exists():
+        redelivered = table.partitions_of(
+            attach(table.read(), versions.select(*KEY).distinct(), KEY, "semi")
+        )
     reason = first_label({"undated": F.isnull("snapshot_date"), "incomplete": ~is_complete()})
     unusable = with_snapshot_date(reviews).withColumn("reason", reason).dropna(subset="reason")
     run_together(
         reviews.sparkSession,
-        lambda: table.upsert(delivered_versions(reviews), newest_versions),
+        lambda: table.upsert(versions, newest_versions, redelivered),
         lambda: set_aside(unusable, root, "reviews"),
     )
     return table
@@ -72,5 +81,5 @@ def publish_reviews(reviews: DataFrame, root: str) -> VersionedTable:
 
 def silver_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge review files into the stored table of one row per review."""
-    reviews = read_raw(spark, data_dir, "listing_reviews")
-    return usable_reviews(publish_reviews(reviews, output_folder(spark, output_dir)).read())
+    root = output_folder(spark, output_dir)
+    return usable_reviews(publish_source(spark, data_dir, "reviews", root, publish_reviews).read())

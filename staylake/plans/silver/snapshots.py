@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.file_names import date_of_file
+from staylake.sources.versioned import NULL_PARTITION, Partitions
 
 
 def with_snapshot_date(rows: DataFrame) -> DataFrame:
@@ -24,6 +25,15 @@ def undated(rows: DataFrame) -> DataFrame:
     return without_date.withColumn("reason", F.lit("undated"))
 
 
+def of_snapshots(raw: DataFrame, snapshots: Partitions) -> DataFrame:
+    """The raw rows of some snapshots. Unless undated rows are wanted, the scan skips the others."""
+    dates = sorted(set(snapshots) - {NULL_PARTITION})
+    name, is_listed = F.col("source_file"), F.substring("source_file", 1, 10).isin(dates)
+    if NULL_PARTITION in snapshots:
+        return raw.where(is_listed | date_of_file(name).isNull())
+    return raw.where(is_listed & (name >= min(dates, default="")))
+
+
 def with_adjacent_snapshots(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``previous_snapshot`` and ``next_snapshot``, the neighbours among the table's dates.
 

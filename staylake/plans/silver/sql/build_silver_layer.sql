@@ -13,14 +13,16 @@ calls AS (
 outcomes AS (
     SELECT 'listings' AS table_name, 'stored' AS outcome FROM silver_listings
     UNION ALL SELECT 'listings', 'undated' FROM priced_listings WHERE snapshot_date IS NULL
-    UNION ALL SELECT 'listings', reason FROM quarantine_listings WHERE source_file IN (
-        SELECT source_file FROM priced_listings WHERE snapshot_date IS NOT NULL
-    )
+        GROUP BY id, source_file, last_scraped
+    UNION ALL SELECT 'listings', reason FROM (SELECT DISTINCT * FROM quarantine_listings)
+        WHERE source_file IN (
+            SELECT source_file FROM priced_listings WHERE snapshot_date IS NOT NULL
+        )
     UNION ALL SELECT 'calendar', 'stored' FROM silver_calendar
     UNION ALL SELECT 'calendar', 'undated' FROM (
         SELECT DISTINCT * FROM typed_nights WHERE snapshot_date IS NULL
     )
-    UNION ALL SELECT 'reviews', 'stored' FROM deliveries WHERE dated IS NOT NULL GROUP BY review_id
+    UNION ALL SELECT 'reviews', 'stored' FROM silver_reviews
     UNION ALL SELECT 'reviews', if(dated IS NULL, 'undated', 'incomplete') FROM deliveries
         WHERE dated IS NULL OR listing_id IS NULL OR review_date IS NULL
     UNION ALL SELECT 'places', 'stored' FROM silver_pois

@@ -1,9 +1,12 @@
 """Where the silver tables come from, and where they and the rows kept out of them are stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.sources.filesystem import Folder
 from staylake.sources.tables import read_raw, spread_single_split
-from staylake.sources.versioned import VersionedTable
+from staylake.sources.versioned import Stamps, VersionedTable
 
 # The raw table behind each silver table.
 SOURCES = {
@@ -17,12 +20,12 @@ SOURCES = {
 # The sources that are expensive to parse for their size on disk, with a key to spread them by.
 SPREAD_KEYS = {"calendar": "listing_id", "places": "response_id", "weather": "response_id"}
 
-# Partitions follow the way data arrives, so that a delivery rewrites only a few of them. A review
-# file or a listing snapshot touches keys all over the other tables.
+# Partitions follow the way data arrives, so that a delivery rewrites only a few of them.
 PARTITION_COLUMNS = {
     "listings": "snapshot_date",
     "listing_history": "valid_to",
     "calendar": "stay_month",
+    "reviews": "last_snapshot",
     "weather": "observed_month",
 }
 
@@ -33,6 +36,26 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_single_split(rows, SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
 
 
+def raw_stamps(spark: SparkSession, data_dir: str, name: str) -> Stamps:
+    """The state of the raw table behind a silver table; empty if the folder does not hold it."""
+    folder, table = Folder(spark, data_dir), f"{SOURCES[name]}.parquet"
+    return {table: folder.stamp(table)} if folder.has(table) else {}
+
+
+def publish_source(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    root: str,
+    publish: Callable[[DataFrame, str], VersionedTable],
+) -> VersionedTable:
+    """Publish a whole raw table and record its state, so that readers notice later deliveries."""
+    stamps = raw_stamps(spark, data_dir, name)
+    table = publish(read_source(spark, data_dir, name), root)
+    table.caught_up("raw", stamps)
+    return table
+
+
 def silver_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     """The silver table of that name under a lake's root folder."""
     return VersionedTable(spark, f"{root}/silver/{name}", PARTITION_COLUMNS.get(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import month_start, parse_instant, utc_date
 from staylake.functions.text import or_unknown
 from staylake.operators.ranking import latest_row
-from staylake.plans.silver.storage import read_source, set_aside, silver_table
+from staylake.plans.silver.storage import publish_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.responses import failed_responses, json_number, read_weather_responses
 from staylake.sources.versioned import VersionedTable
@@ -59,6 +59,6 @@ def publish_weather(responses: DataFrame, root: str) -> VersionedTable:
 
 def silver_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the weather service's responses into the stored table of one row per site and hour."""
-    responses = read_source(spark, data_dir, "weather")
-    table = publish_weather(responses, output_folder(spark, output_dir))
+    root = output_folder(spark, output_dir)
+    table = publish_source(spark, data_dir, "weather", root, publish_weather)
     return table.read().drop("fetched_at", "record_number", "observed_month")

@@ -1,12 +1,14 @@
 """The session, the sample tables and the job runs that all tests share."""
 
 import inspect
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from staylake import cli
 from staylake.catalog import jobs
 from staylake.session import build_session
 from staylake.sources.filesystem import Folder
@@ -16,6 +18,8 @@ from tests.support import JobRun, with_tiny_limits, write_tables
 # Thousands of tiny queries gain nothing from the optimising compiler or a concurrent collector.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
+SAMPLE_FOLDERS = {"sample": "sf0.01", "large sample": "sf0.1"}
+
 
 def pytest_collection_modifyitems(items):
     """Tests of job runs come last, so that the jobs work in the background of the others."""
@@ -49,16 +53,20 @@ def any_size(request, spark):
     return with_tiny_limits(spark) if request.param == "tiny limits" else spark
 
 
+class Datasets(dict):
+    """Data folders by name. Only asking for a sample needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / SAMPLE_FOLDERS[name])
+
+
 @pytest.fixture(scope="session")
-def datasets(spark, tmp_path_factory) -> dict[str, str]:
+def datasets(spark, tmp_path_factory) -> Datasets:
     """Folders with all raw tables: realistic ones, deliberately awkward ones and empty ones."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large sample": str(samples / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return Datasets(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -88,6 +96,14 @@ def run(request, started_runs) -> JobRun:
     return started_runs[request.param].result()
 
 
+@pytest.fixture
+def command_line(spark, monkeypatch):
+    """Let commands use the tests' session, and undo their change of the log level."""
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    yield
+    logging.getLogger("staylake").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def break_publishing(monkeypatch):
     """Make the last step of the next updates to the table at a path fail."""

@@ -64,7 +64,7 @@ def inferred_types(folder: str) -> dict[tuple[str, str], str]:
 
 
 def archived_rows(folder: str, table: str) -> list[dict]:
-    """One snapshot table's typed records, the least one for each complete key."""
+    """One snapshot table's typed records, the fullest and then least for each complete key."""
     types = {field.name: field.dataType.simpleString() for field in raw_schema(SOURCES[table])}
 
     def typed(file, name: str, cell: str | None):
@@ -81,6 +81,7 @@ def archived_rows(folder: str, table: str) -> list[dict]:
         for record in file.records
     ]
     rows.sort(key=lambda row: [(value is not None, value) for value in row.values()], reverse=True)
+    rows.sort(key=lambda row: sum(value is not None for value in row.values()))
     by_key = {tuple(row[name] for name in RAW_KEYS[table]): row for row in rows}
     return [row for key, row in by_key.items() if None not in key]
 
@@ -104,7 +105,7 @@ def test_the_newest_good_download_of_each_url_is_unpacked(run):
         )
         for file in files
     )
-    unpacked = sorted(path.read_bytes() for path in (run.output_dir / "raw/csv").iterdir())
+    unpacked = sorted(path.read_bytes() for path in run.output_dir.glob("raw/csv/*/*/*"))
     assert unpacked == sorted(file.content for file in files if file.status == "ok")
 
 
@@ -248,3 +249,48 @@ def test_streamed_tables_hold_the_newest_good_download_of_each_url(run):
         (file.url, file.table, file.snapshot_date, file.file_id, len(file.records))
         for file in good_table_files(run.data_dir)
     )
+
+
+@for_runs_of("silver_neighbourhoods")
+def test_each_neighbourhood_gets_the_district_that_most_files_state(run):
+    statements = defaultdict(set)
+    for file in good_table_files(run.data_dir):
+        for record in file.records if file.table == "neighbourhoods" else ():
+            key = file.snapshot_date, record.get("neighbourhood")
+            statements[key].add((file.url, record.get("neighbourhood_group")))
+    current = {row["neighbourhood"]: row for row in read_rows(run.data_dir, "neighbourhoods")}
+
+    def settled(date, name: str) -> dict:
+        votes = Counter(district for _, district in statements[date, name] if district)
+        return {
+            "snapshot_date": date,
+            "neighbourhood": name,
+            "district": max(sorted(votes), key=votes.get, default="Unknown"),
+            "is_disputed": len(votes) > 1,
+            "files": len({url for url, _ in statements[date, name]}),
+            "current_district": current.get(name, {}).get("neighbourhood_group"),
+            "boundary": current.get(name, {}).get("boundary"),
+        }
+
+    assert_same_rows(run.rows, [settled(*key) for key in statements if None not in key])
+
+
+@for_runs_of("scheduled_dashboard_refresh")
+def test_the_refreshed_dashboard_covers_raw_and_downloaded_listings(run, tmp_path):
+    published = stated_rows(run.data_dir, "silver_listings")
+    taken = {(row["snapshot_date"], row["listing_id"]) for row in published}
+    rivals = defaultdict(list)
+    for file in chosen_files(run.data_dir):
+        for place, record in enumerate(file.records if file.is_loadable else ()):
+            typed = {name: read_cell(name, record[name])[0] for name in SOURCE_TYPES}
+            merit = sum(value is not None for value in typed.values()), file.file_id, -place
+            typed |= {
+                "price": record["price"],
+                "host_is_superhost": record.get("host_is_superhost"),
+                "source_file": str(file.snapshot_date),
+                "last_scraped": utc("2999-01-01"),
+            }
+            rivals[file.snapshot_date, typed["id"]].append((merit, typed))
+    chosen = [max(rivals[key])[1] for key in rivals.keys() - taken if None not in key]
+    both = write_tables(tmp_path, listings=read_rows(run.data_dir, "listings") + chosen)
+    assert_same_rows(run.rows, stated_rows(both, "dashboard_cube"))

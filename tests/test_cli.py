@@ -1,7 +1,5 @@
 """The command line."""
 
-import logging
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,13 +8,7 @@ from staylake import cli
 from staylake.catalog import jobs
 from tests.support import listing, write_rows, write_tables
 
-
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    """Let the commands use the tests' session, and undo their change of the log level."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    yield
-    logging.getLogger("staylake").setLevel(logging.NOTSET)
+pytestmark = pytest.mark.usefixtures("command_line")
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

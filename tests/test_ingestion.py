@@ -7,42 +7,40 @@ import pyarrow.parquet as pq
 import pytest
 
 from staylake.operators.profiling import DataQualityError
+from staylake.plans.attractions.lookup import nearest_attraction
+from staylake.plans.demand.weather import daily_weather
 from staylake.plans.ingest.archived import load_archived_snapshots
+from staylake.plans.ingest.bronze import bronze_archive_listings
 from staylake.plans.ingest.end_to_end import ingest_listing_archives, ingest_listing_csv
 from staylake.plans.ingest.folders import import_downloads
 from staylake.plans.ingest.scheduled import listing_loader, load_new_listing_files
 from staylake.plans.market.prices import matched_price_index
+from staylake.plans.quality.archives import leading_files
 from staylake.plans.quality.casts import archive_cast_failures
 from staylake.plans.quality.raw_tables import profile_csv_tables
-from staylake.plans.silver.cleaning import SOURCE_TYPES
+from staylake.plans.silver.storage import set_aside_table
+from staylake.sources import archives
 from staylake.sources.archives import inspect_downloads
-from staylake.sources.csv_files import read_csv
+from staylake.sources.csv_files import read_cells, read_csv
 from staylake.sources.filesystem import Folder
 from staylake.sources.lease import RunInProgressError, exclusive_run
+from staylake.sources.tables import read_raw
 from tests.support import (
     day,
     download,
     for_runs_of,
     link,
+    listing_csv,
     raw_table,
     utc,
     values_of,
+    with_tiny_limits,
     write_tables,
 )
 
 FIRST, SECOND = link("listings-1.csv.gz"), link("listings-2.csv.gz")
 
 
-def listing_csv(*listing_ids: int, **cells: str) -> str:
-    """A listing file whose records pass cleaning."""
-    cells = {"latitude": "52.5", "longitude": "13.4", "price": '"$1,200.00"', **cells}
-    records = [
-        ",".join({**cells, "id": str(listing_id)}.get(name, "") for name in SOURCE_TYPES)
-        for listing_id in listing_ids
-    ]
-    return "\n".join([",".join(SOURCE_TYPES), *records])
-
-
 def page(*links: str) -> dict:
     html = " ".join(links)
     return {"page_id": 1, "url": "index", "fetched_at": utc("2024-01-01"), "html": html}
@@ -163,3 +161,81 @@ def test_only_one_run_is_active_until_it_ends_or_its_lease_lapses(spark, tmp_pat
             pass
     with exclusive_run(spark, path, -hour), exclusive_run(spark, path, hour):
         pass
+
+
+def test_the_fullest_archived_record_wins_and_the_other_is_set_aside(spark, tmp_path):
+    lake = write_tables(tmp_path, archive_files=[download(1, FIRST, listing_csv(1, 1) + "\n1,7")])
+    load_archived_snapshots(spark, lake, lake)
+    assert values_of(read_raw(spark, f"{lake}/archived", "listings"), "price") == [("$1,200.00",)]
+    set_aside = set_aside_table(spark, lake, "archived_listings").read()
+    assert values_of(set_aside, "host_id", "reason") == [(7, "superseded")]
+
+
+def test_place_and_weather_reports_run_on_archived_snapshots(spark, tmp_path):
+    call = {"response_id": 1, "site_id": 1, "http_status": 200}
+    place = '[{"xid":"A","rate":3,"point":{"lon":13.4,"lat":52.5}}]'
+    readings = '{"weather":[{"timestamp":"2023-06-03T00:00:00+00:00","temperature":18.0}]}'
+    districts = "neighbourhood_group,neighbourhood\nNord,Au"
+    data_dir = write_tables(
+        tmp_path / "raw",
+        archive_files=[
+            download(1, FIRST, listing_csv(1)),
+            download(2, link("neighbourhoods.csv.gz"), districts),
+        ],
+        poi_responses=[{**call, "payload": place}],
+        weather_responses=[{**call, "payload": readings}],
+    )
+    load_archived_snapshots(spark, data_dir, str(tmp_path / "lake"))
+
+    archived = str(tmp_path / "lake/archived")
+    assert values_of(nearest_attraction(spark, archived), "listing_id", "xid") == [(1, "A")]
+    assert values_of(daily_weather(spark, archived), "avg_temperature") == [(18,)]
+    assert values_of(read_raw(spark, archived, "neighbourhoods")) == [("Au", "Nord", None)]
+
+
+def test_a_run_with_nothing_new_reads_no_payload(spark, tmp_path):
+    lake = write_tables(tmp_path, archive_files=[download(1, FIRST, listing_csv(1))])
+    load_new_listing_files(spark, lake, lake)
+    unfinished = listing_loader(spark, lake).unfinished(read_raw(spark, lake, "archive_files"))
+    assert unfinished.inputFiles() == []
+
+
+def test_files_are_parsed_once_even_if_their_list_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        cells = read_cells(*arguments)
+        return cells.mapInArrow(count, cells.schema)
+
+    monkeypatch.setattr(archives, "read_cells", read_and_count)
+    data_dir = write_tables(tmp_path, archive_files=[download(1, FIRST, listing_csv(*range(50)))])
+    assert bronze_archive_listings(with_tiny_limits(spark), data_dir).count() == parsed.value == 50
+
+
+def test_the_writers_of_the_ingestion_grow_with_the_data(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    links = [link(f"listings-{number}.csv.gz") for number in range(12)]
+    downloads = [download(n, url, listing_csv(*range(300))) for n, url in enumerate(links)]
+    data_dir = write_tables(tmp_path, archive_files=downloads, index_pages=[page(*links)])
+    assert len(ingest_listing_archives(session, data_dir).inputFiles()) > 6
+
+
+def test_loaded_rows_are_reported_even_if_none_is_exported(spark, tmp_path):
+    downloads = [download(1, FIRST, listing_csv(1, 2, price="0"))]
+    lake = write_tables(tmp_path, archive_files=downloads, index_pages=[page(FIRST)])
+    ingest_listing_archives(spark, lake, lake)
+    assert values_of(spark.read.parquet(f"{lake}/reports/archive_listings_counts")) == [(2, 0)]
+
+
+def test_a_preview_unpacks_only_as_many_downloads_as_it_needs(spark):
+    texts = ["id"] * 7 + ["id\n1"] * 93
+    rows = [download(n, link(f"reviews-{n}.csv.gz"), text) for n, text in enumerate(texts)]
+    files = leading_files(raw_table(spark, "archive_files", rows), count=1)
+    assert values_of(files, "file_id") == [(number,) for number in range(40)]

@@ -1,30 +1,40 @@
 """Stored tables end up the same whatever the order of loads, their repeats and their failures."""
 
+from functools import reduce
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.checkpoints import materialize
 from staylake.operators.profiling import DataQualityError
-from staylake.plans.gold.layers import gold_area_summary
+from staylake.plans.gold.layers import SUMMARY_KEYS, bronze_table, gold_area_summary
 from staylake.plans.lake import Lake
 from staylake.plans.silver import history
 from staylake.plans.silver.backfill import backfill_late_scrapes
 from staylake.plans.silver.calendar import publish_calendar
+from staylake.plans.silver.layer import build_silver_layer
 from staylake.plans.silver.listings import refine_listings, silver_listings
 from staylake.plans.silver.reviews import publish_reviews
 from staylake.plans.silver.storage import read_source, set_aside_table, silver_table
 from staylake.plans.silver.weather import publish_weather
+from staylake.sources.export import export_evenly
+from staylake.sources.filesystem import Folder
 from staylake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support import (
     assert_same_rows,
     day,
     listing,
+    night,
     raw_table,
+    review,
     rows_of,
     stated_rows,
     table_of,
     utc,
     values_of,
+    write_rows,
     write_tables,
 )
 
@@ -151,23 +161,41 @@ def test_current_listings_ignore_the_order_of_snapshots(spark, datasets, snapsho
     assert_same_rows(rows_of(history.current_listings(table)), expected)
 
 
-def test_history_grows_snapshot_by_snapshot_despite_repeats(spark, datasets, snapshots, tmp_path):
-    table = silver_table(spark, str(tmp_path), "listing_history")
-    for number in (0, 1, 2, 2, 3, 4, 1):
-        history.merge_into_history(table, snapshots[number])
+@pytest.mark.parametrize("order", [(0, 1, 2, 2, 3, 4, 1), (3, 0, 4, 2, 1)])
+def test_history_ignores_the_order_and_repeats_of_snapshots(
+    spark, datasets, snapshots, tmp_path, order
+):
+    table, arrived = silver_table(spark, str(tmp_path), "listing_history"), {}
+    for number in order:
+        arrived[number] = snapshots[number]
+        history.update_history(table, reduce(DataFrame.union, arrived.values()))
     assert_same_rows(rows_of(table.read()), stated_rows(datasets["awkward"], "listing_history"))
-    assert all(folder.endswith(NULL_PARTITION) for folder in table.obsolete_folders())
+    if list(arrived) == sorted(arrived):
+        assert all(folder.endswith(NULL_PARTITION) for folder in table.obsolete_folders())
+
+
+def test_a_late_snapshot_adds_its_version(spark, tmp_path):
+    rows = [listing(1, "2025-01-04"), listing(1, "2025-03-01", price="$120")]
+    history.listing_history(spark, write_tables(tmp_path / "early", listings=rows), str(tmp_path))
+    rows.append(listing(1, "2025-02-01", price="$80"))
+    data_dir = write_tables(tmp_path / "late", listings=rows)
+    versions = history.listing_history(spark, data_dir, str(tmp_path))
+    assert values_of(versions, "version", "price", "valid_to") == [
+        (1, 100, day("2025-02-01")),
+        (2, 80, day("2025-03-01")),
+        (3, 120, None),
+    ]
 
 
-def test_a_corrected_snapshot_updates_current_listings_but_not_history(spark, tmp_path):
+def test_a_corrected_snapshot_updates_current_listings_and_history(spark, tmp_path):
     current = silver_table(spark, str(tmp_path), "current_listings")
     versions = silver_table(spark, str(tmp_path), "listing_history")
     for price in ("$100", "$80"):
         snapshot = refine_listings(raw_table(spark, "listings", [listing(1, price=price)]))
         history.merge_into_current(current, snapshot)
-        history.merge_into_history(versions, snapshot)
+        history.update_history(versions, snapshot)
     assert values_of(history.current_listings(current), "snapshots", "price") == [(1, 80)]
-    assert values_of(versions.read(), "version", "price") == [(1, 100)]
+    assert values_of(versions.read(), "version", "price") == [(1, 80)]
 
 
 def test_layers_resume_from_storage_and_gold_needs_sound_keys(spark, datasets, tmp_path):
@@ -181,3 +209,81 @@ def test_layers_resume_from_storage_and_gold_needs_sound_keys(spark, datasets, t
     with pytest.raises(DataQualityError, match="Not a key"):
         gold_area_summary(spark, "no raw tables here", root, start="gold")
     assert_same_rows(rows_of(spark.read.parquet(f"{root}/gold/area_summary")), expected)
+
+
+def test_a_delivery_leaves_the_other_snapshots_of_all_layers_alone(spark, tmp_path):
+    root = str(tmp_path)
+
+    def deliver(snapshot: str, review_id: int) -> list[tuple]:
+        delivery = {
+            "listings": listing(1, snapshot),
+            "listing_calendar": night(1, snapshot, snapshot),
+            "listing_reviews": review(review_id, snapshot),
+        }
+        for table, row in delivery.items():
+            write_rows(tmp_path / f"{table}.parquet/{snapshot}.parquet", table, [row])
+        return values_of(gold_area_summary(spark, root, root), "known_nights", "reviews")
+
+    assert deliver(JULY, 1) == [(1, 1)]
+    layers = bronze_table, silver_table
+    tables = [layer(spark, root, name) for layer in layers for name in SUMMARY_KEYS]
+    july_files = [set(table.read().inputFiles()) for table in tables]
+    assert deliver(AUGUST, 2) == [(2, 2)]
+    assert all(files < set(table.read().inputFiles()) for files, table in zip(july_files, tables))
+
+    versions = [table.version() for table in tables]
+    gold_area_summary(spark, root, root)
+    assert [table.version() for table in tables] == versions
+
+
+def test_a_redelivered_review_rewrites_only_the_partition_that_held_it(spark, tmp_path):
+    def publish(*rows: dict) -> VersionedTable:
+        return publish_reviews(raw_table(spark, "listing_reviews", rows), str(tmp_path))
+
+    july_files = files_of(publish(review(1, JULY), review(2, AUGUST)), JULY)
+    table = publish(review(2, "2024-09-07", review_text="edited"), review(3, "2024-09-07"))
+    texts = values_of(table.read(), "review_id", "review_text")
+    assert texts == [(1, None), (2, "edited"), (3, None)]
+    assert files_of(table, JULY) == july_files
+
+
+def test_a_dropped_review_is_not_counted_as_stored_and_copies_count_once(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        listings=[listing(1, price="$1")] * 2,
+        listing_reviews=[review(1, JULY)] + [review(2, JULY, listing_id=None)] * 2,
+    )
+    assert values_of(build_silver_layer(spark, data_dir)) == [
+        ("listings", "low_price", 1),
+        ("reviews", "incomplete", 1),
+        ("reviews", "stored", 1),
+    ]
+
+
+def test_the_current_version_is_found_without_listing_all_versions(spark, tmp_path, monkeypatch):
+    table, list_names = VersionedTable(spark, str(tmp_path)), Folder.names
+    table.overwrite(spark.range(1))
+
+    def list_other_folders(folder: Folder) -> list[str]:
+        assert str(tmp_path) not in folder.address()
+        return list_names(folder)
+
+    monkeypatch.setattr(Folder, "names", list_other_folders)
+    for version in range(2, 20):
+        table.caught_up("source", {"part": str(version)})
+        assert table.version() == version
+
+
+@pytest.mark.parametrize("rows, tasks", [(3, 14), (6, 5), (20_001, 7)])
+def test_exported_files_differ_by_at_most_one_row(spark, tmp_path, rows, tasks):
+    export_evenly(spark.range(0, rows, numPartitions=tasks), str(tmp_path / "export"))
+    sizes = sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("export/*.parquet"))
+    assert sizes == [size for file in range(6) if (size := (rows + file) // 6)]
+
+
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
+    path = str(tmp_path / "export")
+    export_evenly(spark.range(9), path)
+    with pytest.raises(Exception, match="out of order"):
+        export_evenly(spark.range(9).selectExpr("string(raise_error('out of order')) AS id"), path)
+    assert spark.read.parquet(path).count() == 9
