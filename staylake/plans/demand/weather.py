@@ -148,7 +148,8 @@ def correlate_with_weather(
 def weather_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure in each district how strongly prices and occupancy go with temperature and rain."""
     lake = Lake(spark, data_dir)
-    return correlate_with_weather(lake.calendar(), lake.latest_listings(), lake.weather())
+    calendar = lake.nights("is_available", "price")
+    return correlate_with_weather(calendar, lake.latest_listings(), lake.weather())
 
 
 def compare_demand_by_weather(reviews: DataFrame, readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.ranking import latest_row
 from staylake.plans.lake import Lake, with_district
-from staylake.plans.silver.calendar import KEY, typed_nights
+from staylake.plans.silver.calendar import KEY, gather_by_listing, typed_nights
 from staylake.plans.silver.storage import read_source
 
 
@@ -15,14 +15,15 @@ def pair_observations(raw_calendar: DataFrame) -> DataFrame:
     Observations that do not say whether the night is free are skipped, and the first one of a
     night has nothing to be paired with.
     """
-    observations = latest_row(typed_nights(raw_calendar), [*KEY, "snapshot_date"], ["source_file"])
+    observed = ["snapshot_date", "is_available", "price"]
+    nights = gather_by_listing(typed_nights(raw_calendar), observed)
+    observations = latest_row(nights, [*KEY, "snapshot_date"], ["source_file"])
     per_night = Window.partitionBy(*KEY).orderBy("snapshot_date")
     before = {
         "was_available": F.lag("is_available").over(per_night),
         "asked": F.lag("price").over(per_night),
     }
-    # Copies are gone by now, and one shuffle by listing serves the window and what follows it.
-    known = observations.where(F.isnotnull("is_available")).repartition("listing_id")
+    known = observations.where(F.isnotnull("is_available"))
     return known.withColumns(before).where(F.isnotnull("was_available"))
 
 

@@ -55,7 +55,7 @@ def compare_weekends(calendar: DataFrame) -> DataFrame:
 
 def weekend_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each listing's weekend surcharge and how often its price changes."""
-    return compare_weekends(Lake(spark, data_dir).calendar())
+    return compare_weekends(Lake(spark, data_dir).nights("price"))
 
 
 def find_surges(calendar: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def find_surges(calendar: DataFrame) -> DataFrame:
 
 def surge_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nights on which hosts all over the city raise prices, such as fairs and holidays."""
-    return find_surges(Lake(spark, data_dir).calendar())
+    return find_surges(Lake(spark, data_dir).nights("price"))
 
 
 def find_spikes(calendar: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _middle_of(sorted_values: Column) -> Column:
 
 def calendar_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find single nights priced far above or below the same listing's surrounding nights."""
-    return find_spikes(Lake(spark, data_dir).calendar())
+    return find_spikes(Lake(spark, data_dir).nights("price"))
 
 
 def estimate_price_quantiles(raw_calendar: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def find_spells(calendar: DataFrame) -> DataFrame:
 
 def unavailable_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn calendars into spells of unavailable nights, telling likely stays from long blocks."""
-    return find_spells(Lake(spark, data_dir).calendar())
+    return find_spells(Lake(spark, data_dir).nights("is_available", "price"))
 
 
 def find_bookable_stays(calendar: DataFrame, latest_listings: DataFrame, nights: int) -> DataFrame:
@@ -72,7 +72,8 @@ def bookable_short_stays(
 ) -> DataFrame:
     """Count the listings really bookable for a short stay on each date, and find the cheapest."""
     lake = Lake(spark, data_dir)
-    return find_bookable_stays(lake.calendar(), lake.latest_listings(), nights)
+    calendar = lake.nights("is_available", "price", "minimum_nights", "maximum_nights")
+    return find_bookable_stays(calendar, lake.latest_listings(), nights)
 
 
 def find_stranded_nights(calendar: DataFrame, latest_listings: DataFrame) -> DataFrame:
@@ -122,4 +123,5 @@ def find_stranded_nights(calendar: DataFrame, latest_listings: DataFrame) -> Dat
 def stranded_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the free nights between stays that minimum-stay rules make impossible to book."""
     lake = Lake(spark, data_dir)
-    return find_stranded_nights(lake.calendar(), lake.latest_listings())
+    calendar = lake.nights("is_available", "price", "minimum_nights", "stay_month")
+    return find_stranded_nights(calendar, lake.latest_listings())

@@ -9,10 +9,10 @@ from staylake.catalog import jobs
 from staylake.operators.joins import attach
 from staylake.plans.lake import Lake
 from staylake.plans.silver.listings import silver_listings
-from staylake.session import MAX_BROADCAST_BYTES, shared_folder
+from staylake.session import MAX_BROADCAST_BYTES, WAREHOUSE_DIR, shared_folder
 from staylake.sources.responses import failed_responses, read_weather_responses
 from staylake.sources.tables import spread_single_split
-from tests.support import listing, write_tables
+from tests.support import listing, night, write_rows, write_tables
 
 
 @pytest.fixture
@@ -32,6 +32,19 @@ def count_nodes(plan: str, node: str) -> int:
     return len(re.findall(rf"^\(\d+\) {node}\b", plan, re.MULTILINE))
 
 
+def steps_from(table, source: str) -> list[str]:
+    """The nodes of the physical plan on the way from the scan of a raw table to the result."""
+
+    def way_to(node) -> list[str]:
+        if node.nodeName().startswith("Scan parquet"):
+            return ["Scan"] * (source in node.relation().location().rootPaths().mkString())
+        children = node.children()
+        below = sum((way_to(children.apply(at)) for at in range(children.size())), [])
+        return below and [*below, node.simpleString(100)]
+
+    return way_to(table._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def test_cleaning_is_one_stage_that_pushes_the_city_box_into_the_scan(plan_of):
     plan = plan_of("clean_listings")
     assert count_nodes(plan, "Exchange") == 0
@@ -103,4 +116,44 @@ def test_a_table_with_several_splits_is_not_reshuffled(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={WAREHOUSE_DIR: "file:/local"}))
+
+
+@pytest.mark.parametrize("master, warehouse", [("local", "file:/local"), ("yarn", "hdfs:/shared")])
+def test_without_a_named_folder_the_warehouse_is_used(master, warehouse):
+    chosen = []
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={WAREHOUSE_DIR: warehouse}))
+    assert [folder] == chosen == [f"{warehouse}/staylake-scratch"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "bookable_short_stays",
+        "booking_lead_times",
+        "calendar_price_spikes",
+        "inferred_bookings",
+        "stranded_nights",
+        "surge_nights",
+        "unavailable_spells",
+        "weather_influence",
+        "weekend_premium",
+    ],
+)
+def test_nights_from_several_files_are_shuffled_once_and_without_copies(spark, tmp_path, job):
+    for month in ("2024-07", "2024-08", "2024-09"):
+        path = tmp_path / f"listing_calendar.parquet/{month}.parquet"
+        write_rows(path, "listing_calendar", [night(1, f"{month}-20", f"{month}-01")])
+    for table in ("listings", "weather_responses"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+
+    steps = steps_from(jobs()[job](spark, str(tmp_path)), "listing_calendar")
+    [by_listing] = (at for at, step in enumerate(steps) if re.match("Exchange.*listing_id", step))
+    assert "partial_collect_set" in steps[by_listing - 1]
+
+
+def test_the_change_feed_and_its_dates_share_one_scan(plan_of):
+    assert count_nodes(plan_of("snapshot_changes"), "Scan parquet") == 0
