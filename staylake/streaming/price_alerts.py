@@ -1,6 +1,6 @@
 """Alerts on prices that jump or collapse from one reading of a listing to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from staylake.functions.text import first_label
 from staylake.operators.ranking import latest_row
 from staylake.operators.sequences import with_previous
 from staylake.plans.silver.cleaning import clean
-from staylake.session import output_folder
+from staylake.session import output_folder, run_together
 from staylake.sources.versioned import VersionedTable
 from staylake.streaming.runtime import replay, start_query
 
@@ -43,16 +43,27 @@ def start_price_alerts(
 
     A late reading can fall between any two earlier ones, so all readings are kept in a table. A
     batch redoes the alerts from its earliest month on, which is usually the current month alone.
-    Both steps give the same tables when a batch is run again.
+    Of the time before, it reads just each listing's closing reading as of the month before. All
+    steps give the same tables when a batch is run again.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history = VersionedTable(batch.sparkSession, f"{root}/live/price_readings", "month")
+        spark = batch.sparkSession
+        history = VersionedTable(spark, f"{root}/live/price_readings", "month")
+        closings = VersionedTable(spark, f"{root}/live/closing_prices", "as_of")
         touched = history.partitions_of(batch)
         history.upsert(batch, _one_per_instant, touched)
-        redone = [month for month in history.partitions() if touched and month >= min(touched)]
-        alerts = find_alerts(history.read()).where(F.col("month").cast("string").isin(redone))
-        alert_table(batch.sparkSession, root).replace_partitions(alerts, redone)
+
+        months = sorted(history.partitions())
+        first = months.index(min(touched)) if touched else len(months)
+        redone, recent = months[first:], history.read(months[first:])
+        if first:
+            recent = recent.unionByName(closings.read([months[first - 1]]).drop("as_of"))
+        run_together(
+            spark,
+            lambda: alert_table(spark, root).replace_partitions(find_alerts(recent), redone),
+            lambda: closings.replace_partitions(_closing_readings(recent, redone), redone),
+        )
 
     readings = clean(listings, keep=["last_scraped", "source_file"]).select(
         "listing_id",
@@ -76,3 +87,17 @@ def stream_price_alerts(
 
 def _one_per_instant(readings: DataFrame) -> DataFrame:
     return latest_row(readings, ["listing_id", "last_scraped"], ["source_file"])
+
+
+def _closing_readings(readings: DataFrame, months: list[str]) -> DataFrame:
+    """Each listing's last reading ``as_of`` the end of each of the months."""
+    next_month = F.lead("month").over(Window.partitionBy("listing_id").orderBy("month"))
+    still_last = F.filter(
+        F.lit(months).cast("array<date>"),
+        lambda end: (end >= F.col("month")) & (F.isnull("until") | (end < F.col("until"))),
+    )
+    return (
+        latest_row(readings, ["listing_id", "month"], ["last_scraped"])
+        .withColumn("until", next_month)
+        .select(*readings.columns, F.explode(still_last).alias("as_of"))
+    )

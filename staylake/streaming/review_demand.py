@@ -1,7 +1,9 @@
 """Weekly review counts per district, kept current as review files arrive."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,18 +24,19 @@ def demand_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def first_arrivals(reviews: DataFrame) -> DataFrame:
-    """Each review of a stream once, in the batch that first delivers it; needs the update mode.
+    """Each review of a stream once, in the batch that first delivers it.
 
-    Unlike ``dropDuplicates``, an aggregation folds copies before the shuffle. The time of arrival
-    is that of the batch, which stays the same when the batch is run again.
+    ``dropDuplicates`` alone would send every copy of a review to one task, so each task first folds
+    its own. Spark has no expression for that on a stream.
     """
-    return (
-        reviews.where(is_complete())
-        .withColumn("arrived_at", F.current_timestamp())
-        .groupBy("review_id", "listing_id", "review_date")
-        .agg((F.min("arrived_at") == F.max("arrived_at")).alias("is_new"))
-        .where("is_new")
-    )
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    keys = reviews.where(is_complete()).select("review_id", "listing_id", "review_date")
+    return keys.mapInArrow(fold_copies, keys.schema).dropDuplicates()
 
 
 def add_reviews(
@@ -53,15 +56,20 @@ def add_reviews(
 
 
 def start_review_demand(
-    reviews: DataFrame, root: str, latest_listings: DataFrame, interval: str | None = None
+    reviews: DataFrame,
+    root: str,
+    latest_listings: Callable[[], DataFrame],
+    interval: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the weekly counts current; the stream's state lets each review through only once."""
-    districts = materialize(latest_listings.select("listing_id", "district"))
+    """Keep the weekly counts current; the stream's state lets each review through only once.
+
+    A review counts for the district that ``latest_listings`` gives when its batch is processed.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        add_reviews(demand_table(batch.sparkSession, root), batch, districts, batch_id)
+        add_reviews(demand_table(batch.sparkSession, root), batch, latest_listings(), batch_id)
 
-    writer = first_arrivals(reviews).writeStream.outputMode("update").foreachBatch(update)
+    writer = first_arrivals(reviews).writeStream.foreachBatch(update)
     return [start_query(reviews.sparkSession, writer, f"{root}/progress/weekly_reviews", interval)]
 
 
@@ -69,7 +77,8 @@ def stream_review_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream review files into weekly counts per district, counting redelivered reviews once."""
-    root = output_folder(spark, output_dir)
-    start = partial(start_review_demand, latest_listings=Lake(spark, data_dir).latest_listings())
+    lake, root = Lake(spark, data_dir), output_folder(spark, output_dir)
+    districts = materialize(lake.latest_listings().select("listing_id", "district"))
+    start = partial(start_review_demand, latest_listings=lambda: districts)
     replay(spark, data_dir, "listing_reviews", root, start)
     return demand_table(spark, root).read()

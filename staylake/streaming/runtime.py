@@ -4,12 +4,14 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staylake.operators.checkpoints import materialize
 from staylake.session import set_if_missing
+from staylake.sources.filesystem import Folder
 from staylake.sources.tables import raw_path, raw_schema, read_raw
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,27 +64,45 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, root: str, start: StartStream) -> None:
-    """Feed a stored table through a stream that has not run under ``root`` before.
+    """Feed a stored table through a stream; a rerun under the same ``root`` adds only what is new.
 
     The table's own folder serves as the inbox. It is copied only if it has too few files, or keeps
     columns in folder names. The last file goes first. Then the stream is stopped, and it resumes
     from its recorded progress with all the others, just as it does between scheduled runs.
     """
-    rows, inbox = read_raw(spark, data_dir, table), raw_path(data_dir, table)
-    files = rows.inputFiles()
-    if len(files) < REPLAY_BATCHES or "=" in files[0]:
-        inbox, rows_per_file = f"{root}/inbox/{table}", math.ceil(rows.count() / REPLAY_BATCHES)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "error")
-        files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
-
-    last_name = unquote(max(files).rpartition("/")[2])
-    only_last = re.sub(r"[^\w.-]", "?", last_name)
+    inbox, copies = raw_path(data_dir, table), f"{root}/inbox/{table}"
+    files = _describe_files(spark, inbox)
+    if files.number < REPLAY_BATCHES or files.partitioned or Folder(spark, copies).names():
+        _copy_new_rows(read_raw(spark, data_dir, table), copies)
+        inbox, files = copies, _describe_files(spark, copies)
+
+    only_last = re.sub(r"[^\w.-]", "?", files.last.rpartition("/")[2])
     await_all(start(read_inbox(spark, inbox, table, pattern=only_last), root))
 
-    files_per_batch = math.ceil((len(files) - 1) / (REPLAY_BATCHES - 1))
+    files_per_batch = math.ceil((files.number - 1) / (REPLAY_BATCHES - 1))
     await_all(start(read_inbox(spark, inbox, table, files_per_batch), root))
 
 
+def _describe_files(spark: SparkSession, table_path: str) -> Row:
+    """The ``number`` of a table's files, the ``last`` path, and whether it is ``partitioned``."""
+    below_root = F.substr("path", F.lit(len(Folder(spark, table_path).address()) + 1))
+    files = spark.read.load(table_path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(
+        F.count("*").alias("number"),
+        F.max("path").alias("last"),
+        F.bool_or(below_root.rlike("=.*/")).alias("partitioned"),
+    ).first()
+
+
+def _copy_new_rows(rows: DataFrame, inbox: str) -> None:
+    """Deliver, in a few files, the rows that the inbox does not hold yet."""
+    if Folder(rows.sparkSession, inbox).names():
+        delivered = rows.sparkSession.read.schema(rows.schema).parquet(inbox)
+        rows = materialize(rows.exceptAll(delivered))
+    rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a query copies as it starts, where the session has no choice of its own.

@@ -16,7 +16,7 @@ from staylake.streaming.runtime import await_all, read_inbox
 def _start_review_demand(
     reviews: DataFrame, root: str, interval: str | None
 ) -> list[StreamingQuery]:
-    latest_listings = Lake(reviews.sparkSession, root).latest_listings()
+    latest_listings = Lake(reviews.sparkSession, root).latest_listings
     return start_review_demand(reviews, root, latest_listings, interval)
 
 

@@ -7,10 +7,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staylake.streaming import price_alerts
 from staylake.streaming.archives import live_loader
 from staylake.streaming.availability import availability_table
 from staylake.streaming.cleaning import cleaning_report, stream_clean_listings
-from staylake.streaming.price_alerts import alert_table
+from staylake.streaming.price_alerts import alert_table, find_alerts
 from staylake.streaming.rain_spells import spell_table
 from staylake.streaming.review_demand import add_reviews, demand_table
 from staylake.streaming.runtime import await_all, read_inbox, start_query
@@ -71,10 +72,10 @@ def test_each_row_is_cleaned_or_quarantined_once(spark, lake, deliver):
 
 def test_a_table_of_many_files_is_replayed_in_place_whatever_their_age(spark, tmp_path, lake):
     for number in range(5):
-        path = tmp_path / f"raw/listings.parquet/part [{number}].parquet"
+        path = tmp_path / f"day=1/listings.parquet/part [{number}].parquet"
         write_rows(path, "listings", [listing(number)])
         os.utime(path, (0, number * 10**8))
-    report = stream_clean_listings(spark, str(tmp_path / "raw"), lake)
+    report = stream_clean_listings(spark, str(tmp_path / "day=1"), lake)
 
     assert values_of(report, "clean_rows", "listings") == [(5, 5)]
     assert len(list(tmp_path.glob("lake/progress/clean_listings/commits/[0-9]"))) == 3
@@ -169,3 +170,40 @@ def test_a_failing_query_stops_the_one_that_would_run_forever(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="out of order"):
         await_all(queries)
     assert not any(query.isActive for query in queries)
+
+
+@pytest.mark.parametrize("file", ["listings.parquet", "listings.parquet/feed=main/0.parquet"])
+def test_a_replay_can_be_run_again_into_its_folder(spark, tmp_path, lake, file):
+    for rows in (4, 4, 6):
+        write_rows(tmp_path / "raw" / file, "listings", map(listing, range(rows)))
+        report = stream_clean_listings(spark, str(tmp_path / "raw"), lake)
+        assert values_of(report, "clean_rows") == [(rows,)]
+
+
+def test_a_batch_of_readings_does_not_read_earlier_months(spark, lake, deliver, monkeypatch):
+    deliver("price_alerts", listing(1, "2024-01-06"), listing(2, "2024-02-03"))
+    months = set()
+
+    def find_and_note(readings):
+        months.update(path.split("/")[-2] for path in readings.inputFiles() if lake in path)
+        return find_alerts(readings)
+
+    monkeypatch.setattr(price_alerts, "find_alerts", find_and_note)
+    deliver("price_alerts", listing(1, "2024-05-04", price="$300"))
+    assert values_of(alert_table(spark, lake).read(), "previous_price", "price") == [(100, 300)]
+    assert months == {"month=2024-05-01", "as_of=2024-02-01"}
+
+
+def test_a_running_stream_learns_of_new_listings(spark, tmp_path, lake):
+    (tmp_path / "inbox").mkdir()
+    reviews = read_inbox(spark, str(tmp_path / "inbox"), "listing_reviews")
+    write_tables(tmp_path / "lake")
+    [query] = STREAMS["review_demand"][1](reviews, lake, "100 milliseconds")
+    try:
+        write_tables(tmp_path / "lake", listings=[listing(1, neighbourhood_group_cleansed="Mitte")])
+        write_rows(tmp_path / "delivery.parquet", "listing_reviews", [review(1, "2024-07-06")])
+        (tmp_path / "delivery.parquet").rename(tmp_path / "inbox/0.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(demand_table(spark, lake).read(), "district") == [("Mitte",)]
