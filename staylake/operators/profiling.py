@@ -32,6 +32,14 @@ def require_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return table
 
 
+def require_one_match(facts: DataFrame, dimension: DataFrame, key: list[str]) -> None:
+    """Fail, naming the key, unless each key of the facts that has no null finds exactly one row."""
+    used = facts.select(*key).dropna().distinct()
+    unique = dimension.groupBy(*key).count().where(F.col("count") == 1)
+    if offender := used.join(unique, key, "anti").first():
+        raise DataQualityError(f"No single dimension row for {offender.asDict()}")
+
+
 def stage_counts(rows: DataFrame, keys: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
     """Per group, the rows that each of a series of filters keeps and drops, in one pass."""
     survivors = accumulate(stages.values(), and_)

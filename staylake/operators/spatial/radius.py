@@ -21,17 +21,22 @@ def cell_km_at(level: Column) -> Column:
 
 
 def within_radius(
-    points: DataFrame, places: DataFrame, radius_km: float, how: str = "inner"
+    points: DataFrame,
+    places: DataFrame,
+    radius_km: float,
+    how: str = "inner",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with the places at most the radius away, and add their ``distance_km``.
 
     The join is "inner" or "left", and the coordinates in the result are the point's. Only the
     places are repeated, so they should be the smaller side. If they are few enough to broadcast,
-    the points keep their partitioning and the pairs can be aggregated without a shuffle.
+    the points keep their partitioning and the pairs can be aggregated without a shuffle. A pair
+    must also be equal in the columns ``by``.
     """
     cell_km = radius_km / 2
     circles = _circle_cells(places, radius_km, cell_km)
-    return _points_in_circles(with_cell(points, cell_km), circles, ["cell"], how)
+    return _points_in_circles(with_cell(points, cell_km), circles, [*by, "cell"], how)
 
 
 def within_own_radius(centres: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
