@@ -14,10 +14,10 @@ JOB_PACKAGES = ("staylake.plans", "staylake.streaming")
 
 
 @cache
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: tuple[str, ...] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that can be called with just ``spark`` and ``data_dir``, by name."""
     found = {}
-    for package in map(import_module, JOB_PACKAGES):
+    for package in map(import_module, packages):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(entry.name), _is_job):
                 if function.__module__ == entry.name and not name.startswith("_"):

@@ -6,26 +6,26 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from staylake.catalog import jobs
+from staylake.catalog import JOB_PACKAGES, jobs
 from staylake.session import build_session
 from staylake.streaming.watch import STREAMS, watch
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out a command line; without arguments, that of the process."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, packages: tuple[str, ...] = JOB_PACKAGES) -> None:
+    """Carry out a command line, by default that of the process, with the jobs of some packages."""
+    options = _parser(packages).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staylake").setLevel(logging.INFO)
     options.command(options)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in jobs().items():
+    for name, job in options.jobs.items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    job, parameters = jobs()[options.job], dict(options.parameters)
+    job, parameters = options.jobs[options.job], dict(options.parameters)
     if options.output_dir:
         parameters["output_dir"] = options.output_dir
     accepted = list(inspect.signature(job).parameters)[2:]
@@ -45,14 +45,15 @@ def _watch_inbox(options: argparse.Namespace) -> None:
     watch(spark, options.stream, options.inbox, options.lake, options.every, options.batch_files)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: tuple[str, ...]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staylake", description=__doc__)
+    parser.set_defaults(jobs=jobs(packages))
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=jobs(packages), metavar="JOB")
     run.add_argument("data_dir", help="folder with the raw tables or a built lake")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE")
     run.add_argument("--output-dir", help="folder for the tables that the job maintains")
