@@ -6,8 +6,11 @@ are hashed into segments. Finding that a segment differs between two sets proves
 and finding that it still differs after any one deletion proves two. So a set that probes segments
 worth H + 1 differences meets all its partners, and it is free to choose the cheapest probes.
 
-Groups of copies never turn into all their pairs. Equal sets are reduced to one, and near copies
-are first verified against one central member, whose star then has a single entry in the index.
+Groups of copies never turn into all their pairs. Equal sets are reduced to one. A crowd of near
+copies is compared with one central member, its hub. Those that are similar to it form the core and
+need no further comparison among themselves; those that come close form the fringe. Core and fringe
+each have a single entry in a list, and their visitors are verified by matrix products.
+
 Shingles are compared by their 64-bit hashes.
 """
 
@@ -21,19 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import Lists, batch_bites, mix, offsets_of, row_ranges, shingle_sets, spread
+from staylake.llm.arrays import Lists, batch_bites, mix, offsets_of, row_ranges, shingle_sets
 from staylake.llm.corpus import whole_times
-from staylake.llm.steps import least_reachable, settle
+from staylake.llm.steps import in_tiles, least_reachable, settle
+from staylake.operators.components import least_connected
 from staylake.operators.joins import attach
 
 DIGEST = ["size", "digest", "check"]
 SUMMARY_SCHEMA = "id bigint, size bigint, digest bigint, check bigint"
+SET_SCHEMA = f"{SUMMARY_SCHEMA}, shingles array<bigint>"
 
 SHINGLES_PER_BITE = 1 << 17
 
 # Up to this many sets with one segment in common are simply compared with one another.
 CROWD = 4
 
+# A set with more shingles than this takes the room of several in a block.
+USUAL_SIZE = 4096
+
 
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, sets_per_block: int = 128
@@ -41,8 +49,8 @@ def near_duplicate_classes(
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     A to Z count as lower case. A text with fewer words is one shingle; a null or blank text has
-    none and links with nothing. ``sets_per_block`` bounds how much of a star one task compares
-    with, and has no effect on the result.
+    none and links with nothing. ``sets_per_block`` bounds how much of a crowd one task compares,
+    and has no effect on the result.
 
     Returns one row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that links lead
     to, its own included) and ``kept``, which is true for one document of each component. Rows
@@ -69,7 +77,7 @@ def near_duplicate_classes(
     contenders = _contenders(docs, originals, least, shingle_words)
     sets = settle(
         attach(docs, contenders, ["id"])
-        .mapInArrow(partial(describe, with_shingles=True), f"{SUMMARY_SCHEMA}, shingles array<long>")
+        .mapInArrow(partial(describe, with_shingles=True), SET_SCHEMA)
         .repartition("id")
         .groupBy("id")
         .agg(F.max_by("shingles", F.struct(*DIGEST)).alias("shingles"))
@@ -142,41 +150,70 @@ def _contenders(
 def _links(sets: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
     """Enough verified links to connect exactly what all similar pairs connect."""
     entries = _shared_entries(sets, least)
-    stars = settle(_stars(entries, sets, least))
+    crowds = settle(_crowds(entries, sets, least))
 
-    def with_star(rows: DataFrame) -> DataFrame:
-        joined = rows.join(stars.hint("merge"), "id", "left")
-        return joined.withColumn("star", F.coalesce("star", "id"))
+    def grouped(rows: DataFrame) -> DataFrame:
+        """Add ``hub`` and ``core``. A set outside all crowds is its own hub, with a null core."""
+        joined = rows.join(crowds.hint("merge"), "id", "left")
+        return joined.withColumn("hub", F.coalesce("hub", "id"))
 
     index = settle(
-        with_star(entries.where(F.col("size") <= F.col("band")))
-        .groupBy("signature", "whole", F.col("star").alias("visited"))
+        grouped(entries.where(F.col("size") <= F.col("band")))
+        .groupBy("signature", "whole", F.col("hub").alias("host"), F.col("core").alias("in_core"))
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
+    tied_to_hubs = F.coalesce("core", F.lit(True)) & F.coalesce("in_core", F.lit(True))
     visits = settle(
-        settle(with_star(_cheapest_probes(entries, least)))
+        settle(grouped(_cheapest_probes(entries, least)))
         .join(index.hint("merge"), ["signature", "whole"])
-        .where((F.col("star") != F.col("visited")) & (F.col("smallest") <= F.col("size")))
+        .where((F.col("hub") != F.col("host")) | ~tied_to_hubs)
+        .where(F.col("smallest") <= F.col("size"))
         .where(_at_least(F.col("largest"), least, F.col("size")))
-        .select("id", F.col("visited").alias("star"))
+        .select("id", F.col("host").alias("hub"), F.col("in_core").alias("core"))
         .distinct()
+        .join(sets.hint("merge"), "id")
     )
+    with_loners = (
+        visits.where(F.isnull("core"))
+        .join(sets.toDF("hub", "others").hint("merge"), "hub")
+        .where(_similar(least))
+    )
+
+    def blocked(rows: DataFrame) -> DataFrame:
+        load = F.greatest(F.size("shingles") / USUAL_SIZE, F.lit(1)) / sets_per_block
+        return rows.withColumns({"load": load, "draw": F.xxhash64("id")})
 
-    blocks = stars.groupBy("star").agg(F.ceil(F.count("*") / sets_per_block).alias("blocks"))
-    count = F.coalesce("blocks", F.lit(1))
-    hosts = attach(settle(with_star(sets)), blocks, ["star"], "left").select(
-        "star", F.pmod(F.xxhash64("id"), count).alias("block"), F.col("shingles").alias("others")
+    members = settle(sets.join(crowds.hint("merge"), "id"))
+    with_crowds = in_tiles(blocked(visits), blocked(members), ["hub", "core"]).applyInArrow(
+        lambda visitors, hosts: _verify_tile(visitors, hosts, least), "one bigint, other bigint"
     )
-    visitors = (
-        attach(visits, blocks, ["star"], "left")
-        .join(sets.hint("merge"), "id")
-        .select("id", "star", "shingles", F.explode(F.sequence(F.lit(0), count - 1)).alias("block"))
+    with_hubs = crowds.where("core").select("id", "hub")
+    return with_crowds.union(with_hubs).union(with_loners.select("id", "hub"))
+
+
+def _verify_tile(visitors: pa.Table, hosts: pa.Table, least: Fraction) -> pa.Table:
+    """Count what each visitor shares with each host, and return a spanning forest of the links."""
+    both = pa.concat_tables([visitors, hosts], promote_options="default")
+    sizes = pc.list_value_length(both["shingles"]).to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(both)), sizes)
+    _, shingle, holders = np.unique(
+        pc.list_flatten(both["shingles"]).to_numpy(), return_inverse=True, return_counts=True
     )
-    same_block = (visitors["star"] == F.col("host_star")) & (visitors["block"] == F.col("host_block"))
-    hosts = hosts.toDF("host_star", "host_block", "others").hint("merge")
-    # The semi join stops at the first member of a block that is similar.
-    joining = visitors.join(hosts, same_block & _similar(least), "semi")
-    return stars.union(joining.select("id", "star")).toDF("one", "other")
+    is_shared = holders > 1
+    row, column = row[is_shared[shingle]], (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]]
+
+    shared = np.zeros((len(visitors), len(hosts)), np.int64)
+    for first in range(0, np.count_nonzero(is_shared), USUAL_SIZE):
+        inside = (column >= first) & (column < first + USUAL_SIZE)
+        holds = np.zeros((len(both), column[inside].max() - first + 1), np.float32)
+        holds[row[inside], column[inside] - first] = 1
+        shared += (holds[: len(visitors)] @ holds[len(visitors) :].T).astype(np.int64)
+
+    union = np.add.outer(sizes[: len(visitors)], sizes[len(visitors) :]) - shared
+    visitor, host = np.nonzero(shared * least.denominator >= union * least.numerator)
+    roots = least_connected(len(both), np.stack([visitor, host + len(visitors)]))
+    linked = np.flatnonzero(roots != np.arange(len(both)))
+    return pa.table({"one": both["id"].take(linked), "other": both["id"].take(roots[linked])})
 
 
 def _shared_entries(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -236,8 +273,8 @@ def _entries_in_band(batch: pa.RecordBatch, band: int, least: Fraction) -> pa.Re
     )
 
 
-def _stars(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Tie each member of a crowd to a ``star``: a central set that is verified to be similar.
+def _crowds(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The ``hub`` of each member of a crowd, and whether it is in the ``core`` or the fringe.
 
     Every crowded segment names the holder whose segments are the most widely shared. A set tries
     the one that most of its segments name.
@@ -247,19 +284,18 @@ def _stars(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     named = settle(
         crowded.withColumn("rank", F.struct((-centrality).alias("remoteness"), "size", "id"))
         .groupBy("signature")
-        .agg(F.min("rank")["id"].alias("star"))
+        .agg(F.min("rank")["id"].alias("hub"))
     )
     choices = settle(
         crowded.join(named.hint("merge"), "signature")
         .groupBy("id")
-        .agg(F.mode("star", deterministic=True).alias("star"))
-        .where(F.col("id") != F.col("star"))
+        .agg(F.mode("hub", deterministic=True).alias("hub"))
     )
     return (
         choices.join(sets.hint("merge"), "id")
-        .join(sets.toDF("star", "others").hint("merge"), "star")
-        .where(_similar(least))
-        .select("id", "star")
+        .join(sets.toDF("hub", "others").hint("merge"), "hub")
+        .where(_similar(least**4))
+        .select("id", "hub", _similar(least).alias("core"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.checkpoints import materialize
@@ -63,6 +63,32 @@ def prefix_scan(
     )
 
 
+def in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasCogroupedOps:
+    """Bring the rows of each key on both sides together, in tiles of bounded size.
+
+    A row's ``load`` is the share of a tile that it fills, and ``draw`` is a hash of the row. Where
+    a side of a key overfills a tile, it is dealt into parts, and each meets all of the other side.
+    Both sides are read twice.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.sum("load")).alias(name))
+
+    layout = settle(parts(left, "left_part").join(parts(right, "right_part"), keys))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        tiled = (
+            attach(rows, layout, keys)
+            .withColumn(own, F.pmod("draw", own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("load", "draw")
+        )
+        # Naming the columns anew lets both sides stem from one table.
+        return tiled.toDF(*tiled.columns).groupBy(*keys, "left_part", "right_part")
+
+    return dealt(left, "left_part", "right_part").cogroup(dealt(right, "right_part", "left_part"))
+
+
 def least_reachable(links: DataFrame) -> DataFrame:
     """Give each ``id`` at an end of the links (``one``, ``other``) its ``component_id``.
 

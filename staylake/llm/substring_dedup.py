@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import batch_bites, offsets_of, run_hashes, split_words, spread
 from staylake.llm.corpus import KEY, keyed, let, word_count, words_with_spacing
-from staylake.llm.steps import settle
-from staylake.operators.joins import attach
+from staylake.llm.steps import in_tiles, settle
 
 # The automata spell words as code points from here on, clear of the surrogates.
 FIRST_LETTER = 0x10000
@@ -82,7 +81,8 @@ def shared_segments(docs: DataFrame, window: int) -> DataFrame:
     )
     segments = settle(
         docs.join(wanted.hint("merge"), KEY).mapInArrow(
-            _cut_segments, "doc bigint, variant int, anchor bigint, start int, lead int, text string"
+            _cut_segments,
+            "doc bigint, variant int, anchor bigint, start int, lead int, text string"
         )
     )
     # Stored rows are always read in the same order, so a retried task numbers them alike.
@@ -191,45 +191,27 @@ def _locate(
     phrases_per_automaton: int,
     segments_per_scan: int,
 ) -> DataFrame:
-    """Bring the phrases and segments of each shard together, and scan the latter.
-
-    A shard with too many of either, as a very common passage makes it, is cut into parts of its
-    phrases and slices of its segments. Each slice then meets each part.
-    """
-    shards = 2 * phrases.count() // phrases_per_automaton
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(shards, 8 * _partitions(phrases))))
-    phrases, segments = phrases.withColumn("shard", shard), segments.withColumn("shard", shard)
-
-    def pieces(rows: DataFrame, capacity: int, name: str) -> DataFrame:
-        return rows.groupBy("shard").agg(F.ceil(F.count("*") / capacity).alias(name))
-
-    layout = settle(
-        pieces(phrases, phrases_per_automaton, "parts").join(
-            pieces(segments, segments_per_scan, "slices"), "shard"
+    """Scan the segments of each shard for its phrases; a very common passage takes many tiles."""
+    least_shards = 8 * int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(2 * phrases.count() // phrases_per_automaton, least_shards)
+
+    def sharded(rows: DataFrame, capacity: int, *columns: str) -> DataFrame:
+        return rows.select(
+            *columns,
+            F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"),
+            F.lit(1 / capacity).alias("load"),
+            F.xxhash64(*columns).alias("draw"),
         )
-    )
 
-    def dealt(rows: DataFrame, draw: Column, own: str, other: str):
-        return (
-            attach(rows, layout, ["shard"])
-            .withColumn(own, F.pmod(draw, F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .drop("anchor", "segment", "lead")
-            .groupBy("shard", "parts", "slices")
-        )
-
-    return (
-        dealt(phrases, F.xxhash64("text"), "parts", "slices")
-        .cogroup(dealt(segments, F.xxhash64("segment"), "slices", "parts"))
-        .applyInArrow(
-            lambda part, slice_: _scan(part, slice_, window),
-            "doc bigint, variant int, start int, end int",
-        )
+    tiles = in_tiles(
+        sharded(phrases, phrases_per_automaton, "text", "first_doc"),
+        sharded(segments, segments_per_scan, *KEY, "start", "text"),
+        ["shard"],
+    )
+    return tiles.applyInArrow(
+        lambda own_phrases, own_segments: _scan(own_phrases, own_segments, window),
+        "doc bigint, variant int, start int, end int",
     )
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _scan(phrases: pa.Table, segments: pa.Table, window: int) -> pa.Table:
