@@ -3,18 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.operators.profiling import require_key
 from staylake.plans.gold.dashboard import summarize_districts
 from staylake.plans.lake import Lake
 from staylake.plans.silver import calendar, listings, reviews
 from staylake.plans.silver.layer import PUBLISHERS
-from staylake.plans.silver.snapshots import of_snapshots, with_snapshot_date
+from staylake.plans.silver.snapshots import take_in_changes, with_snapshot_date
 from staylake.plans.silver.storage import SOURCES, raw_stamps, silver_table
 from staylake.session import output_folder, run_together
 from staylake.sources.tables import read_raw, write_table
-from staylake.sources.versioned import NULL_PARTITION, Stamps, VersionedTable
+from staylake.sources.versioned import Partitions, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
 SUMMARY_KEYS = {"listings": listings.KEY, "calendar": calendar.KEY, "reviews": reviews.KEY}
@@ -65,22 +64,10 @@ def gold_area_summary(
 
 
 def _load_bronze(bronze: VersionedTable, raw: DataFrame) -> None:
-    """Copy the snapshots whose raw files have changed. One that has left the raw table stays."""
-    stamps = _snapshot_stamps(raw)
-    snapshots = bronze.behind("raw", stamps) & stamps.keys()
-    if snapshots or not bronze.exists():
-        changed = raw if snapshots == stamps.keys() else of_snapshots(raw, snapshots)
-        bronze.replace_partitions(with_snapshot_date(changed), snapshots)
-        bronze.caught_up("raw", stamps)
-
-
-def _snapshot_stamps(raw: DataFrame) -> Stamps:
-    """Per snapshot, a hash of the files that hold its rows. This reads only ``source_file``."""
-    details = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
-    files = raw.select("source_file", *details).distinct()
-    snapshot = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(NULL_PARTITION))
-    stamp = F.hex(F.bit_xor(F.xxhash64(*files.columns)))
-    return dict(with_snapshot_date(files).groupBy(snapshot).agg(stamp).collect())
+    def copy(rows: DataFrame, snapshots: Partitions) -> None:
+        bronze.replace_partitions(with_snapshot_date(rows), snapshots)
+
+    take_in_changes(bronze, raw, copy)
 
 
 def _check_new_keys(table: VersionedTable, key: list[str]) -> None:

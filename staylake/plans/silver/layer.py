@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.plans.silver import calendar, listings, places, reviews, weather
-from staylake.plans.silver.storage import publish_source, set_aside_table
+from staylake.plans.silver.snapshots import take_in_changes
+from staylake.plans.silver.storage import SOURCES, raw_stamps, set_aside_table, silver_table, spread
 from staylake.session import output_folder, run_together
+from staylake.sources.tables import read_raw
+from staylake.sources.versioned import VersionedTable
 
 PUBLISHERS = {
     "listings": listings.publish_listings,
@@ -23,12 +26,13 @@ def build_silver_layer(
 ) -> DataFrame:
     """Publish the five silver tables, and count the rows stored and set aside for each reason.
 
-    A raw row that was delivered several times is set aside once.
+    A rerun takes in only the raw tables, and of those only the snapshots, that have changed. A raw
+    row that was delivered several times is set aside once.
     """
     root = output_folder(spark, output_dir)
 
     def publish(name: str) -> DataFrame:
-        rows = publish_source(spark, data_dir, name, root, PUBLISHERS[name]).read()
+        rows = _brought_up_to_date(spark, data_dir, name, root).read()
         usable = reviews.usable_reviews(rows) if name == "reviews" else rows
         stored = usable.select(F.lit("stored").alias("outcome"))
         set_aside = set_aside_table(spark, root, name).read().select("reason")
@@ -40,3 +44,16 @@ def build_silver_layer(
         .groupBy("table_name", "outcome")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def _brought_up_to_date(spark: SparkSession, data_dir: str, name: str, root: str) -> VersionedTable:
+    table, stamps = silver_table(spark, root, name), raw_stamps(spark, data_dir, name)
+    if stamps and not table.behind("raw", stamps):
+        return table
+    raw, publish = read_raw(spark, data_dir, SOURCES[name]), PUBLISHERS[name]
+    if "source_file" in raw.columns:
+        take_in_changes(table, raw, lambda rows, _: publish(spread(rows, name), root))
+    else:
+        publish(spread(raw, name), root)
+    table.caught_up("raw", stamps)
+    return table

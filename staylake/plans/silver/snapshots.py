@@ -1,10 +1,12 @@
-"""Snapshot dates and their order."""
+"""Snapshot dates, their order, and which of them have changed."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.file_names import date_of_file
-from staylake.sources.versioned import NULL_PARTITION, Partitions
+from staylake.sources.versioned import NULL_PARTITION, Partitions, VersionedTable
 
 
 def with_snapshot_date(rows: DataFrame) -> DataFrame:
@@ -34,6 +36,25 @@ def of_snapshots(raw: DataFrame, snapshots: Partitions) -> DataFrame:
     return raw.where(is_listed & (name >= min(dates, default="")))
 
 
+def take_in_changes(
+    table: VersionedTable, raw: DataFrame, load: Callable[[DataFrame, Partitions], object]
+) -> None:
+    """Load the snapshots of a scanned raw table whose files have changed since the last time.
+
+    Finding them reads only ``source_file``. A snapshot that has left the raw table is left alone.
+    """
+    details = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    files = raw.select("source_file", *details).distinct()
+    snapshot = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(NULL_PARTITION))
+    stamp = F.hex(F.bit_xor(F.xxhash64(*files.columns)))
+    stamps = dict(with_snapshot_date(files).groupBy(snapshot).agg(stamp).collect())
+
+    changed = table.behind("raw snapshots", stamps) & stamps.keys()
+    if changed or not table.exists():
+        load(raw if changed == stamps.keys() else of_snapshots(raw, changed), changed)
+        table.caught_up("raw snapshots", stamps)
+
+
 def with_adjacent_snapshots(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``previous_snapshot`` and ``next_snapshot``, the neighbours among the table's dates.
 

@@ -32,7 +32,11 @@ PARTITION_COLUMNS = {
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw rows that the silver table of that name is made from."""
-    rows = read_raw(spark, data_dir, SOURCES[name])
+    return spread(read_raw(spark, data_dir, SOURCES[name]), name)
+
+
+def spread(rows: DataFrame, name: str) -> DataFrame:
+    """The raw rows of a silver table, dealt to all cores if one task would have too much work."""
     return spread_single_split(rows, SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
 
 

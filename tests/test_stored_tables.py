@@ -21,6 +21,7 @@ from staylake.plans.silver.storage import read_source, set_aside_table, silver_t
 from staylake.plans.silver.weather import publish_weather
 from staylake.sources.export import export_evenly
 from staylake.sources.filesystem import Folder
+from staylake.sources.tables import inherit_tables
 from staylake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support import (
     assert_same_rows,
@@ -236,6 +237,20 @@ def test_a_delivery_leaves_the_other_snapshots_of_all_layers_alone(spark, tmp_pa
     assert [table.version() for table in tables] == versions
 
 
+def test_rebuilding_the_silver_layer_takes_in_only_the_new_snapshot(spark, tmp_path):
+    lake = write_tables(tmp_path / "lake")
+    data_dir = str(tmp_path / "deliveries")
+    inherit_tables(spark, data_dir, lake)
+    table, july_files = silver_table(spark, lake, "listings"), []
+    for snapshot in (JULY, AUGUST):
+        path = tmp_path / f"deliveries/listings.parquet/{snapshot}.parquet"
+        write_rows(path, "listings", [listing(1, snapshot)])
+        counts = build_silver_layer(spark, data_dir, lake)
+        july_files.append(files_of(table, JULY))
+    assert values_of(counts) == [("listings", "stored", 2)]
+    assert july_files[0] == july_files[1]
+
+
 def test_a_redelivered_review_rewrites_only_the_partition_that_held_it(spark, tmp_path):
     def publish(*rows: dict) -> VersionedTable:
         return publish_reviews(raw_table(spark, "listing_reviews", rows), str(tmp_path))
