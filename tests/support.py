@@ -149,8 +149,8 @@ def read_rows(folder: Path | str, table: str) -> list[dict]:
 def run_sql(folder: Path | str, query: str) -> pa.Table:
     """Run a DuckDB query over the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in RAW_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
