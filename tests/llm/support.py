@@ -3,12 +3,10 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.catalog import plain_sql
 from tests.support import table_of
 
 # Names that the operators use for columns of their own.
@@ -65,13 +63,6 @@ def stored_texts(folder: str) -> dict[int, str]:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-def stated_rows(folder: str, name: str) -> list[dict]:
-    """The rows that the plain SQL of that name gives on the documents in a folder."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        return connection.sql(plain_sql(name)).to_arrow_table().to_pylist()
-
-
 def runs_python(table: DataFrame) -> bool:
     plan = table._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Arrow", "Pandas"))

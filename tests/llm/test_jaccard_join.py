@@ -8,8 +8,15 @@ import pytest
 
 from staylake.llm.jaccard_join import near_duplicate_classes
 from staylake.llm.queries import ngram_jaccard_join
-from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, stated_rows
-from tests.support import assert_same_rows, connected_groups, rows_of, values_of, with_tiny_limits
+from tests.llm.support import ODD_ROWS, documents, made_up_words, prose
+from tests.support import (
+    assert_same_rows,
+    connected_groups,
+    rows_of,
+    stated_rows,
+    values_of,
+    with_tiny_limits,
+)
 
 
 def all_pairs(texts: dict[int, str], threshold: float, length: int) -> list[tuple]:

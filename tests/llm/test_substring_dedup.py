@@ -4,8 +4,8 @@ import pytest
 
 from staylake.llm.queries import substring_dedup
 from staylake.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, stated_rows
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.llm.support import ODD_ROWS, documents, made_up_words, prose
+from tests.support import assert_same_rows, rows_of, stated_rows, values_of
 
 
 def by_every_window(rows: list[tuple], window: int) -> list[dict]:
