@@ -9,7 +9,7 @@ worth H + 1 differences meets all its partners, and it is free to choose the che
 Groups of copies never turn into all their pairs. Equal sets are reduced to one. A crowd of near
 copies is compared with one central member, its hub. Those that are similar to it form the core and
 need no further comparison among themselves; those that come close form the fringe. Core and fringe
-each have a single entry in a list, and their visitors are verified by matrix products.
+each probe and are indexed as one, and groups that meet are verified by matrix products.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -40,11 +40,11 @@ SHINGLES_PER_BITE = 1 << 17
 CROWD = 4
 
 # A set with more shingles than this takes the room of several in a block.
-USUAL_SIZE = 4096
+USUAL_SIZE = 2048
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, sets_per_block: int = 128
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, sets_per_block: int = 512
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -150,45 +150,59 @@ def _contenders(
 def _links(sets: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
     """Enough verified links to connect exactly what all similar pairs connect."""
     entries = _shared_entries(sets, least)
-    crowds = settle(_crowds(entries, sets, least))
+    crowds = _crowds(entries, sets, least)
 
     def grouped(rows: DataFrame) -> DataFrame:
-        """Add ``hub`` and ``core``. A set outside all crowds is its own hub, with a null core."""
+        alone = _group(F.lit(1), F.col("id"), F.lit(True))
         joined = rows.join(crowds.hint("merge"), "id", "left")
-        return joined.withColumn("hub", F.coalesce("hub", "id"))
-
-    index = settle(
-        grouped(entries.where(F.col("size") <= F.col("band")))
-        .groupBy("signature", "whole", F.col("hub").alias("host"), F.col("core").alias("in_core"))
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    )
-    tied_to_hubs = F.coalesce("core", F.lit(True)) & F.coalesce("in_core", F.lit(True))
-    visits = settle(
-        settle(grouped(_cheapest_probes(entries, least)))
+        return joined.withColumn("group", F.coalesce("group", alone))
+
+    def lists(rows: DataFrame, side: str) -> DataFrame:
+        by_group = grouped(rows).groupBy("signature", "whole", "group")
+        sizes = by_group.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        entry = F.struct("group", "smallest", "largest").alias(side)
+        return settle(sizes.select("signature", "whole", entry))
+
+    one, other = F.col("probe.group"), F.col("indexed.group")
+    index = lists(entries.where(F.col("size") <= F.col("band")), "indexed")
+    meetings = (
+        lists(_cheapest_probes(entries, least), "probe")
         .join(index.hint("merge"), ["signature", "whole"])
-        .where((F.col("hub") != F.col("host")) | ~tied_to_hubs)
-        .where(F.col("smallest") <= F.col("size"))
-        .where(_at_least(F.col("largest"), least, F.col("size")))
-        .select("id", F.col("host").alias("hub"), F.col("in_core").alias("core"))
+        .where((one["hub"] != other["hub"]) | ~one["core"] | ~other["core"])
+        .where(F.col("indexed.smallest") <= F.col("probe.largest"))
+        .where(_at_least(F.col("indexed.largest"), least, F.col("probe.smallest")))
+        .select(F.least(one, other).alias("group"), F.greatest(one, other).alias("host"))
         .distinct()
-        .join(sets.hint("merge"), "id")
-    )
-    with_loners = (
-        visits.where(F.isnull("core"))
-        .join(sets.toDF("hub", "others").hint("merge"), "hub")
-        .where(_similar(least))
     )
+    with_hubs = crowds.where("group.core").select("id", "group.hub")
+    return _verify(meetings, settle(grouped(sets)), least, sets_per_block).union(with_hubs)
+
+
+def _group(members: Column, hub: Column, core: Column) -> Column:
+    """The core or the fringe of a hub. Groups are ordered by their number of members."""
+    return F.struct(members.cast("bigint").alias("members"), hub.alias("hub"), core.alias("core"))
+
+
+def _verify(
+    meetings: DataFrame, members: DataFrame, least: Fraction, sets_per_block: int
+) -> DataFrame:
+    """Send the members of the smaller ``group`` of each meeting to the ``host``, and compare."""
+    visitors = settle(meetings.join(members.hint("merge"), "group").drop("group"))
+    hosts = members.withColumnRenamed("group", "host")
+    is_single = F.col("host.members") == 1
+    singles = hosts.where(is_single).withColumnsRenamed({"id": "other", "shingles": "others"})
+    with_singles = visitors.join(singles.hint("merge"), "host").where(_similar(least))
 
     def blocked(rows: DataFrame) -> DataFrame:
         load = F.greatest(F.size("shingles") / USUAL_SIZE, F.lit(1)) / sets_per_block
-        return rows.withColumns({"load": load, "draw": F.xxhash64("id")})
+        return rows.where(~is_single).select(
+            "host.*", "id", "shingles", load.alias("load"), F.xxhash64("id").alias("draw")
+        )
 
-    members = settle(sets.join(crowds.hint("merge"), "id"))
-    with_crowds = in_tiles(blocked(visits), blocked(members), ["hub", "core"]).applyInArrow(
-        lambda visitors, hosts: _verify_tile(visitors, hosts, least), "one bigint, other bigint"
+    with_crowds = in_tiles(blocked(visitors), blocked(hosts), ["hub", "core"]).applyInArrow(
+        lambda guests, own: _verify_tile(guests, own, least), "one bigint, other bigint"
     )
-    with_hubs = crowds.where("core").select("id", "hub")
-    return with_crowds.union(with_hubs).union(with_loners.select("id", "hub"))
+    return with_crowds.union(with_singles.select("id", "other"))
 
 
 def _verify_tile(visitors: pa.Table, hosts: pa.Table, least: Fraction) -> pa.Table:
@@ -274,7 +288,7 @@ def _entries_in_band(batch: pa.RecordBatch, band: int, least: Fraction) -> pa.Re
 
 
 def _crowds(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ``hub`` of each member of a crowd, and whether it is in the ``core`` or the fringe.
+    """Store the ``group`` of each set that is in the core or the fringe of a hub.
 
     Every crowded segment names the holder whose segments are the most widely shared. A set tries
     the one that most of its segments name.
@@ -291,12 +305,15 @@ def _crowds(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         .groupBy("id")
         .agg(F.mode("hub", deterministic=True).alias("hub"))
     )
-    return (
+    placed = settle(
         choices.join(sets.hint("merge"), "id")
         .join(sets.toDF("hub", "others").hint("merge"), "hub")
         .where(_similar(least**4))
         .select("id", "hub", _similar(least).alias("core"))
     )
+    counted = attach(placed, placed.groupBy("hub", "core").count(), ["hub", "core"])
+    group = _group(F.col("count"), F.col("hub"), F.col("core"))
+    return settle(counted.select("id", group.alias("group")))
 
 
 def _cheapest_probes(entries: DataFrame, least: Fraction) -> DataFrame:
