@@ -12,20 +12,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from staylake.llm.arrays import Lists, offsets_of, row_ranges
-from staylake.llm.corpus import KEY, SPACE, keyed
+from staylake.llm.corpus import KEY, keyed
 from staylake.llm.steps import settle
 
 # Only words within these limits count as common, so that one takes at most about 100 bytes.
 COMMON_WORD_BYTES = 32
-COMMON_WORD_TOKENS = 16
+COMMON_WORD_TOKENS = 12
 
-WORDS_PER_BITE = 1 << 20
+# A lookup first hashes all common words, so it takes much more text at once than the other steps.
+BYTES_PER_LOOKUP = 1 << 24
+WORDS_PER_BITE = 1 << 18
 WORDS_PER_TOKENIZER_CALL = 4096
 
 
@@ -42,7 +45,7 @@ def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: Tokenizer, decode: bool = False, common_words: int = 1 << 19
+    docs: DataFrame, tokenizer: Tokenizer, decode: bool = False, common_words: int = 1 << 20
 ) -> DataFrame:
     """Return ``doc_id`` and the token ``ids`` of each whole text, with no special tokens added.
 
@@ -53,40 +56,36 @@ def encode_documents(
     Every input row gives one row, even if it is repeated or has no id. A null text has no tokens.
     Other columns are ignored.
     """
-    words = keyed(docs).select(*KEY, "doc_id", split_for(tokenizer, "text").alias("words"))
-    positions = words.select(*KEY, F.posexplode("words").alias("position", "word"))
-    table = settle(word_table(positions, tokenizer))
-    common = settle(
-        table.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        .where(F.size("ids") <= COMMON_WORD_TOKENS)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(common_words)
-    )
-
-    def rare(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(common.select("word")), "word", "anti")
+    spark, keeps_spacing = docs.sparkSession, _keeps_spacing(tokenizer)
+    docs = keyed(docs).select(*KEY, "doc_id", _cut_into_words(keeps_spacing).alias("words"))
+    words = F.col("words") if keeps_spacing else F.split("words", " ")
+    table = settle(word_table(docs.select(F.explode_outer(words).alias("word")), tokenizer))
+    is_common = _commonest(table, common_words)
+    common = table.where(is_common).toArrow().sort_by([("occurrences", "descending")])
+    by_rank = _share(spark, common["word"])
 
     rare_ids = settle(
-        rare(positions)
-        .join(rare(table).hint("merge"), "word")
+        docs.mapInArrow(
+            partial(_rare_words, by_rank=by_rank), "doc bigint, variant int, words array<string>"
+        )
+        .select(*KEY, F.posexplode("words").alias("position", "word"))
+        .join(table.where(~is_common).hint("merge"), "word")
         .select(*KEY, "position", "ids")
         .repartition(*KEY)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-
-    share = docs.sparkSession.sparkContext.broadcast
-    ranked = common.toArrow().sort_by([("occurrences", "descending")])
-    look_up = partial(_look_up_ranks, common_words=share(ranked["word"].combine_chunks()))
+    ranks = docs.mapInArrow(
+        partial(_word_ranks, by_rank=by_rank),
+        "doc bigint, variant int, doc_id bigint, ranks binary",
+    )
     assemble = partial(
         _assemble,
-        common_ids=share(ranked["ids"].combine_chunks()),
-        pieces=share(piece_table(tokenizer)) if decode else None,
+        common_ids=_share(spark, common["ids"]),
+        pieces=spark.sparkContext.broadcast(piece_table(tokenizer)) if decode else None,
     )
-    return (
-        words.mapInArrow(look_up, "doc bigint, variant int, doc_id bigint, ranks binary")
-        .join(rare_ids.hint("merge"), KEY, "left")
-        .mapInArrow(assemble, "doc_id bigint, ids array<int>" + ", decoded string" * decode)
+    return ranks.join(rare_ids.hint("merge"), KEY, "left").mapInArrow(
+        assemble, "doc_id bigint, ids array<int>" + ", decoded string" * decode
     )
 
 
@@ -101,32 +100,22 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_ranges(pc.list_value_length(batch["ids"]), WORDS_PER_BITE):
-                texts = _join_pieces(batch["ids"][rows], *pieces.value)
+                texts = _join_pieces(_known_ids(batch["ids"][rows], pieces.value[0]), *pieces.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": texts})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
     return rows.mapInArrow(decode, "doc_id bigint, decoded string")
 
 
-def split_for(tokenizer: Tokenizer, text: Column | str) -> Column:
-    """Cut a text into words whose tokens, put together, are the tokens of the text.
-
-    A word ends before white space, and between a small letter and a full stop or comma. Finer cuts
-    are left to the tokenizer, whose Unicode tables need not be those of the JVM.
-    """
-    keeps_spacing = tokenizer.encode("a b").ids != tokenizer.encode("a \n b").ids
-    space = r"\p{IsWhite_Space}" if keeps_spacing else SPACE
-    word = rf"[^{space}.,]++(?:(?<=\p{{Ll}})|[^{space}]*+)|[^{space}]++"
-    pattern = f"[{space}]*+(?:{word})|[{space}]++" if keeps_spacing else word
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
-
-
 def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` with its number of ``occurrences`` and its token ``ids``."""
     definition = words.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. No word comes twice, and the word cache would outlive the task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(definition.value)
+        encoder.model._resize_cache(0)
         for batch in batches:
             for start in range(0, len(batch), WORDS_PER_TOKENIZER_CALL):
                 part = batch.slice(start, WORDS_PER_TOKENIZER_CALL)
@@ -161,41 +150,106 @@ def piece_table(tokenizer: Tokenizer) -> tuple[pa.Array, bytes]:
     return pa.array(spelled, pa.binary()), b""
 
 
-def _look_up_ranks(
-    batches: Iterator[pa.RecordBatch], common_words: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Replace each word by its rank among the common words, from 1, or by 0 if it is rare."""
+def _commonest(table: DataFrame, limit: int) -> Column:
+    """A test that at most that many words pass, from a histogram with eight bins per doubling."""
+    is_short = (F.octet_length("word") <= COMMON_WORD_BYTES) & (F.size("ids") <= COMMON_WORD_TOKENS)
+    level = F.floor(8 * F.log2("occurrences"))
+    for bin_, words in sorted(table.where(is_short).groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - words) < 0:
+            return is_short & (level > bin_)
+    return is_short
+
+
+def _keeps_spacing(tokenizer: Tokenizer) -> bool:
+    return tokenizer.encode("a b").ids != tokenizer.encode("a \n b").ids
+
+
+def _cut_into_words(keeps_spacing: bool) -> Column:
+    """Cut ``text`` into words whose tokens, put together, are the tokens of the text.
+
+    A word ends before a space or line feed, and between a small letter and a full stop or comma.
+    Finer cuts are left to the tokenizer, whose Unicode tables need not be those of the JVM. Words
+    that keep the white space before them come as a list. Others come as one string with a space at
+    each cut, which is several times cheaper to hand to Python.
+    """
+    text = F.coalesce("text", F.lit(""))
+    if keeps_spacing:
+        return F.split(text, r"(?=[ \n])(?<=\P{IsWhite_Space})|(?=[.,])(?<=\p{Ll})")
+    return F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" ")), r"[.,](?<=\p{Ll}.)", " $0")
+
+
+def _share(spark: SparkSession, column: pa.ChunkedArray) -> Broadcast:
+    """Broadcast a column compressed, since executors keep copies on disk and in each worker."""
+    stored = pa.BufferOutputStream()
+    feather.write_feather(pa.table({"column": column}), stored, compression="zstd")
+    return spark.sparkContext.broadcast(stored.getvalue().to_pybytes())
+
+
+def _shared(column: Broadcast) -> pa.Array:
+    table = feather.read_table(pa.BufferReader(column.value), use_threads=False)
+    return table["column"].combine_chunks()
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], by_rank: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, Lists]]:
+    """Some rows at a time, their words, and each word's rank among the common ones or else 0."""
+    common = _shared(by_rank)
     for batch in batches:
-        sizes = pc.list_value_length(batch["words"])
-        for rows in row_ranges(sizes, WORDS_PER_BITE):
-            places = pc.index_in(batch["words"][rows].flatten(), common_words.value)
-            ranks = Lists(places.fill_null(-1).to_numpy() + 1, offsets_of(sizes[rows].to_numpy()))
-            yield batch[rows].drop_columns("words").append_column("ranks", _pack(ranks))
+        is_listed = pa.types.is_nested(batch["words"].type)
+        lengths = (pc.list_value_length if is_listed else pc.binary_length)(batch["words"])
+        for large_part in row_ranges(lengths, BYTES_PER_LOOKUP):
+            part = batch[large_part]
+            words = part["words"] if is_listed else pc.split_pattern(part["words"], " ")
+            places = pa.ListArray.from_arrays(words.offsets, pc.index_in(words.values, common))
+            pa.default_memory_pool().release_unused()
+            sizes = pc.list_value_length(words)
+            for rows in row_ranges(sizes, WORDS_PER_BITE):
+                ranks = places[rows].flatten().fill_null(-1).to_numpy() + 1
+                offsets = offsets_of(sizes[rows].to_numpy())
+                yield part[rows].drop_columns("words"), words[rows].flatten(), Lists(ranks, offsets)
+
+
+def _rare_words(batches: Iterator[pa.RecordBatch], by_rank: Broadcast) -> Iterator[pa.RecordBatch]:
+    for rows, words, ranks in _look_up(batches, by_rank):
+        is_rare = ranks.values == 0
+        rare = Lists(words.filter(is_rare), ranks.where(is_rare).offsets)
+        yield rows.select(KEY).append_column("words", rare.to_arrow())
+
+
+def _word_ranks(batches: Iterator[pa.RecordBatch], by_rank: Broadcast) -> Iterator[pa.RecordBatch]:
+    for rows, _, ranks in _look_up(batches, by_rank):
+        yield rows.append_column("ranks", _pack(ranks))
 
 
 def _assemble(
     batches: Iterator[pa.RecordBatch], common_ids: Broadcast, pieces: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     """Put the ids of each word in its position. The rare ones arrive in order of position."""
-    common = common_ids.value.cast(pa.list_(pa.int32()))
+    common = _shared(common_ids).cast(pa.list_(pa.int32()))
     for batch in batches:
-        for rows in row_ranges(pc.binary_length(batch["ranks"])):
+        table = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(common.type)])
+        next_rare = len(common)
+        for rows in row_ranges(pc.binary_length(batch["ranks"]), WORDS_PER_BITE):
             ranks = _unpack(batch["ranks"][rows])
-            rare = batch["rare_ids"][rows].flatten().cast(common.type)
-            places = ranks.values - 1
-            places[places < 0] = len(common) + np.arange(len(rare))
-            by_word = pa.concat_arrays([common, rare]).take(places)
+            places, rare_words = ranks.values - 1, np.count_nonzero(ranks.values == 0)
+            places[places < 0] = next_rare + np.arange(rare_words)
+            next_rare += rare_words
+            by_word = table.take(places)
             ids = pa.ListArray.from_arrays(by_word.offsets.take(ranks.offsets), by_word.values)
             decoded = {"decoded": _join_pieces(ids, *pieces.value)} if pieces else {}
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
 
-def _join_pieces(ids: pa.ListArray, pieces: pa.Array, between: bytes) -> pa.Array:
+def _known_ids(ids: pa.ListArray, pieces: pa.Array) -> pa.ListArray:
     sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
     tokens = Lists(ids.flatten().fill_null(-1).to_numpy(), offsets_of(sizes))
     exists = np.append(pieces.is_valid().to_numpy(zero_copy_only=False), False)
-    tokens = tokens.where(exists[np.clip(tokens.values, -1, len(pieces))])
-    by_row = Lists(pieces.take(tokens.values), tokens.offsets).to_arrow()
+    return tokens.where(exists[np.clip(tokens.values, -1, len(pieces))]).to_arrow()
+
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.Array, between: bytes) -> pa.Array:
+    by_row = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
     texts = pc.binary_join(by_row, between).to_pylist()
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 

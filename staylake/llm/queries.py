@@ -22,10 +22,11 @@ from staylake.sources.tables import read_raw
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and a digest of both results."""
     docs = read_raw(spark, data_dir, "documents")
+    ids_as_text = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return encode_documents(docs, load_tokenizer(), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(ids_as_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

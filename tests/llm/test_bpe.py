@@ -19,7 +19,7 @@ FRAGMENTS = [
 
 @pytest.mark.parametrize(
     ("name", "common_words"),
-    [("word_bpe_49k.json", 1 << 19), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 200)],
+    [("word_bpe_49k.json", 1 << 20), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 200)],
 )
 def test_ids_and_decoded_texts_are_those_of_the_tokenizer(spark, name, common_words):
     tokenizer, chooser = load_tokenizer(name), random.Random(1)
