@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 KEY = ["doc", "variant"]
-NO_ID = 2**63 - 1
+GREATEST_ID = 2**63 - 1
 
 BLANKS = " \t\n\v\f\r"
 SPACE = r"\x20\x09-\x0D"
@@ -18,11 +18,13 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Reduce documents to ``doc_id``, ``text``, the given columns and a key to join results by.
 
     The key tells apart different texts that share an id, and is equal for repeated rows. Its first
-    part, ``doc``, orders documents by id, with those that have none last.
+    part, ``doc``, orders documents by id. Those that have none come last, in the order of a hash,
+    so that their keys stay apart however many they are.
     """
     doc_id = F.col("doc_id").cast("bigint")
+    stand_in = GREATEST_ID - F.pmod(F.xxhash64("text"), F.lit(2**48))
     return docs.select(
-        F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"),
+        F.coalesce(doc_id, stand_in).alias("doc"),
         F.hash("text").alias("variant"),
         doc_id.alias("doc_id"),
         "text",
