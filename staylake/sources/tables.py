@@ -105,8 +105,8 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     previous table stays as a hidden folder, ``.<name>.replaced-<id>``, until someone expires it.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
-    parent, _, name = path.rpartition("/")
-    draft, folder = f"{name}.draft-{run}", Folder(spark, parent)
+    parent, _, name = Folder(spark, path).address().rpartition("/")
+    draft, folder = f"{name}.draft-{run}", Folder(spark, f"{parent}/")
     rebalanced(rows, partition_by).write.parquet(f"{parent}/{draft}", "error", partition_by)
     if folder.has(name):
         folder.rename(name, f".{name}.replaced-{run}")
