@@ -26,6 +26,9 @@ from staylake.llm.steps import settle
 COMMON_WORD_BYTES = 32
 COMMON_WORD_TOKENS = 12
 
+# Shuffling fewer occurrences of a word costs less than sending it to every executor.
+COMMON_WORD_OCCURRENCES = 4
+
 # A lookup first hashes all common words, so it takes much more text at once than the other steps.
 BYTES_PER_LOOKUP = 1 << 24
 WORDS_PER_BITE = 1 << 18
@@ -153,11 +156,12 @@ def piece_table(tokenizer: Tokenizer) -> tuple[pa.Array, bytes]:
 def _commonest(table: DataFrame, limit: int) -> Column:
     """A test that at most that many words pass, from a histogram with eight bins per doubling."""
     is_short = (F.octet_length("word") <= COMMON_WORD_BYTES) & (F.size("ids") <= COMMON_WORD_TOKENS)
+    eligible = is_short & (F.col("occurrences") >= COMMON_WORD_OCCURRENCES)
     level = F.floor(8 * F.log2("occurrences"))
-    for bin_, words in sorted(table.where(is_short).groupBy(level).count().collect(), reverse=True):
+    for bin_, words in sorted(table.where(eligible).groupBy(level).count().collect(), reverse=True):
         if (limit := limit - words) < 0:
-            return is_short & (level > bin_)
-    return is_short
+            return eligible & (level > bin_)
+    return eligible
 
 
 def _keeps_spacing(tokenizer: Tokenizer) -> bool:
