@@ -85,10 +85,9 @@ def fit_toxicity(
         .select("draw", F.sum("size").over(Window.orderBy("draw")).alias("total"))
         .where(F.col("total") <= max_terms)
     )
-    sample = examples.join(F.broadcast(within_bound), "draw", "semi").toArrow().sort_by("draw")
-    terms = sample["terms"].combine_chunks()
-    texts = Lists(terms.flatten().to_numpy(), offsets_of(pc.list_value_length(terms).to_numpy()))
-    return _fit(texts, sample["toxic"].to_numpy(), factors, steps, seed)
+    texts, toxic = _gather(examples.join(F.broadcast(within_bound), "draw", "semi"))
+    pa.default_memory_pool().release_unused()
+    return _fit(texts, toxic, factors, steps, seed)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
@@ -101,6 +100,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
         # Most words are not in the model, and a bit table rules them out faster than a search.
         maybe_known = np.zeros(1 << FILTER_BITS, bool)
         maybe_known[terms % len(maybe_known)] = True
+        pa.default_memory_pool().release_unused()
         logits = []
         for part in bites(texts):
             found = hashed_terms(part)
@@ -138,6 +138,16 @@ def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("terms", terms)
 
 
+def _gather(examples: DataFrame) -> tuple[Lists, np.ndarray]:
+    """The terms and labels of the bounded sample in the order of ``draw``, with a single copy."""
+    pa.default_memory_pool().release_unused()
+    sample = examples.toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    terms = [sample["terms"][row].values.to_numpy() for row in order.tolist()]
+    values = np.concatenate([np.zeros(0, np.int64), *terms])
+    return Lists(values, offsets_of([len(own) for own in terms])), sample["toxic"].to_numpy()[order]
+
+
 def _evidence(
     texts: Lists, weights: np.ndarray, factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
