@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylake.session import shared_folder
+from staylake.sources.filesystem import Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,3 +25,20 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize the rows and count them in the same pass."""
     return materialize_and_measure(rows, F.count(F.lit(1)))
+
+
+def packed(stored: DataFrame) -> DataFrame:
+    """Read materialized rows as Spark reads small files: several to a task, up to a full split.
+
+    A checkpoint has a file for each partition of the shuffle before it, however few its rows. Each
+    use would start as many tasks, and send as many blocks to every task of the next shuffle. Which
+    files share a task may differ from one use to the next.
+    """
+    spark = stored.sparkSession
+    files = stored._jdf.queryExecution().logical().rdd()
+    cores = spark.sparkContext.defaultParallelism
+    if files.getNumPartitions() <= 2 * cores:
+        return stored
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = max(Folder(spark, files.getCheckpointFile().get()).size() // split_bytes + 1, cores)
+    return stored.coalesce(tasks) if files.getNumPartitions() > 2 * tasks else stored

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from staylake.operators.checkpoints import materialize, materialize_and_measure
+from staylake.operators.checkpoints import materialize, materialize_and_measure, packed
 from staylake.session import max_broadcast_bytes, max_rows_per_task
 
 # Only this many of the largest keys are split, which bounds the list that is broadcast.
@@ -35,6 +35,7 @@ def attach(
     Apart from the keys, the two sides must not share column names.
     """
     lookup, size = materialize_and_measure(lookup, F.sum(_row_bytes(lookup)))
+    lookup = packed(lookup)
     if (size or 0) <= max_broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
     key_sizes = rows.groupBy(*keys).count() if key_sizes is None else key_sizes

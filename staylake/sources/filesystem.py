@@ -53,6 +53,10 @@ class Folder:
         changed_at = self._files.getFileStatus(path).getModificationTime()
         return f"{content.getFileCount()} files, {content.getLength()} bytes, at {changed_at}"
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._files.exists(self._path):

@@ -7,6 +7,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from staylake.operators.checkpoints import materialize, packed
 from staylake.operators.components import with_component
 from staylake.operators.joins import attach
 from staylake.operators.profiling import DataQualityError, require_key
@@ -130,3 +131,14 @@ def test_least_squares_gives_no_fit_unless_it_is_unique(spark):
 def test_a_broken_key_is_refused(spark, rows):
     with pytest.raises(DataQualityError, match="Not a key"):
         require_key(table_of(spark, "a int, b int", rows), ["a", "b"])
+
+
+def test_a_checkpoint_is_read_by_as_many_tasks_as_its_size_calls_for(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    stored = materialize(session.range(1000, numPartitions=5 * cores))
+    assert packed(stored).rdd.getNumPartitions() == cores
+    assert values_of(packed(stored)) == values_of(stored)
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    assert packed(stored).rdd.getNumPartitions() == 5 * cores
+    assert values_of(packed(materialize(session.range(0)))) == []
