@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from staylake.operators.checkpoints import materialize
+from staylake.operators.checkpoints import materialize, packed
 from staylake.operators.components import with_component
 from staylake.operators.joins import attach
 from staylake.session import set_if_missing
@@ -16,7 +16,8 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, and have Spark free the shuffles that led to them.
 
-    An operator then needs disk for its largest step instead of the sum of its steps.
+    An operator then needs disk for its largest step instead of the sum of its steps. The tasks
+    that read the rows back are as many as their size calls for.
     """
     spark = rows.sparkSession
     changed = set_if_missing(spark, FREE_SHUFFLES)
@@ -26,7 +27,7 @@ def settle(rows: DataFrame) -> DataFrame:
     finally:
         for name in changed:
             spark.conf.unset(name)
-    return materialize(rows)
+    return packed(materialize(rows))
 
 
 def prefix_scan(

@@ -79,14 +79,11 @@ def shared_segments(docs: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "anchor_at", "end", "anchor")).alias("segments"))
         .withColumn("segments", F.sort_array("segments"))
     )
-    segments = settle(
-        docs.join(wanted.hint("merge"), KEY).mapInArrow(
-            _cut_segments,
-            "doc bigint, variant int, anchor bigint, start int, lead int, text string"
-        )
+    segments = docs.join(wanted.hint("merge"), KEY).mapInArrow(
+        _cut_segments, "doc bigint, variant int, anchor bigint, start int, lead int, text string"
     )
-    # Stored rows are always read in the same order, so a retried task numbers them alike.
-    return segments.withColumn("segment", F.monotonically_increasing_id())
+    # The numbers are stored with the rows, so that every later use sees the same ones.
+    return settle(segments.withColumn("segment", F.monotonically_increasing_id()))
 
 
 def recurring_phrases(segments: DataFrame, window: int) -> DataFrame:
