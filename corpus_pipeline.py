@@ -29,14 +29,14 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of lines, and the documents of which this leaves no word.
+    """Delete every later repeat of a line, and the documents of which this leaves no word.
 
     A document that loses nothing stays as it is, even if its text is null or empty.
     """
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
     return (
-        delete_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
+        delete_repeated_lines(docs.select(*DOCUMENT_COLUMNS), min_run=1)
         .where(~changed | F.col("text").rlike(WORD))
         .select("doc_id", "text", "others.lang", "others.source", n_chars.alias("n_chars"))
     )

@@ -55,8 +55,8 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that appeared earlier, and return what is left."""
-    return delete_repeated_lines(read_raw(spark, data_dir, "documents")).select(
+    """Delete every line that appeared earlier, alone or in a run, and return what is left."""
+    return delete_repeated_lines(read_raw(spark, data_dir, "documents"), min_run=1).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed"), "text"
     )
 

@@ -2,9 +2,10 @@
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from staylake.llm.line_dedup import delete_repeated_lines
 from staylake.llm.queries import line_dedup
-from tests.llm.support import ODD_ROWS, documents, made_up_words, stored_texts
+from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, stored_texts
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -72,4 +73,28 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_stored_documents(spark, datasets):
     cleaned = line_dedup(spark, datasets["sample"])
-    assert values_of(cleaned, "doc_id", "text") == by_every_run(stored_texts(datasets["sample"]), 3)
+    assert values_of(cleaned, "doc_id", "text") == by_every_run(stored_texts(datasets["sample"]), 1)
+
+
+def test_runs_in_the_stored_documents(spark, datasets):
+    texts = stored_texts(datasets["sample"])
+    cleaned = delete_repeated_lines(documents(spark, texts.items()))
+    assert values_of(cleaned, "doc_id", "text") == by_every_run(texts, 3)
+
+
+def test_the_report_and_the_stage_delete_repeats_of_any_length(spark, tmp_path):
+    # These texts are made up for the test.
+    paragraph, footer = prose(1, 60), "Sign up for our newsletter"
+    rows = [
+        (1, f"{paragraph}\n{footer}\nShare"),
+        (2, f"above\n{footer}\nbetween\nShare\nbelow"),
+        (3, paragraph),
+        (4, f"{paragraph}\n{footer}\nnew"),
+        (5, "echo\n echo"),
+    ]
+    left = [rows[0], (2, "above\nbetween\nbelow"), (3, ""), (4, "new"), (5, "echo")]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert values_of(line_dedup(spark, str(tmp_path)), "doc_id", "text") == left
+    staged = remove_repeated_lines(spark, docs, str(tmp_path))
+    assert values_of(staged, "doc_id", "text") == [row for row in left if row[1]]
