@@ -47,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are alone in their groups. One row stays per id, and none without an id.
     """
-    kept = near_duplicate_classes(docs).where("kept").select("doc_id")
+    kept = near_duplicate_classes(docs, count_links=False).where("kept").select("doc_id")
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("text")), "text")
     return (
         docs.select(*DOCUMENT_COLUMNS)

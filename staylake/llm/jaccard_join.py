@@ -7,9 +7,10 @@ and finding that it still differs after any one deletion proves two. So a set th
 worth H + 1 differences meets all its partners, and it is free to choose the cheapest probes.
 
 Groups of copies never turn into all their pairs. Equal sets are reduced to one. A crowd of near
-copies is compared with one central member, its hub. Those that are similar to it form the core and
-need no further comparison among themselves; those that come close form the fringe. Core and fringe
-each probe and are indexed as one, and groups that meet are verified by matrix products.
+copies is compared with one central member, its hub. Those that are similar to it form the core;
+those that come close form the fringe. Core and fringe each probe and are indexed as one, and groups
+that meet are verified by matrix products in bounded tiles, which return a count of links per set.
+The hub alone connects a core, so a core meets itself only when links are to be counted.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -33,6 +34,7 @@ from staylake.operators.joins import attach
 DIGEST = ["size", "digest", "check"]
 SUMMARY_SCHEMA = "id bigint, size bigint, digest bigint, check bigint"
 SET_SCHEMA = f"{SUMMARY_SCHEMA}, shingles array<bigint>"
+LINK_SCHEMA = "struct<one: bigint, other: bigint, partners: bigint>"
 
 SHINGLES_PER_BITE = 1 << 17
 
@@ -44,7 +46,11 @@ USUAL_SIZE = 2048
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, sets_per_block: int = 512
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    sets_per_block: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -53,9 +59,13 @@ def near_duplicate_classes(
     and has no effect on the result.
 
     Returns one row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that links lead
-    to, its own included) and ``kept``, which is true for one document of each component. Rows
-    without an id are left out. Of rows that share an id, the one with the most shingles counts.
-    Other columns are ignored.
+    to, its own included), ``kept``, which is true for one document of each component, and
+    ``n_links`` (other documents linked directly, exact copies included). Rows without an id are
+    left out. Of rows that share an id, the one with the most shingles counts. Other columns are
+    ignored.
+
+    Counting takes time with the square of the different texts in a crowd of near copies. A caller
+    that needs only the components can turn off ``count_links``, which leaves out ``n_links``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -72,29 +82,39 @@ def near_duplicate_classes(
     originals = settle(
         summaries.where(F.col("size") > 0)
         .groupBy(*DIGEST)
-        .agg(F.min("id").alias("id"), F.max("rows").alias("rows"))
+        .agg(F.min("id").alias("id"), F.max("rows").alias("rows"), F.count("*").alias("copies"))
     )
     contenders = _contenders(docs, originals, least, shingle_words)
     sets = settle(
-        attach(docs, contenders, ["id"])
+        attach(docs, contenders.select("id"), ["id"])
         .mapInArrow(partial(describe, with_shingles=True), SET_SCHEMA)
         .repartition("id")
         .groupBy("id")
         .agg(F.max_by("shingles", F.struct(*DIGEST)).alias("shingles"))
     )
-    components = least_reachable(_links(sets, least, sets_per_block))
+    links = _links(sets, contenders, least, sets_per_block, count_links)
+    counts = []
+    if count_links:
+        links = settle(links)
+        partners = links.groupBy(F.col("one").alias("id")).agg(F.sum("partners").alias("partners"))
+        originals = originals.join(partners.hint("merge"), "id", "left").withColumn(
+            "n_links", F.zeroifnull("partners") + F.col("copies") - 1
+        )
+        counts = [F.zeroifnull("n_links").alias("n_links")]
+    components = least_reachable(links.select("one", "other"))
 
+    component = F.coalesce("component_id", "id")
     classes = settle(
         originals.join(components, "id", "left").select(
-            *DIGEST, F.coalesce("component_id", "id").alias("component_id")
+            *DIGEST, component.alias("component_id"), *counts
         )
     )
-    component = F.coalesce("component_id", "id")
     return summaries.join(classes.hint("merge"), DIGEST, "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
+        *counts,
     )
 
 
@@ -143,12 +163,18 @@ def _contenders(
     return settle(
         originals.join(unshared.hint("merge"), "id", "left")
         .where((F.col("rows") > 1) | _at_least(could_share, least, F.col("size")))
-        .select("id")
+        .select("id", "copies")
     )
 
 
-def _links(sets: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
-    """Enough verified links to connect exactly what all similar pairs connect."""
+def _links(
+    sets: DataFrame, copies: DataFrame, least: Fraction, sets_per_block: int, within_cores: bool
+) -> DataFrame:
+    """Enough verified links to connect exactly what all similar pairs connect.
+
+    If sets are compared ``within_cores`` too, the ``partners`` of a set's rows as ``one`` add up to
+    the number of documents that have a similar, but different set.
+    """
     entries = _shared_entries(sets, least)
     crowds = _crowds(entries, sets, least)
 
@@ -164,18 +190,20 @@ def _links(sets: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
         return settle(sizes.select("signature", "whole", entry))
 
     one, other = F.col("probe.group"), F.col("indexed.group")
+    meets_itself = (one["members"] > 1) & (~one["core"] | F.lit(within_cores))
     index = lists(entries.where(F.col("size") <= F.col("band")), "indexed")
     meetings = (
         lists(_cheapest_probes(entries, least), "probe")
         .join(index.hint("merge"), ["signature", "whole"])
-        .where((one["hub"] != other["hub"]) | ~one["core"] | ~other["core"])
+        .where((one != other) | meets_itself)
         .where(F.col("indexed.smallest") <= F.col("probe.largest"))
         .where(_at_least(F.col("indexed.largest"), least, F.col("probe.smallest")))
         .select(F.least(one, other).alias("group"), F.greatest(one, other).alias("host"))
         .distinct()
     )
-    with_hubs = crowds.where("group.core").select("id", "group.hub")
-    return _verify(meetings, settle(grouped(sets)), least, sets_per_block).union(with_hubs)
+    with_hubs = crowds.where("group.core").select("id", "group.hub", F.lit(0))
+    members = settle(grouped(sets).join(copies.hint("merge"), "id"))
+    return _verify(meetings, members, least, sets_per_block).union(with_hubs)
 
 
 def _group(members: Column, hub: Column, core: Column) -> Column:
@@ -187,26 +215,36 @@ def _verify(
     meetings: DataFrame, members: DataFrame, least: Fraction, sets_per_block: int
 ) -> DataFrame:
     """Send the members of the smaller ``group`` of each meeting to the ``host``, and compare."""
+    meetings = meetings.withColumn("at_home", F.col("group") == F.col("host"))
     visitors = settle(meetings.join(members.hint("merge"), "group").drop("group"))
     hosts = members.withColumnRenamed("group", "host")
     is_single = F.col("host.members") == 1
-    singles = hosts.where(is_single).withColumnsRenamed({"id": "other", "shingles": "others"})
+    singles = hosts.where(is_single).withColumnsRenamed(
+        {"id": "other", "shingles": "others", "copies": "other_copies"}
+    )
     with_singles = visitors.join(singles.hint("merge"), "host").where(_similar(least))
+    ways = (F.struct("id", "other", "other_copies"), F.struct("other", "id", "copies"))
+    both_ways = F.inline(F.array(*(way.cast(LINK_SCHEMA) for way in ways)))
 
-    def blocked(rows: DataFrame) -> DataFrame:
+    def blocked(rows: DataFrame, *further: str) -> DataFrame:
         load = F.greatest(F.size("shingles") / USUAL_SIZE, F.lit(1)) / sets_per_block
-        return rows.where(~is_single).select(
-            "host.*", "id", "shingles", load.alias("load"), F.xxhash64("id").alias("draw")
-        )
+        crowded = rows.where(~is_single).select("host.*", "id", "shingles", "copies", *further)
+        return crowded.withColumns({"load": load, "draw": F.xxhash64("id")})
 
-    with_crowds = in_tiles(blocked(visitors), blocked(hosts), ["hub", "core"]).applyInArrow(
-        lambda guests, own: _verify_tile(guests, own, least), "one bigint, other bigint"
+    tiles = in_tiles(blocked(visitors, "at_home"), blocked(hosts), ["hub", "core"])
+    with_crowds = tiles.applyInArrow(
+        lambda guests, own: _verify_tile(guests, own, least), LINK_SCHEMA
     )
-    return with_crowds.union(with_singles.select("id", "other"))
+    return with_crowds.union(with_singles.select(both_ways))
 
 
 def _verify_tile(visitors: pa.Table, hosts: pa.Table, least: Fraction) -> pa.Table:
-    """Count what each visitor shares with each host, and return a spanning forest of the links."""
+    """Count what each visitor shares with each host, and return a spanning forest of the links.
+
+    Each linked set gets a row for its side of the tile, with its ``partners`` on the other side.
+    """
+    if not len(visitors) or not len(hosts):
+        return pa.table(dict.fromkeys(["one", "other", "partners"], pa.array([], pa.int64())))
     both = pa.concat_tables([visitors, hosts], promote_options="default")
     sizes = pc.list_value_length(both["shingles"]).to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(both)), sizes)
@@ -224,10 +262,17 @@ def _verify_tile(visitors: pa.Table, hosts: pa.Table, least: Fraction) -> pa.Tab
         shared += (holds[: len(visitors)] @ holds[len(visitors) :].T).astype(np.int64)
 
     union = np.add.outer(sizes[: len(visitors)], sizes[len(visitors) :]) - shared
-    visitor, host = np.nonzero(shared * least.denominator >= union * least.numerator)
+    similar = shared * least.denominator >= union * least.numerator
+    # A group that meets itself has every pair twice, and every set opposite itself.
+    ascending = np.less.outer(visitors["id"].to_numpy(), hosts["id"].to_numpy())
+    similar &= ascending | ~visitors["at_home"].to_numpy()[:, None]
+    partners = np.concatenate(
+        [similar @ hosts["copies"].to_numpy(), visitors["copies"].to_numpy() @ similar]
+    )
+    visitor, host = np.nonzero(similar)
     roots = least_connected(len(both), np.stack([visitor, host + len(visitors)]))
-    linked = np.flatnonzero(roots != np.arange(len(both)))
-    return pa.table({"one": both["id"].take(linked), "other": both["id"].take(roots[linked])})
+    forest = pa.table({"one": both["id"], "other": both["id"].take(roots), "partners": partners})
+    return forest.filter(partners > 0)
 
 
 def _shared_entries(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -291,7 +336,7 @@ def _crowds(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Store the ``group`` of each set that is in the core or the fringe of a hub.
 
     Every crowded segment names the holder whose segments are the most widely shared. A set tries
-    the one that most of its segments name.
+    the one that most of its segments name. The only member of a core or fringe stays on its own.
     """
     crowded = entries.where(F.col("whole") & ~F.col("bare") & (F.col("wholes") > CROWD))
     centrality = F.sum(F.round(F.log2("wholes") * 16)).over(Window.partitionBy("id", "band"))
@@ -313,7 +358,7 @@ def _crowds(entries: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     )
     counted = attach(placed, placed.groupBy("hub", "core").count(), ["hub", "core"])
     group = _group(F.col("count"), F.col("hub"), F.col("core"))
-    return settle(counted.select("id", group.alias("group")))
+    return settle(counted.where(F.col("count") > 1).select("id", group.alias("group")))
 
 
 def _cheapest_probes(entries: DataFrame, least: Fraction) -> DataFrame:

@@ -50,7 +50,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Group documents whose five-word shingles have a similarity of 0.8 or more; count links."""
     return near_duplicate_classes(read_raw(spark, data_dir, "documents"))
 
 

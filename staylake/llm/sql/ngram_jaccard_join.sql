@@ -26,7 +26,11 @@ SELECT
     doc_id,
     coalesce(any_value(size), 0) AS n_shingles,
     min(reached) AS component_id,
-    min(reached) = doc_id AS kept
+    min(reached) = doc_id AS kept,
+    coalesce(any_value(partners), 0) AS n_links
 FROM reachable
 LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+LEFT JOIN (
+    SELECT one AS doc_id, count(*) AS partners FROM links WHERE one <> other GROUP BY one
+) USING (doc_id)
 GROUP BY doc_id

@@ -1,6 +1,7 @@
-"""The partitioned join finds the groups that comparing all pairs finds."""
+"""The partitioned join finds the groups and link counts that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -26,14 +27,15 @@ def all_pairs(texts: dict[int, str], threshold: float, length: int) -> list[tupl
         starts = range(max(len(words) - length + 1, min(len(words), 1)))
         sets[doc_id] = {tuple(words[start : start + length]) for start in starts}
     least = Fraction(str(threshold))
-    links = (
+    links = [
         (one, other)
         for one, other in combinations(sets, 2)
         if (shared := len(sets[one] & sets[other]))
         and shared >= least * (len(sets[one]) + len(sets[other]) - shared)
-    )
+    ]
+    ends = Counter(end for link in links for end in link)
     first = {member: min(group) for group in connected_groups(sets, links) for member in group}
-    return [(one, len(sets[one]), first[one], first[one] == one) for one in sorted(sets)]
+    return [(one, len(sets[one]), first[one], first[one] == one, ends[one]) for one in sorted(sets)]
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.45])
@@ -68,6 +70,19 @@ def test_crowds_chains_long_texts_and_odd_rows(spark):
     rows = [*enumerate(texts), *ODD_ROWS]
     expected = all_pairs({doc_id: text for doc_id, text in rows if doc_id is not None}, 0.8, 5)
     assert values_of(near_duplicate_classes(documents(spark, rows), sets_per_block=16)) == expected
+    uncounted = near_duplicate_classes(documents(spark, rows), sets_per_block=16, count_links=False)
+    assert values_of(uncounted) == [row[:-1] for row in expected]
+
+
+def test_link_counts_tell_direct_partners_from_chained_ones_and_count_copies(spark):
+    words = [f"w{number}" for number in range(100)]
+    # Each cut text is similar to the whole one and to its neighbours, but not to the others.
+    cut = [" ".join(words[:start] + words[start + 15 :]) for start in range(0, 48, 8)]
+    texts = [" ".join(words)] * 3 + cut + cut[:1] + ["alone", "", ""]
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicate_classes(docs, shingle_words=1, sets_per_block=2)
+    counts = [9, 9, 9, 5, 6, 5, 5, 5, 4, 5, 0, 0, 0]
+    assert values_of(found, "doc_id", "n_links") == list(enumerate(counts))
 
 
 def test_an_empty_table_gives_no_rows(spark):
