@@ -3,8 +3,8 @@
 A multinomial logistic regression over sparse word unigrams and bigrams assigns every paragraph to
 a licence family or to the class "unknown". It learns from known wordings, damaged and embedded in
 prose, and from ordinary paragraphs of the corpus. Held-out examples then calibrate its confidence
-and the weight of "unknown". A prediction is confirmed by comparing the paragraph with the
-templates of the predicted family.
+and the weight of "unknown". A paragraph that is not "unknown" is then compared with the templates of
+all families, which confirms the prediction and finds the further notices that it holds.
 """
 
 import json
@@ -39,7 +39,7 @@ class LicenceModel(NamedTuple):
     """A calibrated classifier. Its tables grow with the wordings, never with the corpus.
 
     ``weights`` has a row per ``gram``, whose ``weights``, like the ``intercepts``, are in the order
-    of ``classes``. ``templates`` has a row per ``family``, with the bigrams of its wordings.
+    of ``classes``. ``templates`` has a row per ``family``, with its wordings as templates.
     """
 
     classes: list[str]
@@ -76,7 +76,7 @@ def fit_licence_model(
         classes,
         regression.interceptVector.toArray().tolist(),
         _constants(spark, list(by_gram), "gram", "weights"),
-        known.groupBy("family").agg(F.collect_list(_bigrams(F.col("words"))).alias("templates")),
+        _templates(known.where(F.col("family") != UNKNOWN)),
     )
     return _calibrated(model, examples.where("held_out"))
 
@@ -87,43 +87,49 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.7)
     Returns one row per input row, even if it is repeated or has no id: ``doc_id``, ``findings``
     and ``licences``, the sorted families of the confirmed findings. A finding has the number of its
     ``paragraph``, the ``family``, its ``probability``, the ``match`` (the greatest share of a
-    template's bigrams that the paragraph holds) and is ``confirmed`` from ``min_match`` on. A
-    paragraph has at most one family. Null and empty texts have no findings. Other columns are
-    ignored.
+    template's bigrams that the paragraph holds) and is ``confirmed`` from ``min_match`` on. Null
+    and empty texts have no findings. Other columns are ignored.
+
+    A paragraph has a finding for its most probable family, and one for every further family that is
+    confirmed. Families share most of their wording, so a template confirms a further one only if
+    the paragraph also holds ``min_match`` of the bigrams that tell it from the others.
     """
     docs = keyed(docs)
     paragraphs = docs.select(*KEY, F.posexplode(_paragraphs()).alias("paragraph", "text"))
     grams = paragraphs.withColumn("grams", let(_words(F.col("text")), _grams))
     best = F.array_max("logits")
-    family = F.element_at(F.lit(model.classes), F.array_position("logits", best).cast("int"))
+    classes = F.lit(model.classes)
+    likeliest = F.element_at(classes, F.array_position("logits", best).cast("int"))
     predicted = (
         _logits(grams, [*KEY, "paragraph"], model)
-        .withColumns({"family": family, "probability": F.exp(best - _log_sum(F.col("logits")))})
-        .where(F.col("family") != UNKNOWN)
+        .where(likeliest != UNKNOWN)
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("paragraph", "family", "probability")).alias("predicted"))
+        .agg(F.collect_set(F.struct("paragraph", "logits")).alias("predicted"))
     )
 
     def with_text(texts: Column) -> Column:
         return F.transform("predicted", lambda one: one.withField("text", texts[one["paragraph"]]))
 
-    def best_match(bigrams: Column) -> Column:
-        def share(template: Column) -> Column:
-            return F.try_divide(F.size(F.array_intersect(bigrams, template)), F.size(template))
+    pairs, is_likeliest = F.col("pairs"), F.col("family") == likeliest
 
-        return F.zeroifnull(F.array_max(F.transform("templates", share)))
+    def match(template: Column) -> Column:
+        counts = is_likeliest | (_marked_share(pairs, template) >= min_match)
+        return F.when(counts, _share(pairs, template["bigrams"]))
 
+    logit = F.element_at("logits", F.array_position(classes, F.col("family")).cast("int"))
     confirmed = (F.col("match") >= min_match).alias("confirmed")
     finding = F.struct("paragraph", "family", "probability", "match", confirmed)
     findings = (
         attach(docs, predicted, KEY)
         .select(*KEY, F.inline(let(_paragraphs(), with_text)))
-        .join(F.broadcast(model.templates), "family")
-        .withColumn("match", let(let(_words(F.col("text")), _bigrams), best_match))
+        .withColumn("pairs", let(_words(F.col("text")), _word_pairs))
+        .join(F.broadcast(model.templates), is_likeliest | F.arrays_overlap(pairs, "marks"))
+        .withColumn("match", F.zeroifnull(F.array_max(F.transform("templates", match))))
+        .withColumn("probability", F.exp(logit - _log_sum(F.col("logits"))))
         .groupBy(*KEY)
         .agg(
             F.collect_set(F.when(confirmed, F.col("family"))).alias("licences"),
-            F.collect_set(finding).alias("findings"),
+            F.collect_set(F.when(is_likeliest | confirmed, finding)).alias("findings"),
         )
     )
     return attach(docs.drop("text"), findings, KEY, "left").select(
@@ -133,6 +139,47 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.7)
     )
 
 
+def _templates(notices: DataFrame) -> DataFrame:
+    """Each family's ``templates``, and the ``marks`` of all of them.
+
+    A template's marks are its bigrams that no other family uses. A wording that has none, as "CC
+    BY" beside "CC BY-NC", is marked by its last bigram wherever none of its ``rivals`` follows.
+    """
+    notices = notices.withColumn("bigrams", _bigrams(F.col("words")))
+    telling = (
+        notices.select("family", F.explode("bigrams").alias("pair"))
+        .groupBy("pair")
+        .agg((F.min("family") == F.max("family")).alias("unshared"))
+        .where("unshared")
+        .agg(F.collect_list("pair").alias("telling"))
+    )
+    own = F.array_intersect("bigrams", "telling")
+    unmarked = F.size(own) == 0
+    ending = F.concat(F.try_element_at("words", F.lit(-1)), F.lit(" "))
+    marks = F.when(unmarked, F.slice("bigrams", -1, 1)).otherwise(own)
+    rivals = F.filter("telling", lambda pair: unmarked & pair.startswith(ending))
+    template = F.struct("bigrams", marks.alias("marks"), rivals.alias("rivals"))
+    return (
+        notices.crossJoin(F.broadcast(telling))
+        .groupBy("family")
+        .agg(F.collect_list(template).alias("templates"))
+        .withColumn("marks", F.array_distinct(F.flatten("templates.marks")))
+    )
+
+
+def _marked_share(pairs: Column, template: Column) -> Column:
+    def stands(pair: Column, place: Column) -> Column:
+        following = F.coalesce(F.get(pairs, place + 1), F.lit(""))
+        has_rival = F.array_contains(template["rivals"], following)
+        return F.array_contains(template["marks"], pair) & ~has_rival
+
+    return _share(F.filter(pairs, stands), template["marks"])
+
+
+def _share(pairs: Column, wanted: Column) -> Column:
+    return F.try_divide(F.size(F.array_intersect(pairs, wanted)), F.size(wanted))
+
+
 def _paragraphs() -> Column:
     return F.split("text", PARAGRAPH_BREAK)
 

@@ -1,5 +1,7 @@
 """The classifier names the families of notices that it was not trained on, and leaves prose be."""
 
+from itertools import permutations
+
 import pytest
 
 from staylake.llm.licence_notices import templates
@@ -60,6 +62,30 @@ def test_findings_name_their_paragraph_and_need_a_template_to_confirm_them(spark
     assert (mention["paragraph"], mention["family"], mention["confirmed"]) == (3, "AGPL", False)
 
 
+def test_every_notice_of_a_paragraph_is_found_and_no_related_family(spark, model):
+    # These notices and paragraphs are made up for the test.
+    notices = {
+        "proprietary": "All rights reserved.",
+        "Apache": "Licensed under the Apache License, Version 2.0.",
+        "MIT": "This work is licensed under the MIT License.",
+        "GPL": "Released under the GNU General Public License, version 3.",
+        "LGPL": "Distributed under the terms of the GNU Lesser General Public License.",
+        "CC-BY": "The photos are licensed under CC BY 2.0.",
+        "CC-BY-NC": "The text is available under CC BY-NC 4.0.",
+    }
+    cases = {" ".join(map(notices.get, two)): sorted(two) for two in permutations(notices, 2)}
+    cases[f" {prose(1, 2000)} ".join(notices.values())] = sorted(notices)
+    cases["Licensed under the MIT License or the Apache License, Version 2.0."] = ["Apache", "MIT"]
+    cases[f"{notices['MIT']} It was written at the Apache meeting."] = ["MIT"]
+    scanned = scan_licences(documents(spark, enumerate(cases)), model)
+    assert values_of(scanned, "doc_id", "licences") == list(enumerate(cases.values()))
+
+
+def test_a_single_known_wording_confirms_no_further_family(spark, model):
+    scanned = scan_licences(documents(spark, enumerate(text for _, text in templates())), model)
+    assert max(len(row["findings"]) for row in rows_of(scanned)) == 1
+
+
 def test_every_odd_row_is_returned_and_repeats_do_not_add_up(spark, model):
     notice = "All rights reserved."
     rows = [*ODD_ROWS, (1, notice), (2, notice), (2, notice), (None, notice)]
