@@ -38,6 +38,12 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
+def day_bit(date: Column | str) -> Column:
+    """A bigint with only the bit of the date's day of the month set; bit 0 stands for null."""
+    day = F.coalesce(F.dayofmonth(date), F.lit(0))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day)
+
+
 def month_number(date: Column | str) -> Column:
     """A count of months that rises by one from each calendar month to the next."""
     return F.year(date) * 12 + F.month(date)

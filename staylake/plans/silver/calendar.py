@@ -1,6 +1,7 @@
 """The silver calendar: one typed row per listing and night, the newest snapshot winning."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,27 @@ from staylake.functions.dates import month_start
 from staylake.functions.numbers import parse_flag, parse_money
 from staylake.operators.ranking import latest_row
 from staylake.plans.silver.cleaning import MIN_PRICE
-from staylake.plans.silver.snapshots import dated, undated
+from staylake.plans.silver.night_sets import (
+    deal_to_writers,
+    fold_nights,
+    newest_sets,
+    unfold_nights,
+)
+from staylake.plans.silver.snapshots import dated, undated, with_snapshot_date
 from staylake.plans.silver.storage import publish_source, set_aside, silver_table
 from staylake.session import output_folder, run_together
-from staylake.sources.versioned import VersionedTable
+from staylake.sources.versioned import Partitions, VersionedTable
 
 KEY = ["listing_id", "stay_date"]
+VALUES = (
+    "snapshot_date",
+    "host_id",
+    "is_available",
+    "price",
+    "minimum_nights",
+    "maximum_nights",
+    "source_file",
+)
 
 
 def with_nightly_price(calendar: DataFrame) -> DataFrame:
@@ -26,19 +42,27 @@ def with_nightly_price(calendar: DataFrame) -> DataFrame:
 
 def typed_nights(calendar: DataFrame) -> DataFrame:
     """Date and type raw calendar rows; undated ones are left out."""
-    return with_nightly_price(dated(calendar)).select(
-        *KEY,
-        "snapshot_date",
-        "host_id",
-        parse_flag(F.col("available")).alias("is_available"),
-        "price",
-        "minimum_nights",
-        "maximum_nights",
-        "source_file",
-        month_start("stay_date").alias("stay_month"),
+    stay_month = month_start("stay_date").alias("stay_month")
+    return _typed(dated(calendar)).select(*KEY, *VALUES, stay_month)
+
+
+def typed_sets(calendar: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+    """Some values of ``typed_nights`` as night sets. Texts are parsed once for each set."""
+    needed = {*KEY, *VALUES, "available"}
+    raw = calendar.select(*(name for name in calendar.columns if name.lower() in needed))
+    # Spark would move a filter on the date alone ahead of the folding, to run for every night.
+    dated_days = F.when(F.isnotnull("snapshot_date"), F.col("days"))
+    return (
+        _typed(with_snapshot_date(fold_nights(raw)))
+        .select("listing_id", *values, "stay_month", dated_days.alias("days"))
+        .where(F.isnotnull("days"))
     )
 
 
+def _typed(rows: DataFrame) -> DataFrame:
+    return with_nightly_price(rows).withColumn("is_available", parse_flag(F.col("available")))
+
+
 def newest_nights(nights: DataFrame) -> DataFrame:
     """Per listing and night the row of the newest file, whole; file names sort by date."""
     return latest_row(nights, KEY, ["source_file"])
@@ -57,7 +81,28 @@ def gather_by_listing(nights: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def refine_calendar(calendar: DataFrame) -> DataFrame:
     """Merge overlapping raw snapshots into the silver calendar."""
-    return newest_nights(typed_nights(calendar))
+    return unfold_nights(newest_sets(typed_sets(calendar)))
+
+
+def merge_calendar(
+    table: VersionedTable,
+    calendar: DataFrame,
+    values: Sequence[str] = VALUES,
+    months: Partitions | None = None,
+) -> None:
+    """Upsert raw rows into a table of nights by month; pass their months if they are known.
+
+    The nights travel as sets, and are unfolded only in the tasks that write them.
+    """
+    changes, nights = typed_sets(calendar, values), calendar.count()
+    if table.exists():
+        months = table.partitions_of(typed_nights(calendar)) if months is None else months
+        nights += table.read(months).count()
+
+    def newest(sets: DataFrame) -> DataFrame:
+        return unfold_nights(newest_sets(deal_to_writers(sets, nights)))
+
+    replace(table, rebalance=False).upsert(changes, newest, months, reshape=fold_nights)
 
 
 def publish_calendar(calendar: DataFrame, root: str) -> VersionedTable:
@@ -65,7 +110,7 @@ def publish_calendar(calendar: DataFrame, root: str) -> VersionedTable:
     table = silver_table(calendar.sparkSession, root, "calendar")
     run_together(
         calendar.sparkSession,
-        lambda: table.upsert(typed_nights(calendar), newest_nights),
+        lambda: merge_calendar(table, calendar),
         lambda: set_aside(undated(calendar), root, "calendar"),
     )
     return table

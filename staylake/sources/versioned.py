@@ -106,17 +106,20 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         partitions: Partitions | None = None,
+        reshape: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     ) -> None:
         """Store what ``combine`` makes of the changes together with the stored rows.
 
         Only the partitions of the changes are read and rewritten; pass them if they are known.
+        If the changes have another form than the stored rows, ``reshape`` gives it to those too.
         """
         current = self._current()
         affected = current.partitions()
         if affected and self.partition_by:
             affected &= self.partitions_of(changes) if partitions is None else set(partitions)
         if affected:
-            changes = self._read(current, affected).unionByName(changes, allowMissingColumns=True)
+            stored = reshape(self._read(current, affected))
+            changes = stored.unionByName(changes, allowMissingColumns=True)
         self._publish(current, combine(changes), affected)
 
     def stamps(self) -> Stamps:
