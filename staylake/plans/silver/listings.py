@@ -1,5 +1,6 @@
 """The silver listing table: one clean row per listing and snapshot."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +57,19 @@ def latest_listings(silver: DataFrame) -> DataFrame:
 
 
 def publish_listings(listings: DataFrame, root: str) -> VersionedTable:
-    """Replace the snapshots that the raw rows belong to, and set aside the unusable rows."""
+    """Replace the snapshots that the raw rows belong to, and set aside the unusable rows.
+
+    The rows are shuffled once, into ranges that suit both the choice of readings and the write.
+    """
     spark = listings.sparkSession
     table = silver_table(spark, root, "listings")
     rejects = set_aside_table(spark, root, "listings")
     snapshots = table.partitions_of(with_snapshot_date(listings))
     unusable = cleaning.rejected(dated(listings)).unionByName(undated(listings)).distinct()
+    refined = refine_listings(dated(listings).repartitionByRange("snapshot_date", "id"))
     run_together(
         spark,
-        lambda: table.replace_partitions(refine_listings(listings), snapshots),
+        lambda: replace(table, rebalance=False).replace_partitions(refined, snapshots),
         lambda: rejects.replace_partitions(unusable, snapshots),
     )
     return table
