@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from staylake.functions.dates import day_bit, month_start
+
 
 class DataQualityError(ValueError):
     """A table breaks a rule that the job cannot go on without."""
@@ -26,12 +28,22 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
 def require_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the table, or fail naming a key value that is repeated or holds a null."""
     has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    if dict(table.dtypes).get(key[-1]) == "date" and _has_each_day_once(table, key, has_null):
+        return table
     offender = table.groupBy(*key).count().where((F.col("count") > 1) | has_null).first()
     if offender:
         raise DataQualityError(f"Not a key: {offender.asDict()}")
     return table
 
 
+def _has_each_day_once(table: DataFrame, key: Sequence[str], has_null: Column) -> bool:
+    """Whether a key that ends in a date is sound; this shuffles a row per month and not per day."""
+    *others, date = key
+    days = F.bit_count(F.bit_or(F.when(has_null, 0).otherwise(day_bit(date))))
+    months = table.groupBy(*others, month_start(date)).agg((F.count("*") > days).alias("_flawed"))
+    return months.where("_flawed").isEmpty()
+
+
 def require_one_match(facts: DataFrame, dimension: DataFrame, key: list[str]) -> None:
     """Fail, naming the key, unless each key of the facts that has no null finds exactly one row."""
     used = facts.select(*key).dropna().distinct()

@@ -11,13 +11,22 @@ from staylake.plans.silver import calendar, listings, reviews
 from staylake.plans.silver.layer import PUBLISHERS
 from staylake.plans.silver.snapshots import take_in_changes, with_snapshot_date
 from staylake.plans.silver.storage import SOURCES, raw_stamps, silver_table
-from staylake.session import output_folder, run_together
+from staylake.session import output_folder, run_together, temporary_defaults
 from staylake.sources.tables import read_raw, write_table
 from staylake.sources.versioned import Partitions, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
 SUMMARY_KEYS = {"listings": listings.KEY, "calendar": calendar.KEY, "reviews": reviews.KEY}
 
+WRITE_DEFAULTS = {
+    # A task keeps a file open for each snapshot, instead of sorting its whole split by snapshot on
+    # disk. Small row groups bound the memory of the open files; past their number, Spark sorts.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "parquet.block.size": str(16 * 2**20),
+    # Every row is stored in two layers, so tighter compression pays twice.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def bronze_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     """The raw rows behind a silver table with their snapshot date.
@@ -52,7 +61,8 @@ def gold_area_summary(
             silver[name].caught_up("raw", raw_state)
 
     if start != "gold":
-        run_together(spark, *(partial(build_up_to_silver, name) for name in SUMMARY_KEYS))
+        with temporary_defaults(spark, WRITE_DEFAULTS):
+            run_together(spark, *(partial(build_up_to_silver, name) for name in SUMMARY_KEYS))
 
     lake = Lake(spark, root)
     summary, *_ = run_together(

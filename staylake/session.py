@@ -1,8 +1,9 @@
 """The Spark session, its shared scratch folder and the size limits that steer the operators."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,17 @@ def set_if_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return missing
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, only within the block, the defaults for which the session has no choice of its own."""
+    applied = set_if_missing(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which one side of a join is sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
