@@ -1,14 +1,16 @@
 """A star schema of listing nights, with the listing as it was then and the day's weather."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.operators.checkpoints import materialize
+from staylake.functions.dates import day_bit, month_start
+from staylake.operators.checkpoints import materialize, materialize_and_measure
 from staylake.operators.joins import attach
 from staylake.operators.profiling import require_one_match
 from staylake.plans.demand.weather import roll_up_days
 from staylake.plans.lake import Lake
 from staylake.plans.silver.history import build_history
+from staylake.plans.silver.night_sets import deal_to_writers, fold_nights, unfold_nights
 from staylake.session import output_folder, run_together
 from staylake.sources.reports import write_report
 from staylake.sources.tables import write_table
@@ -17,11 +19,11 @@ LISTING_KEY = ["listing_id", "version"]
 DAY_KEY = ["stay_date"]
 
 
-def night_facts(calendar: DataFrame, versions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each night with its number of reviews and the ``version`` of its listing that was valid.
+def fact_sets(sets: DataFrame, versions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add to night sets their listing's reviews of that month, and when its versions began.
 
     A listing's versions and review days come as one row, bounded by the days that have passed. So
-    no night is doubled, and the nights are shuffled only by listing.
+    no night is doubled, and the sets are shuffled only by listing.
     """
     starts = versions.groupBy("listing_id").agg(F.collect_list("valid_from").alias("starts"))
     by_day = F.map_from_entries(F.collect_list(F.struct("review_date", "count")))
@@ -31,23 +33,45 @@ def night_facts(calendar: DataFrame, versions: DataFrame, reviews: DataFrame) ->
         .groupBy("listing_id")
         .agg(by_day.alias("reviews"))
     )
-    # Versions count from 1 and leave no gaps, so the valid one is the number that have begun.
-    begun = F.array_size(F.filter("starts", lambda start: start <= F.col("stay_date")))
+    month = F.col("stay_month")
+
+    def bit_in_month(date: Column) -> Column:
+        return F.when(month_start(date) == month, day_bit(date)).otherwise(0)
+
+    def is_in_set(date: Column, _: Column) -> Column:
+        return bit_in_month(date).bitwiseAND(F.col("days")) != 0
+
+    start_days = F.aggregate(
+        "starts", F.lit(0).cast("bigint"), lambda days, start: days.bitwiseOR(bit_in_month(start))
+    )
     return (
-        calendar.join(starts, "listing_id", "left")
+        sets.join(starts, "listing_id", "left")
         .join(reviewed, "listing_id", "left")
         .select(
-            "listing_id",
-            "stay_date",
-            "is_available",
-            F.col("price").alias("night_price"),
-            F.zeroifnull(F.try_element_at("reviews", "stay_date")).alias("reviews"),
-            F.nullifzero(begun).alias("version"),
-            "stay_month",
+            *sets.columns,
+            F.map_filter("reviews", is_in_set).alias("reviews"),
+            F.array_size(F.filter("starts", lambda start: start < month)).alias("earlier_starts"),
+            start_days.alias("start_days"),
         )
     )
 
 
+def night_facts(sets: DataFrame) -> DataFrame:
+    """Each night of ``fact_sets`` with its number of reviews and the ``version`` that was valid."""
+    # Versions count from 1 and leave no gaps, so the valid one is the number that have begun.
+    days_so_far = 2 * day_bit("stay_date") - 1
+    begun = F.col("earlier_starts") + F.bit_count(F.col("start_days").bitwiseAND(days_so_far))
+    return unfold_nights(sets).select(
+        "listing_id",
+        "stay_date",
+        "is_available",
+        F.col("price").alias("night_price"),
+        F.zeroifnull(F.try_element_at("reviews", "stay_date")).alias("reviews"),
+        F.nullifzero(begun).alias("version"),
+        "stay_month",
+    )
+
+
 def warehouse_night_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,8 +82,11 @@ def warehouse_night_facts(
     """
     lake, root = Lake(spark, data_dir), output_folder(spark, output_dir)
     versions = materialize(build_history(lake.listings()))
-    calendar = lake.nights("is_available", "price", "stay_month")
-    facts = materialize(night_facts(calendar, versions, lake.reviews()))
+    sets, nights = materialize_and_measure(
+        fact_sets(lake.night_sets("is_available", "price"), versions, lake.reviews()),
+        F.sum(F.bit_count("days")),
+    )
+    facts, by_month = night_facts(sets), night_facts(deal_to_writers(sets, nights or 0))
     daily_weather = roll_up_days(lake.weather()).withColumnRenamed("weather_date", "stay_date")
     days = materialize(facts.select(*DAY_KEY).distinct().join(daily_weather, DAY_KEY, "left"))
     run_together(
@@ -74,7 +101,9 @@ def warehouse_night_facts(
     )
     stored_facts, stored_versions, stored_days, _ = run_together(
         spark,
-        lambda: write_table(facts, f"{root}/warehouse/night_facts", "stay_month"),
+        lambda: write_table(
+            by_month, f"{root}/warehouse/night_facts", "stay_month", rebalance=False
+        ),
         lambda: write_table(versions, f"{root}/warehouse/listing_dimension"),
         lambda: write_table(days, f"{root}/warehouse/day_dimension"),
         lambda: write_report(unversioned, root, "warehouse_nights"),
@@ -83,5 +112,9 @@ def warehouse_night_facts(
         *LISTING_KEY, "host_id", "property_type", F.col("price").alias("listed_price")
     )
     weather = stored_days.select(*DAY_KEY, "avg_temperature", "precipitation_mm", "main_condition")
-    described = attach(stored_facts.drop("stay_month"), listing_values, LISTING_KEY, "left")
-    return attach(described, weather, DAY_KEY)
+    # A listing has at most one fact a day, which saves counting the facts of each version.
+    key_sizes = stored_versions.select(*LISTING_KEY, F.lit(days.count()).alias("count"))
+    described = attach(
+        fold_nights(stored_facts), listing_values, LISTING_KEY, "left", key_sizes=key_sizes
+    )
+    return attach(unfold_nights(described).drop("stay_month"), weather, DAY_KEY)

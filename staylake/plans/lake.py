@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.text import or_unknown
-from staylake.plans.silver import calendar, listings, places, reviews, weather
+from staylake.plans.silver import calendar, listings, night_sets, places, reviews, weather
 from staylake.plans.silver.downloaded import snapshots_to_merge
 from staylake.plans.silver.storage import raw_stamps, read_source, silver_table
 from staylake.sources.tables import read_raw
@@ -56,6 +56,17 @@ class Lake:
 
         return self._silver("calendar", refine).select(*calendar.KEY, *columns)
 
+    def night_sets(self, *columns: str) -> DataFrame:
+        """Some columns of the calendar as night sets, for work that need not see single nights."""
+
+        def refine(raw: DataFrame) -> DataFrame:
+            return night_sets.newest_sets(calendar.typed_sets(raw).repartition("listing_id"))
+
+        rows = self._silver("calendar", refine)
+        if "stay_date" in rows.columns:
+            rows = night_sets.fold_nights(rows.select(*calendar.KEY, *columns))
+        return rows.select("listing_id", *columns, "stay_month", "days")
+
     def reviews(self) -> DataFrame:
         """One row per review."""
         return reviews.usable_reviews(self._silver("reviews", reviews.refine_reviews))

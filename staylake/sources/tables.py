@@ -98,16 +98,20 @@ def spread_single_split(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Write a Parquet table in place of the previous one, and return it as read back.
 
     It is written beside its place and renamed once complete, so a failed write harms nothing. The
     previous table stays as a hidden folder, ``.<name>.replaced-<id>``, until someone expires it.
+    Turn ``rebalance`` off for rows that are already grouped by partition.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     parent, _, name = Folder(spark, path).address().rpartition("/")
     draft, folder = f"{name}.draft-{run}", Folder(spark, f"{parent}/")
-    rebalanced(rows, partition_by).write.parquet(f"{parent}/{draft}", "error", partition_by)
+    arranged = rebalanced(rows, partition_by) if rebalance else rows
+    arranged.write.parquet(f"{parent}/{draft}", "error", partition_by)
     if folder.has(name):
         folder.rename(name, f".{name}.replaced-{run}")
     folder.rename(draft, name)
