@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.functions.dates import month_start
-from staylake.plans.silver.calendar import KEY, newest_nights, typed_nights
+from staylake.plans.silver.calendar import merge_calendar
 from staylake.session import output_folder
-from staylake.sources.tables import spread_single_split
 from staylake.sources.versioned import VersionedTable
 from staylake.streaming.runtime import replay, start_query
 
-REMEMBERED_COLUMNS = (*KEY, "source_file", "is_available", "price", "stay_month")
+REMEMBERED_VALUES = ("source_file", "is_available", "price")
 
 
 def availability_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -42,8 +41,7 @@ def start_availability(
     def update(batch: DataFrame, batch_id: int) -> None:
         known = VersionedTable(batch.sparkSession, f"{root}/live/calendar", "stay_month")
         months = known.partitions_of(batch.withColumn("stay_month", month_start("stay_date")))
-        nights = typed_nights(spread_single_split(batch, "listing_id")).select(*REMEMBERED_COLUMNS)
-        known.upsert(nights, newest_nights, months)
+        merge_calendar(known, batch, REMEMBERED_VALUES, months)
         figures = nightly_availability(known.read(months))
         availability_table(batch.sparkSession, root).replace_partitions(figures, months)
 
