@@ -1,8 +1,12 @@
 """Features and the hold-out split that the models share."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylake.city import CITY_CENTRE
 from staylake.functions import geo
@@ -34,6 +38,24 @@ def token_encoder(train: DataFrame, tokens: str, output: str, weights_per_token:
     return HashingTF(inputCol=tokens, outputCol=output, binary=True, numFeatures=width)
 
 
+def feature_vector(numbers: Sequence[str], sparse_vector: str) -> Column:
+    """A sparse vector of some columns that are never null, followed by the entries of another.
+
+    ``VectorAssembler`` gives the same values, but also a name for each of up to a million entries,
+    and every task of every iteration of a fit has to unpack those names.
+    """
+    tail, shift = F.unwrap_udt(sparse_vector), len(numbers)
+    shifted = F.transform(tail["indices"], lambda index: index + shift)
+    parts = (
+        tail.withField("size", tail["size"] + shift)
+        .withField("indices", F.concat(F.lit(list(range(shift))), shifted))
+        .withField("values", F.concat(F.array(*numbers), tail["values"]))
+    )
+    # Spark has no cast from a struct to a vector, but it reads one from JSON without loss.
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
+
+
 def ridge_options(penalty: float, examples: int) -> dict:
     """The same penalty on every weight, so that a token needs evidence and not frequency to count.
 

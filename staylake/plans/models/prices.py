@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,13 @@ from staylake.operators.joins import attach
 from staylake.operators.regression import least_squares
 from staylake.plans.attractions.surroundings import NEARBY_KM, count_places
 from staylake.plans.lake import Lake
-from staylake.plans.models.features import centre_km, ridge_options, split, token_encoder
+from staylake.plans.models.features import (
+    centre_km,
+    feature_vector,
+    ridge_options,
+    split,
+    token_encoder,
+)
 from staylake.plans.silver.cleaning import MIN_PRICE, is_entire_property
 from staylake.session import output_folder
 from staylake.sources.reports import write_report
@@ -73,13 +77,12 @@ def predict_prices(listings: DataFrame, places: DataFrame) -> DataFrame:
 
     if low < high:
         numeric = features.drop("listing_id", "split", "price", "tokens").columns
-        stages = [
-            token_encoder(train, "tokens", "token_vector", weights_per_token=8),
-            VectorAssembler(inputCols=[*numeric, "token_vector"], outputCol="features"),
-            LinearRegression(solver="l-bfgs", **ridge_options(RIDGE_PENALTY, examples)),
-        ]
-        model = Pipeline(stages=stages).fit(train.withColumn("label", clipped))
-        scored = model.transform(features)
+        encode = token_encoder(train, "tokens", "token_vector", weights_per_token=8).transform
+        vector = feature_vector(numeric, "token_vector").alias("features")
+        vectors = materialize(encode(features).select("listing_id", "split", "price", vector))
+        labelled = vectors.where(is_train).withColumn("label", F.log("price"))
+        regression = LinearRegression(solver="l-bfgs", **ridge_options(RIDGE_PENALTY, examples))
+        scored = regression.fit(labelled.withColumn("label", clipped)).transform(vectors)
     else:
         scored = features.withColumn("prediction", F.lit(middle))
     predicted = F.exp("prediction")
