@@ -36,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
     return (
-        delete_repeated_lines(docs.select(*DOCUMENT_COLUMNS), min_run=1)
+        delete_repeated_lines(docs.select(*DOCUMENT_COLUMNS), single_lines=True)
         .where(~changed | F.col("text").rlike(WORD))
         .select("doc_id", "text", "others.lang", "others.source", n_chars.alias("n_chars"))
     )

@@ -6,7 +6,8 @@ position of a fingerprint is joined to its earliest position, and the match is e
 A position may also continue like some other than the earliest. Those that the extension leaves
 unexplained are therefore grouped by the runs around them. No step pairs all positions of a line.
 
-With a window of one line, every line is a fingerprint and every later repeat of a line goes.
+Winnowing cannot see repeats shorter than its window. An exact pass over the lines that it leaves
+can follow, so that every later repeat of a line goes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,21 @@ from staylake.llm.corpus import BLANKS, KEY, keyed, let
 from staylake.llm.steps import settle
 
 
-def delete_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_run: int = 3, single_lines: bool = False
+) -> DataFrame:
     """Delete every run of ``min_run`` or more lines that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, always
     judged on the input. Lines are compared without white space at their ends. Blank lines neither
     count nor break a run, and go only if they stand inside a deleted one. Where lines are whole
-    paragraphs or boilerplate comes as single lines, ``min_run=1`` is needed to delete them.
+    paragraphs or boilerplate comes as single lines, ``single_lines`` deletes shorter repeats too.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
-    ``removed_lines`` (their numbers, from 0) and ``others``, a struct of all further columns. A
-    null text stays null and, like an empty one, has no lines. Documents without an id come last.
-    Rows equal in id and text are one document, and all get its result.
+    ``removed_lines`` (their numbers, from 0), ``n_in_runs`` (how many of them are in such runs and
+    not blank) and ``others``, a struct of all further columns. A null text stays null and, like an
+    empty one, has no lines. Documents without an id come last. Rows equal in id and text are one
+    document, and all get its result.
     """
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
@@ -38,13 +42,24 @@ def delete_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     repeats = _runs_like_the_earliest(matches, min_run)
     if min_run > 1:
         repeats = repeats.union(_runs_like_another(matches, min_run))
-    runs = settle(repeats.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+    runs = settle(
+        repeats.groupBy(*KEY)
+        .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+        .withColumn("n_in_runs", F.size(_covered(F.col("runs"))))
+    )
+    if single_lines:
+        runs = settle(_with_single_lines(docs, runs))
     return _delete(docs.join(runs.hint("merge"), KEY, "left"))
 
 
+def _line_hashes() -> Column:
+    """A hash of each line that is not blank."""
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(_trimmed(line)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
+
 def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
     """The window minima, each with its position and the hashes above and below, nearest first."""
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(_trimmed(line)))
     reach = min_run - 1
 
     def winnow(hashes: Column) -> Column:
@@ -64,7 +79,7 @@ def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
         starts = F.when(F.size(hashes) > reach, F.sequence(F.lit(0), F.size(hashes) - min_run))
         return F.transform(F.array_distinct(F.transform(starts, minimum)), describe)
 
-    return docs.select(F.inline(let(F.array_remove(hashes, F.xxhash64(F.lit(""))), winnow)))
+    return docs.select(F.inline(let(_line_hashes(), winnow)))
 
 
 def _extended_matches(fingerprints: DataFrame) -> DataFrame:
@@ -111,6 +126,30 @@ def _runs_like_another(matches: DataFrame, min_run: int) -> DataFrame:
     )
 
 
+def _with_single_lines(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the repeats among the lines outside the runs, each as a run of one line.
+
+    No run holds the earliest position of a line, so the lines in runs need not be compared again.
+    """
+    hashes = F.col("hashes")
+    in_runs = F.coalesce(_covered(F.col("runs")), F.array().cast("array<int>"))
+    left = F.transform(
+        F.array_except(F.transform(hashes, lambda _, line: line), in_runs),
+        lambda line: F.struct(
+            hashes[line].alias("hash"), F.struct(*KEY, line.alias("line")).alias("at")
+        ),
+    )
+    hashed = docs.select(*KEY, _line_hashes().alias("hashes"))
+    lines = settle(hashed.join(runs.hint("merge"), KEY, "left").select(F.inline(left)))
+    alone = F.array(F.struct(F.col("at.line").alias("first"), F.col("at.line").alias("last")))
+    singles = _after_the_earliest(lines, "hash").select("at.doc", "at.variant", alone.alias("runs"))
+    return (
+        runs.unionByName(singles, allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(F.flatten(F.collect_set("runs")).alias("runs"), F.max("n_in_runs").alias("n_in_runs"))
+    )
+
+
 def _after_the_earliest(positions: DataFrame, key: str, *carried: str) -> DataFrame:
     """Join all other positions of a key to its ``earliest`` one.
 
@@ -139,18 +178,24 @@ def _delete(docs: DataFrame) -> DataFrame:
     untouched = F.struct("text", F.array().cast("array<int>").alias("removed"))
     outcome = F.when(F.col("runs").isNull(), untouched).otherwise(let(F.split("text", "\n"), cut))
     lines = F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0)
-    return docs.select("doc_id", lines.alias("n_lines"), outcome.alias("outcome"), "others").select(
+    return docs.withColumns({"n_lines": lines, "outcome": outcome}).select(
         "doc_id",
         "outcome.text",
         F.col("n_lines").cast("bigint"),
         F.col("outcome.removed").alias("removed_lines"),
+        F.zeroifnull("n_in_runs").cast("bigint").alias("n_in_runs"),
         "others",
     )
 
 
+def _covered(runs: Column) -> Column:
+    """The lines of the runs, each once."""
+    lines = F.transform(runs, lambda run: F.sequence(run["first"], run["last"]))
+    return F.array_distinct(F.flatten(lines))
+
+
 def _line_numbers(runs: Column, filled: Column) -> Column:
     """The lines of the runs in order, with the blank lines that stand between two of them."""
-    covered = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
 
     def with_blanks(places: Column) -> Column:
         def from_line(place: Column, index: Column) -> Column:
@@ -160,7 +205,7 @@ def _line_numbers(runs: Column, filled: Column) -> Column:
 
         return F.flatten(F.transform(places, from_line))
 
-    return let(F.sort_array(F.array_distinct(covered)), with_blanks)
+    return let(F.sort_array(_covered(runs)), with_blanks)
 
 
 def _trimmed(line: Column) -> Column:

@@ -55,9 +55,10 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete every line that appeared earlier, alone or in a run, and return what is left."""
-    return delete_repeated_lines(read_raw(spark, data_dir, "documents"), min_run=1).select(
-        "doc_id", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed"), "text"
+    """Delete copied runs of lines, then all other repeated lines, and return what is left."""
+    removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return delete_repeated_lines(read_raw(spark, data_dir, "documents"), single_lines=True).select(
+        "doc_id", "n_lines", removed, "text", "n_in_runs"
     )
 
 

@@ -55,6 +55,28 @@ def test_a_hand_worked_corpus(spark):
     ]
 
 
+@pytest.mark.parametrize("vocabulary", [9, 900])
+def test_single_lines_go_after_the_runs(spark, vocabulary):
+    texts = {
+        number: "\n".join(made_up_words(number, number, vocabulary)).replace("w0", " ")
+        for number in range(60)
+    }
+    cleaned = delete_repeated_lines(documents(spark, texts.items()), single_lines=True)
+    assert values_of(cleaned, "doc_id", "text") == by_every_run(texts, 1)
+
+
+def test_the_report_tells_copied_runs_from_single_lines(spark, tmp_path):
+    rows = [(1, "a\nb\nc\nd"), (2, "b\nc\n\nd\nnew\na"), (3, "d\nc\nb"), (4, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = line_dedup(spark, str(tmp_path))
+    assert values_of(report, "doc_id", "text", "n_removed", "n_in_runs") == [
+        (1, "a\nb\nc\nd", 0, 0),
+        (2, "new", 5, 3),
+        (3, "", 3, 0),
+        (4, None, 0, 0),
+    ]
+
+
 def test_a_very_long_copy_goes_whole(spark):
     book = "\n".join(map(str, range(50_000)))
     cleaned = delete_repeated_lines(documents(spark, [(1, book), (2, f"{book}\nafterword")]))
